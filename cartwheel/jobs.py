@@ -8,11 +8,16 @@ the raw record stream, so every job's work grows with its inputs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel import schemas
+
 from cartwheel.operators import decode, dimensions, facts, orders, reports, validation
 from cartwheel.operators.decode import entity_rows
-from cartwheel.sources.tables import read_extract, read_stream_records, read_table
+from cartwheel.session import new_work_dir
+from cartwheel.sources.tables import read_extract, read_stream_records, read_table, table_exists, table_path
 
 
 class Inputs:
@@ -245,3 +250,74 @@ def validated_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     return validation.rejected_records(Inputs(spark, folder).feed_lines())
+
+
+# Writing jobs.  Their folders go under the session's shared checkpoint
+# folder, one fresh folder per run.
+
+# The load date the feed files are ingested under, unless a caller names one.
+FEED_LOAD_DATE = dt.date(2026, 12, 31)
+
+
+def load_master_data(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
+    """Build and stage the master tables and append the dimensions to a Parquet warehouse."""
+    from cartwheel.plans.master_data import load_master_data as run
+    from cartwheel.plans.warehouse import ParquetWarehouse
+
+    i = Inputs(spark, folder)
+    extracts = {}
+    for name in schemas.EXTRACT_COLUMNS:
+        extracts[name] = i.extract(name) if table_exists(spark, table_path(folder, name)) else None
+    root = new_work_dir(spark, "load_master_data")
+    return run(spark, extracts, f"{root}/lake", load_date, ParquetWarehouse(f"{root}/warehouse"))
+
+
+def ingest_feeds(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
+    from cartwheel.plans.ingest import ingest_feeds as run
+
+    return run(spark, Inputs(spark, folder).feed_lines(), new_work_dir(spark, "ingest_feeds"), load_date)
+
+
+def event_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode accepted feed records as events, put them on a file stream, return them."""
+    from cartwheel.operators import envelope
+    from cartwheel.plans.ingest import publish, stage_checked
+
+    root = new_work_dir(spark, "event_publish")
+    lines = Inputs(spark, folder).feed_lines()
+    parts = []
+    for feed in schemas.FEEDS:
+        good = validation.accepted(stage_checked(spark, lines, feed, f"{root}/checked"), feed)
+        parts.append(envelope.encode_events(good, feed))
+    events = envelope.multiplex(parts)
+    publish(events, "parquet", f"{root}/stream")
+    return events
+
+
+def archive_write(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
+    """Archive every feed's accepted records and list the archived partitions."""
+    from cartwheel.plans.ingest import archive_partitions, archive_write as write
+
+    root = new_work_dir(spark, "archive_write")
+    lines = Inputs(spark, folder).feed_lines()
+    archived = []
+    for feed in schemas.FEEDS:
+        good = validation.validated(lines, feed)
+        write(good, feed, f"{root}/archive", load_date)
+        archived.append(feed)
+    return archive_partitions(spark, f"{root}/archive", archived)
+
+
+def archive_replay(
+    spark: SparkSession,
+    folder: str,
+    from_date: dt.date = dt.date(2026, 12, 1),
+    to_date: dt.date = dt.date(2026, 12, 31),
+    load_date: dt.date = FEED_LOAD_DATE,
+) -> DataFrame:
+    """Archive the orders feed under ``load_date``, then read a load-date range back."""
+    from cartwheel.plans.ingest import archive_replay as replay, archive_write as write
+
+    root = new_work_dir(spark, "archive_replay")
+    write(validation.validated(Inputs(spark, folder).feed_lines(), "orders"), "orders", f"{root}/archive", load_date)
+    return replay(spark, f"{root}/archive", "orders", from_date, to_date)

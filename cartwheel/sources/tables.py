@@ -20,6 +20,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible file system."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return path_exists(spark, path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of the input folder."""
     return spark.read.parquet(table_path(folder, name))
@@ -45,9 +56,7 @@ def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame | N
     Quoted values may hold commas and doubled quotes.  Reading as text keeps
     leading zeros in identifiers.
     """
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         log.warning("extract %s not found at %s; skipped", name, path)
         return None
     df = (
