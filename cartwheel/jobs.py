@@ -321,3 +321,62 @@ def archive_replay(
     root = new_work_dir(spark, "archive_replay")
     write(validation.validated(Inputs(spark, folder).feed_lines(), "orders"), "orders", f"{root}/archive", load_date)
     return replay(spark, f"{root}/archive", "orders", from_date, to_date)
+
+
+# Streaming jobs over the folder's record stream, drained to the end.
+
+STREAM_FILES = "stream_records.parquet"
+
+
+def _stream(spark: SparkSession, folder: str) -> DataFrame:
+    from cartwheel.streaming.source import record_stream
+
+    return record_stream(spark, folder, file_glob=STREAM_FILES)
+
+
+def stream_demultiplex(spark: SparkSession, folder: str) -> DataFrame:
+    from cartwheel.streaming.jobs import demultiplex
+
+    root = new_work_dir(spark, "stream_demultiplex")
+    store = demultiplex(spark, _stream(spark, folder), f"{root}/entities", f"{root}/checkpoint")
+    return store.counts(spark)
+
+
+def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from cartwheel.streaming.jobs import stream_fact_orders as run
+
+    root = new_work_dir(spark, "stream_fact_orders")
+    return run(
+        spark, _stream(spark, folder), Inputs(spark, folder).staged_shipments(),
+        f"{root}/entities", f"{root}/fact_orders", f"{root}/checkpoint", trigger=None,
+    )
+
+
+def stream_fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    from cartwheel.streaming.jobs import stream_fact_inventory as run
+
+    root = new_work_dir(spark, "stream_fact_inventory")
+    run(_stream(spark, folder), Inputs(spark, folder).products_dim(), f"{root}/fact_inventory",
+        f"{root}/checkpoint", trigger=None)
+    return spark.read.parquet(f"{root}/fact_inventory")
+
+
+def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    from cartwheel.streaming.jobs import stream_dashboard as run
+
+    root = new_work_dir(spark, "stream_dashboard")
+    return run(
+        spark, _stream(spark, folder), Inputs(spark, folder).extract("shop_products"),
+        f"{root}/entities", f"{root}/dashboard", f"{root}/checkpoint", trigger=None,
+    )
+
+
+def stream_to_facts(spark: SparkSession, folder: str) -> DataFrame:
+    from cartwheel.streaming.jobs import stream_to_facts as run
+
+    i = Inputs(spark, folder)
+    root = new_work_dir(spark, "stream_to_facts")
+    return run(
+        spark, _stream(spark, folder), i.staged_shipments(), i.products_dim(),
+        f"{root}/entities", f"{root}/facts", f"{root}/checkpoint",
+    )
