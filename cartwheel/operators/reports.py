@@ -131,8 +131,7 @@ def sales_trends(grain: DataFrame, grains: tuple[str, ...] = GRAINS) -> DataFram
     all grains share a single exchange.
     """
     periods = F.array(
-        *[F.struct(F.lit(g).alias("grain"), F.date_trunc(g, "OrderDate").cast("date").alias("period_start"))
-          for g in grains]
+        *[F.struct(F.lit(g).alias("grain"), F.trunc("OrderDate", g).alias("period_start")) for g in grains]
     )
     rows = grain.filter(F.col("OrderDate").isNotNull()).select(
         F.explode(periods).alias("p"), "TotalAmount"
