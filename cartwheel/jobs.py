@@ -380,3 +380,11 @@ def stream_to_facts(spark: SparkSession, folder: str) -> DataFrame:
         spark, _stream(spark, folder), i.staged_shipments(), i.products_dim(),
         f"{root}/entities", f"{root}/facts", f"{root}/checkpoint",
     )
+
+
+def product_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Top-k unbought popular products of each customer's favourite category."""
+    from cartwheel.operators.recommend import product_recommendations as run
+
+    i = Inputs(spark, folder)
+    return run(i.entity("orders"), i.entity("order_details"), i.extract("shop_products"), k)
