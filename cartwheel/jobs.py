@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel import schemas
 
@@ -57,8 +58,12 @@ class Inputs:
             "staged_shipments": self.staged_shipments(),
         }
 
+    def order_parts(self) -> DataFrame:
+        """Orders, promotions, payments and lines from one scan and one parse of the stream."""
+        return self.decoded().filter(F.col("record_type").isin(*facts.ORDER_PARTS))
+
     def grain(self) -> DataFrame:
-        return facts.order_grain(**self.order_inputs())
+        return facts.order_grain_from_parts(self.order_parts(), self.staged_shipments())
 
 
 # Entity tables landed from the stream.
@@ -125,7 +130,8 @@ def stage_product_suppliers(spark: SparkSession, folder: str) -> DataFrame:
 # Facts and the order grain.
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return facts.fact_orders(**Inputs(spark, folder).order_inputs())
+    i = Inputs(spark, folder)
+    return facts.fact_orders_from_parts(i.order_parts(), i.staged_shipments())
 
 
 def fact_inventory(spark: SparkSession, folder: str) -> DataFrame:

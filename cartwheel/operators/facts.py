@@ -2,10 +2,11 @@
 
 An order is the latest version of its orders records (greatest arrival
 time, then sequence number).  Its children are matched on the exact
-``OrderID`` text and each is first reduced to one row per order, so the left
-joins never fan out and all of them meet on one hash partitioning by
-``OrderID``.  When an order has several promotions, payments or shipments,
-the one with the lowest own ID (as text, NULL last) is chosen.
+``OrderID`` text.  Orders, promotions, payments and lines are reduced in one
+aggregate keyed by ``OrderID``, so the left joins never fan out and the
+order side costs a single shuffle.  When an order has several promotions,
+payments or shipments, the one with the lowest own ID (as text, NULL last)
+is chosen.
 """
 
 from __future__ import annotations
@@ -19,47 +20,95 @@ from cartwheel.operators.decode import latest_version
 
 ORDER = "OrderID"
 
+# Record types that make up an order, and the columns each contributes.
+ORDER_PARTS = {
+    "orders": ["arrival_ts", "sequence_number", "OrderID", "CustomerID", "OrderDate", "TotalAmount", "Status"],
+    "order_promotions": ["OrderID", "OrderPromotionID", "PromotionID", "DiscountApplied"],
+    "payments": ["OrderID", "PaymentID", "PaymentMethod", "PaymentStatus"],
+    "order_details": ["OrderID", "OrderDetailID", "ProductID"],
+}
+
 
 def latest_orders(orders: DataFrame) -> DataFrame:
     """One row per non-NULL ``OrderID``: its latest version."""
     return latest_version(orders.filter(F.col(ORDER).isNotNull()), [ORDER])
 
 
-def _lowest_child(df: DataFrame, id_col: str, values: dict[str, str]) -> DataFrame:
-    """Per order, the child row with the lowest own ID; NULL IDs rank last.
-
-    ``values`` maps output names to child columns.  Further ties (copies
-    that differ) are broken on the values, so the choice is deterministic.
-    """
-    key = F.struct(
+def _lowest(id_col: str, values: dict[str, str]) -> Column:
+    """Struct ordering children by own ID, NULL IDs last, ties broken on the values."""
+    return F.struct(
         F.col(id_col).isNull().alias("_null"),
         F.col(id_col).alias("_id"),
         *[F.col(src).alias(out) for out, src in values.items()],
     )
-    picked = df.filter(F.col(ORDER).isNotNull()).groupBy(ORDER).agg(F.min(key).alias("_c"))
-    return picked.select(ORDER, *[F.col(f"_c.{out}").alias(out) for out in values])
 
 
-def chosen_promotion(promotions: DataFrame) -> DataFrame:
-    return _lowest_child(
-        promotions, "OrderPromotionID", {"PromoID": "PromotionID", "DiscountApplied": "DiscountApplied"}
+def chosen_shipment(staged_shipments: DataFrame) -> DataFrame:
+    """Per order, the shipment with the lowest ``ShipmentID`` (``DeliveryDate`` already typed)."""
+    picked = (
+        staged_shipments.filter(F.col(ORDER).isNotNull())
+        .groupBy(ORDER)
+        .agg(F.min(_lowest("ShipmentID", {"DeliveryDate": "DeliveryDate"})).alias("_s"))
     )
+    return picked.select(ORDER, F.col("_s.DeliveryDate").alias("DeliveryDate"))
 
 
-def chosen_payment(payments: DataFrame) -> DataFrame:
-    return _lowest_child(
-        payments, "PaymentID", {"PaymentMethod": "PaymentMethod", "PaymentStatus": "PaymentStatus"}
-    )
+def order_products(details: DataFrame) -> DataFrame:
+    """Distinct products per order; a NULL product is one value, '' another."""
+    return details.filter(F.col(ORDER).isNotNull()).select(ORDER, "ProductID").distinct()
 
 
-def chosen_shipment(staged_shipments: DataFrame) -> DataFrame:
-    """``staged_shipments`` has ``DeliveryDate`` already typed (see ``stage_shipments``)."""
-    return _lowest_child(staged_shipments, "ShipmentID", {"DeliveryDate": "DeliveryDate"})
+def tag_order_parts(orders: DataFrame, details: DataFrame, promotions: DataFrame, payments: DataFrame) -> DataFrame:
+    """Separately stored order entities as one tagged frame (``record_type`` names the entity)."""
+    frames = {"orders": orders, "order_promotions": promotions, "payments": payments, "order_details": details}
+    out = None
+    for name, df in frames.items():
+        part = df.select(*ORDER_PARTS[name], F.lit(name).alias("record_type"))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
 
 
-def order_products(details: DataFrame) -> DataFrame:
-    """Distinct products per order; a NULL product is one value, '' another."""
-    return details.filter(F.col(ORDER).isNotNull()).select(ORDER, "ProductID").distinct()
+def order_rollup(tagged: DataFrame, with_lines: bool = True) -> DataFrame:
+    """One row per order that arrived, with its latest version and chosen children.
+
+    ``tagged`` holds order, promotion, payment and line rows with a
+    ``record_type`` column: the decoded stream itself (one scan, one JSON
+    parse) or ``tag_order_parts``.  A single aggregate keyed by ``OrderID``
+    picks the latest order version, the lowest promotion and payment IDs and
+    counts distinct lines; its partial step runs before the shuffle.
+    """
+    rt = F.col("record_type")
+    latest = F.max(F.when(rt == "orders", F.struct(
+        "arrival_ts", "sequence_number", "CustomerID", "OrderDate", "TotalAmount", "Status")))
+    promo = F.min(F.when(rt == "order_promotions", _lowest(
+        "OrderPromotionID", {"PromoID": "PromotionID", "DiscountApplied": "DiscountApplied"})))
+    pay = F.min(F.when(rt == "payments", _lowest(
+        "PaymentID", {"PaymentMethod": "PaymentMethod", "PaymentStatus": "PaymentStatus"})))
+    aggs = [latest.alias("_o"), promo.alias("_p"), pay.alias("_y")]
+    parts = ["orders", "order_promotions", "payments"]
+    if with_lines:
+        aggs.append(F.count_distinct(F.when(rt == "order_details", F.col("OrderDetailID"))).alias("line_count"))
+        parts.append("order_details")
+    rolled = (
+        tagged.filter(rt.isin(*parts) & F.col(ORDER).isNotNull())
+        .groupBy(ORDER)
+        .agg(*aggs)
+        .filter(F.col("_o").isNotNull())
+    )
+    cols = [
+        ORDER,
+        F.col("_o.CustomerID").alias("CustomerID"),
+        F.col("_o.OrderDate").alias("OrderDate"),
+        F.col("_o.TotalAmount").alias("TotalAmount"),
+        F.col("_o.Status").alias("Status"),
+        F.col("_p.PromoID").alias("PromoID"),
+        F.col("_p.DiscountApplied").alias("DiscountApplied"),
+        F.col("_y.PaymentMethod").alias("PaymentMethod"),
+        F.col("_y.PaymentStatus").alias("PaymentStatus"),
+    ]
+    if with_lines:
+        cols.append("line_count")
+    return rolled.select(*cols)
 
 
 def _money(c: str) -> Column:
@@ -70,29 +119,28 @@ def _date_id(d: Column) -> Column:
     return F.date_format(d, "yyyyMMdd").cast("int")
 
 
-def _with_children(orders: DataFrame, promotions: DataFrame, payments: DataFrame, staged_shipments: DataFrame) -> DataFrame:
-    o = latest_orders(orders).select(ORDER, "CustomerID", "OrderDate", "TotalAmount", "Status")
-    return (
-        o.join(chosen_promotion(promotions), ORDER, "left")
-        .join(chosen_payment(payments), ORDER, "left")
-        .join(chosen_shipment(staged_shipments), ORDER, "left")
+def order_grain_from_parts(tagged: DataFrame, staged_shipments: DataFrame) -> DataFrame:
+    """The order grain from tagged order parts (see ``order_rollup``)."""
+    rows = order_rollup(tagged).join(chosen_shipment(staged_shipments), ORDER, "left")
+    return rows.select(
+        ORDER,
+        "CustomerID",
+        calendar_date("OrderDate").alias("OrderDate"),
+        _money("TotalAmount").alias("TotalAmount"),
+        "PromoID",
+        _money("DiscountApplied").alias("DiscountApplied"),
+        "PaymentMethod",
+        "PaymentStatus",
+        "DeliveryDate",
+        F.col("Status").alias("OrderStatus"),
+        F.col("line_count").cast("bigint").alias("line_count"),
     )
 
 
-def fact_orders(
-    orders: DataFrame,
-    details: DataFrame,
-    promotions: DataFrame,
-    payments: DataFrame,
-    staged_shipments: DataFrame,
-) -> DataFrame:
-    """One row per order and distinct product; an order without lines keeps one NULL-product row.
-
-    The order's total and discount repeat on each of its product rows, so
-    summing ``TotalAmount`` over this table overstates revenue; reports
-    start from ``order_grain`` instead.
-    """
-    base = _with_children(orders, promotions, payments, staged_shipments)
+def fact_orders_from_parts(tagged: DataFrame, staged_shipments: DataFrame) -> DataFrame:
+    """``fact_orders`` from tagged order parts (see ``order_rollup``)."""
+    details = tagged.filter(F.col("record_type") == "order_details")
+    base = order_rollup(tagged, with_lines=False).join(chosen_shipment(staged_shipments), ORDER, "left")
     rows = base.join(order_products(details), ORDER, "left")
     return rows.select(
         ORDER,
@@ -109,6 +157,22 @@ def fact_orders(
     )
 
 
+def fact_orders(
+    orders: DataFrame,
+    details: DataFrame,
+    promotions: DataFrame,
+    payments: DataFrame,
+    staged_shipments: DataFrame,
+) -> DataFrame:
+    """One row per order and distinct product; an order without lines keeps one NULL-product row.
+
+    The order's total and discount repeat on each of its product rows, so
+    summing ``TotalAmount`` over this table overstates revenue; reports
+    start from ``order_grain`` instead.
+    """
+    return fact_orders_from_parts(tag_order_parts(orders, details, promotions, payments), staged_shipments)
+
+
 def order_grain(
     orders: DataFrame,
     details: DataFrame,
@@ -117,26 +181,7 @@ def order_grain(
     staged_shipments: DataFrame,
 ) -> DataFrame:
     """One row per order with its chosen promotion, payment, shipment, date and line count."""
-    base = _with_children(orders, promotions, payments, staged_shipments)
-    lines = (
-        details.filter(F.col(ORDER).isNotNull())
-        .groupBy(ORDER)
-        .agg(F.count_distinct("OrderDetailID").alias("line_count"))
-    )
-    rows = base.join(lines, ORDER, "left")
-    return rows.select(
-        ORDER,
-        "CustomerID",
-        calendar_date("OrderDate").alias("OrderDate"),
-        _money("TotalAmount").alias("TotalAmount"),
-        "PromoID",
-        _money("DiscountApplied").alias("DiscountApplied"),
-        "PaymentMethod",
-        "PaymentStatus",
-        "DeliveryDate",
-        F.col("Status").alias("OrderStatus"),
-        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
-    )
+    return order_grain_from_parts(tag_order_parts(orders, details, promotions, payments), staged_shipments)
 
 
 def fact_inventory(inventory: DataFrame, products_dim: DataFrame) -> DataFrame:
