@@ -37,6 +37,18 @@ def _run(query, timeout_s: float | None) -> None:
         raise query.exception()
 
 
+def echo_to_console(stream: DataFrame, entity: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER):
+    """Print one entity's decoded rows per micro-batch, for watching a stream by eye."""
+    rows = entity_rows(decode_records(stream), entity)
+    writer = rows.writeStream.format("console").option("truncate", "false").option("checkpointLocation", checkpoint)
+    return start(writer, trigger)
+
+
+def preview(df: DataFrame, n: int = 1) -> list:
+    """The first ``n`` rows of a table about to be written, for a log line."""
+    return df.limit(n).collect()
+
+
 def _land(store: EntityStore, batch: DataFrame, batch_id: int) -> DataFrame:
     """Decode a micro-batch once and land it; returns the cached decoded rows."""
     decoded = decode_records(batch).persist()
@@ -68,6 +80,8 @@ def demultiplex(
     store.ensure(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         _land(store, batch, batch_id).unpersist()
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
@@ -130,6 +144,8 @@ def stream_fact_orders(
     shipments = staged_shipments
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         decoded = _land(store, batch, batch_id)
         touched = _touched_buckets(store, decoded)
         decoded.unpersist()
@@ -272,6 +288,8 @@ def stream_dashboard(
     store.ensure(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         decoded = _land(store, batch, batch_id)
         touched = _touched_buckets(store, decoded)
         decoded.unpersist()
