@@ -52,6 +52,13 @@ class ParquetWarehouse:
             )
 
 
+def bulk_load(spark: SparkSession, staged_path: str, table: str) -> None:
+    """Append a staged Parquet folder to a catalog table (created by ``create_tables``)."""
+    name = table.split(".")[-1].strip("`")
+    staged = spark.read.parquet(staged_path)
+    conform(staged, name).write.insertInto(table)
+
+
 class JdbcWarehouse:
     """Star tables in a JDBC database; reads take an optional partition column."""
 

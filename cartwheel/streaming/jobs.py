@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.functions import calendar_date
-from cartwheel.operators import facts
+from cartwheel.operators import dimensions, facts
 from cartwheel.operators.decode import decode_records, entity_rows, one_per_id
 from cartwheel.sources.tables import path_exists
 from cartwheel.streaming.source import start
@@ -314,7 +314,7 @@ def stream_to_facts(
     warehouse=None,
     timeout_s: float = 840.0,
 ) -> DataFrame:
-    """Drain the stream into the entity tables, then build both facts once.
+    """Drain the stream into the entity tables, then build the calendar and both facts once.
 
     Ingest stops when the stream is drained or after ``timeout_s`` seconds,
     whichever comes first.  The two facts are built independently: an
@@ -324,6 +324,10 @@ def stream_to_facts(
     nothing new and rewrites the same facts.
     """
     store = demultiplex(spark, stream, store_root, checkpoint, None, timeout_s)
+    calendar = dimensions.dim_time(store.entity(spark, "orders"))
+    calendar.write.mode("overwrite").parquet(f"{facts_root.rstrip('/')}/dim_time")
+    if warehouse is not None:
+        warehouse.overwrite(spark.read.parquet(f"{facts_root.rstrip('/')}/dim_time"), "dim_time")
     built = {
         "fact_orders": facts.fact_orders(**_order_inputs(spark, store, staged_shipments, None)),
         "fact_inventory": facts.fact_inventory(store.entity(spark, "inventory"), products_dim),

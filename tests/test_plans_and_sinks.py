@@ -107,3 +107,39 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<feed:string,file_name:string,line_no:bigint,line:string>" in text
     text = plan_text(jobs.revenue_by_category(spark, sf001))
     assert "ReadSchema: struct<ProductID:string,Category:string>" in text
+
+
+def test_star_schema_ddl_and_bulk_load(spark, scratch):
+    from cartwheel.plans.master_data import write_dated
+    from cartwheel.plans.warehouse import bulk_load
+    from cartwheel.operators import dimensions
+
+    wh = ParquetWarehouse(f"{scratch}/wh")
+    wh.create_tables(spark, "shop_test")
+    wh.create_tables(spark, "shop_test")
+    assert {t.name for t in spark.catalog.listTables("shop_test")} >= {"fact_orders", "dim_time", "dim_products"}
+    customers = extract(spark, "shop_customers", [("1", "A", "a@x", "Road", "2025-01-02"), ("2", "B", None, None, "")])
+    staged = write_dated(dimensions.dim_customers(customers), f"{scratch}/lake/customers", LOAD)
+    bulk_load(spark, staged, "shop_test.dim_customers")
+    rows = spark.table("shop_test.dim_customers").collect()
+    assert sorted(r.CustomerID for r in rows) == ["1", "2"]
+    spark.sql("DROP DATABASE shop_test CASCADE")
+
+
+def test_stream_to_facts_reports_both_facts(spark, smoke, scratch):
+    from cartwheel.streaming.jobs import stream_to_facts
+    from cartwheel.streaming.source import record_stream
+    from cartwheel.operators import dimensions as dims
+
+    ship = dims.stage_shipments(spark.read.parquet(f"{smoke}/shipment_extract.parquet"))
+    dim = dims.dim_products(spark.read.parquet(f"{smoke}/shop_products.parquet"),
+                            spark.read.parquet(f"{smoke}/product_supply.parquet"))
+    wh = ParquetWarehouse(f"{scratch}/wh")
+    args = (ship, dim, f"{scratch}/store", f"{scratch}/facts", f"{scratch}/ckpt")
+    stream = record_stream(spark, smoke, file_glob="stream_records.parquet")
+    first = {r.table_name: r.rows for r in stream_to_facts(spark, stream, *args, warehouse=wh).collect()}
+    stream = record_stream(spark, smoke, file_glob="stream_records.parquet")
+    second = {r.table_name: r.rows for r in stream_to_facts(spark, stream, *args, warehouse=wh).collect()}
+    assert first == second and set(first) == {"fact_orders", "fact_inventory"}
+    assert wh.read(spark, "fact_orders").count() == first["fact_orders"]
+    assert spark.read.parquet(f"{scratch}/facts/dim_time").count() % 365 in (0, 1, 2)
