@@ -1,2 +1,2 @@
 -- needs: stream_entities
-SELECT CASE WHEN count(*) > 0 THEN CAST(coalesce(sum(TotalAmount), 0) AS DOUBLE) / count(*) END AS average_order_value FROM grain
+SELECT CASE WHEN count(*) > 0 THEN CAST(sum(TotalAmount) AS DOUBLE) / count(*) END AS average_order_value FROM grain

@@ -32,7 +32,7 @@ def kpi_summary(grain: DataFrame) -> DataFrame:
     return agg.select(
         "total_revenue",
         "total_orders",
-        F.when(F.col("total_orders") > 0, _avg(F.coalesce("total_revenue", F.lit(0)), F.col("total_orders")))
+        F.when(F.col("total_orders") > 0, _avg(F.col("total_revenue"), F.col("total_orders")))
         .alias("average_order_value"),
     )
 

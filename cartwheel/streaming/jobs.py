@@ -236,7 +236,7 @@ def dashboard_figures(spark: SparkSession, dash_root: str, k: int = 10) -> dict[
     kpi = kpi.select(
         "total_revenue", "total_orders",
         F.when(F.col("total_orders") > 0,
-               F.coalesce("total_revenue", F.lit(0)).cast("double") / F.col("total_orders").cast("double"))
+               F.col("total_revenue").cast("double") / F.col("total_orders").cast("double"))
         .alias("average_order_value"),
     )
     oot = read_dashboard_part(spark, dash_root, "orders_over_time").groupBy("order_date").agg(
