@@ -69,130 +69,159 @@ class Inputs:
 # Entity tables landed from the stream.
 
 def entity_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders records landed from the stream, one typed row per record, copies kept."""
     return Inputs(spark, folder).entity("orders")
 
 
 def entity_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-line records landed from the stream, one typed row per record."""
     return Inputs(spark, folder).entity("order_details")
 
 
 def entity_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-status records landed from the stream, one row per record."""
     return Inputs(spark, folder).entity("order_status_history")
 
 
 def entity_order_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Order-promotion records landed from the stream, one typed row per record."""
     return Inputs(spark, folder).entity("order_promotions")
 
 
 def entity_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment records landed from the stream, one typed row per record."""
     return Inputs(spark, folder).entity("payments")
 
 
 def entity_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock readings landed from the stream, one typed row per record."""
     return Inputs(spark, folder).entity("inventory")
 
 
 def stream_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream records per record type as sent, with distinct payloads and whether the tag is known."""
     return decode.record_type_audit(Inputs(spark, folder).records())
 
 
 # Dimensions and staged extracts.
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension: every extract row, sign-up date typed."""
     return dimensions.dim_customers(Inputs(spark, folder).extract("shop_customers"))
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension: catalogue rows with a decimal price, one per bridge row."""
     return Inputs(spark, folder).products_dim()
 
 
 def dim_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplier dimension: suppliers that supply at least one product."""
     i = Inputs(spark, folder)
     return dimensions.dim_suppliers(i.extract("shop_suppliers"), i.extract("product_supply"))
 
 
 def dim_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotion dimension: decimal discount amount and typed validity dates."""
     return dimensions.dim_promotions(Inputs(spark, folder).extract("promo_campaigns"))
 
 
 def dim_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dimension over the years of the order dates."""
     return dimensions.dim_time(Inputs(spark, folder).entity("orders"))
 
 
 def stage_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged shipments extract with a typed delivery date."""
     return Inputs(spark, folder).staged_shipments()
 
 
 def stage_product_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged product-to-supplier bridge, three ID columns."""
     return dimensions.stage_product_suppliers(Inputs(spark, folder).extract("product_supply"))
 
 
 # Facts and the order grain.
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact: one row per order and product with its chosen promotion, payment and shipment."""
     i = Inputs(spark, folder)
     return facts.fact_orders_from_parts(i.order_parts(), i.staged_shipments())
 
 
 def fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory fact: every stock reading with the supplier of its product."""
     i = Inputs(spark, folder)
     return facts.fact_inventory(i.entity("inventory"), i.products_dim())
 
 
 def order_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order: the grain every order report starts from."""
     return Inputs(spark, folder).grain()
 
 
 # Reports.
 
 def kpi_total_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum of order totals, once per order."""
     return reports.kpi_total_revenue(Inputs(spark, folder).grain())
 
 
 def kpi_total_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct orders."""
     return reports.kpi_total_orders(Inputs(spark, folder).grain())
 
 
 def kpi_average_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Total revenue over total orders."""
     return reports.kpi_average_order_value(Inputs(spark, folder).grain())
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Total revenue, total orders and average order value in one row."""
     return reports.kpi_summary(Inputs(spark, folder).grain())
 
 
 def orders_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per calendar day of order date."""
     return reports.orders_over_time(Inputs(spark, folder).grain())
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Line revenue per product category before discounts, with its share."""
     i = Inputs(spark, folder)
     return reports.revenue_by_category(i.entity("order_details"), i.extract("shop_products"))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products in the most distinct orders."""
     i = Inputs(spark, folder)
     return reports.top_products(i.entity("orders"), i.entity("order_details"))
 
 
 def customer_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer: orders, spend, average value, first and last order date."""
     return reports.customer_behavior(Inputs(spark, folder).grain())
 
 
 def sales_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per week, month, quarter and year."""
     return reports.sales_trends(Inputs(spark, folder).grain())
 
 
 def latest_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest stock reading of each product."""
     return reports.latest_readings(Inputs(spark, folder).entity("inventory"))
 
 
 def inventory_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest stock per product summed by supplier and category."""
     i = Inputs(spark, folder)
     return reports.inventory_report(i.entity("inventory"), i.extract("shop_products"), i.extract("product_supply"))
 
 
 def promotion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, discount and revenue per campaign type over orders with a promotion."""
     i = Inputs(spark, folder)
     return reports.promotion_report(i.grain(), i.extract("promo_campaigns"))
 
@@ -200,25 +229,30 @@ def promotion_report(spark: SparkSession, folder: str) -> DataFrame:
 # Order-level checks.
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order: line subtotals less discounts beside the stated total."""
     i = Inputs(spark, folder)
     return orders.order_totals(i.grain(), i.entity("order_details"), i.entity("order_promotions"))
 
 
 def price_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order line priced at catalogue price against the subtotal sent."""
     i = Inputs(spark, folder)
     return orders.price_order_lines(i.entity("order_details"), i.products_dim())
 
 
 def order_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each status step with the previous status, days since it and a latest flag."""
     return orders.order_status_timeline(Inputs(spark, folder).entity("order_status_history"))
 
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose payments do not add up to their stated total."""
     i = Inputs(spark, folder)
     return orders.payment_reconciliation(i.grain(), i.entity("payments"))
 
 
 def unmatched_child_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Child records and shipments whose order never arrived on the stream."""
     i = Inputs(spark, folder)
     children = {name: i.entity(name) for name in orders.CHILDREN}
     return orders.unmatched_child_records(i.entity("orders"), children, i.extract("shipment_extract"))
@@ -231,30 +265,37 @@ def _validated(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def validated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines of the orders feed, amount typed."""
     return _validated(spark, folder, "orders")
 
 
 def validated_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines of the order-lines feed, quantity and subtotal typed."""
     return _validated(spark, folder, "order_details")
 
 
 def validated_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines of the order-status feed, real calendar dates only."""
     return _validated(spark, folder, "order_status_history")
 
 
 def validated_order_promotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines of the order-promotion feed, discount typed."""
     return _validated(spark, folder, "order_promotions")
 
 
 def validated_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines of the payments feed, amount typed."""
     return _validated(spark, folder, "payments")
 
 
 def validated_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted lines of the stock feed, stock typed and fractional seconds cut."""
     return _validated(spark, folder, "inventory")
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rejected feed line with the first check it failed."""
     return validation.rejected_records(Inputs(spark, folder).feed_lines())
 
 
@@ -279,6 +320,7 @@ def load_master_data(spark: SparkSession, folder: str, load_date: dt.date = FEED
 
 
 def ingest_feeds(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
+    """Validate, publish, archive and keep rejects of every feed; counts per feed."""
     from cartwheel.plans.ingest import ingest_feeds as run
 
     return run(spark, Inputs(spark, folder).feed_lines(), new_work_dir(spark, "ingest_feeds"), load_date)
@@ -341,6 +383,7 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_demultiplex(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the stream into the seven entity tables; records per table."""
     from cartwheel.streaming.jobs import demultiplex
 
     root = new_work_dir(spark, "stream_demultiplex")
@@ -349,6 +392,7 @@ def stream_demultiplex(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the stream while refreshing fact_orders per micro-batch; the final table."""
     from cartwheel.streaming.jobs import stream_fact_orders as run
 
     root = new_work_dir(spark, "stream_fact_orders")
@@ -359,6 +403,7 @@ def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the stream appending enriched stock readings; the final table."""
     from cartwheel.streaming.jobs import stream_fact_inventory as run
 
     root = new_work_dir(spark, "stream_fact_inventory")
@@ -368,6 +413,7 @@ def stream_fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the stream refreshing the dashboard per micro-batch; the final KPI row."""
     from cartwheel.streaming.jobs import stream_dashboard as run
 
     root = new_work_dir(spark, "stream_dashboard")
@@ -378,6 +424,7 @@ def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_to_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the stream, then build the calendar and both facts; rows per fact."""
     from cartwheel.streaming.jobs import stream_to_facts as run
 
     i = Inputs(spark, folder)

@@ -83,7 +83,7 @@ def read_feed_files(spark: SparkSession, paths: list[str] | str, feed: str) -> D
     Each file is read whole by one task so that its lines keep their numbers;
     feed files are the unit of parallelism.
     """
-    raw = spark.read.option("wholetext", True).text(paths)
+    raw = spark.read.text(paths, wholetext=True)
     # A final line break ends the last line; it does not start another one.
     body = F.regexp_replace(F.col("value"), r"\n$", "")
     lines = raw.select(

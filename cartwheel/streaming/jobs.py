@@ -21,7 +21,7 @@ from cartwheel.operators import dimensions, facts
 from cartwheel.operators.decode import decode_records, entity_rows, one_per_id
 from cartwheel.sources.tables import path_exists
 from cartwheel.streaming.source import start
-from cartwheel.streaming.store import ORDER_ENTITIES, EntityStore, order_bucket
+from cartwheel.streaming.store import DEFAULT_BUCKETS, ORDER_ENTITIES, EntityStore, order_bucket
 
 log = logging.getLogger(__name__)
 
@@ -74,9 +74,10 @@ def demultiplex(
     checkpoint: str,
     trigger: str | None = None,
     timeout_s: float | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> EntityStore:
     """Fan the stream out into the seven entity tables, reading it once per batch."""
-    store = EntityStore(store_root)
+    store = EntityStore(store_root, buckets)
     store.ensure(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -109,6 +110,7 @@ def rebuild_fact_orders(
     rows = facts.fact_orders(**_order_inputs(spark, store, staged_shipments, buckets))
     (
         rows.select("*", order_bucket(buckets=store.buckets).alias("order_bucket"))
+        .repartition("order_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_bucket")
@@ -130,6 +132,7 @@ def stream_fact_orders(
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     timeout_s: float | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep ``fact_orders`` current: every batch rebuilds the order buckets it touched.
 
@@ -137,9 +140,11 @@ def stream_fact_orders(
     joins when the order lands; a newer version of an order replaces its
     rows; an order's NULL-product row goes once its first line arrives.
     Rebuilding whole buckets from the landed tables makes each batch
-    idempotent, so replays and restarts give the same table.
+    idempotent, so replays and restarts give the same table.  More
+    ``buckets`` means a batch rebuilds a smaller share of the history, at the
+    cost of more (smaller) files per batch.
     """
-    store = EntityStore(store_root)
+    store = EntityStore(store_root, buckets)
     store.ensure(spark)
     shipments = staged_shipments
 
@@ -264,7 +269,7 @@ def refresh_dashboard(spark: SparkSession, store: EntityStore, products: DataFra
     """Recompute the touched buckets' partial figures, then rewrite the four figure tables."""
     for part, rows in dashboard_parts(spark, store, products, buckets).items():
         (
-            rows.write.mode("overwrite")
+            rows.repartition("order_bucket").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("order_bucket")
             .parquet(f"{dash_root}/parts/{part}")
@@ -282,9 +287,10 @@ def stream_dashboard(
     checkpoint: str,
     trigger: str | None = DEFAULT_TRIGGER,
     timeout_s: float | None = None,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the KPI row and the orders-per-day, category and top-product tables current."""
-    store = EntityStore(store_root)
+    store = EntityStore(store_root, buckets)
     store.ensure(spark)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:

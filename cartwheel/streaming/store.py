@@ -39,7 +39,19 @@ class EntityStore:
         return f"{self.root}/{entity}"
 
     def ensure(self, spark: SparkSession) -> None:
-        """Create any missing entity table empty, so that reads never fail."""
+        """Create any missing entity table empty, so that reads never fail.
+
+        The bucket count is recorded with the tables on first use; reopening
+        the store with another count is refused, since rows already landed
+        would sit in the wrong buckets.
+        """
+        layout = f"{self.root}/_layout"
+        if path_exists(spark, layout):
+            recorded = spark.read.parquet(layout).first().buckets
+            if recorded != self.buckets:
+                raise ValueError(f"store {self.root} uses {recorded} order buckets, not {self.buckets}")
+        else:
+            spark.createDataFrame([(self.buckets,)], "buckets int").write.parquet(layout)
         for entity in schemas.ENTITIES:
             if not path_exists(spark, self.path(entity)):
                 empty = spark.createDataFrame([], self.schema(entity))
@@ -58,6 +70,7 @@ class EntityStore:
             bucket = order_bucket(buckets=self.buckets) if entity in ORDER_ENTITIES else F.lit(0)
             (
                 rows.select("*", bucket.alias("order_bucket"), F.lit(batch_id).cast("long").alias("batch_id"))
+                .repartition("order_bucket")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("order_bucket", "batch_id")
