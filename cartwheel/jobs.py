@@ -49,15 +49,6 @@ class Inputs:
     def products_dim(self) -> DataFrame:
         return dimensions.dim_products(self.extract("shop_products"), self.extract("product_supply"))
 
-    def order_inputs(self) -> dict[str, DataFrame]:
-        return {
-            "orders": self.entity("orders"),
-            "details": self.entity("order_details"),
-            "promotions": self.entity("order_promotions"),
-            "payments": self.entity("payments"),
-            "staged_shipments": self.staged_shipments(),
-        }
-
     def order_parts(self) -> DataFrame:
         """Orders, promotions, payments and lines from one scan and one parse of the stream."""
         return self.decoded().filter(F.col("record_type").isin(*facts.ORDER_PARTS))
@@ -441,3 +432,20 @@ def product_recommendations(spark: SparkSession, folder: str, k: int = 5) -> Dat
 
     i = Inputs(spark, folder)
     return run(i.entity("orders"), i.entity("order_details"), i.extract("shop_products"), k)
+
+
+def order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per order date and current status."""
+    return reports.order_status_counts(Inputs(spark, folder).grain())
+
+
+def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier: shipments and days from order to delivery."""
+    i = Inputs(spark, folder)
+    return reports.delivery_times(i.grain(), i.staged_shipments())
+
+
+def supplier_stock_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest stock valued at catalogue price, per supplier."""
+    i = Inputs(spark, folder)
+    return reports.supplier_stock_value(i.entity("inventory"), i.extract("shop_products"), i.extract("product_supply"))

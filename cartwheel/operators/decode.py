@@ -75,16 +75,18 @@ def record_type_audit(records: DataFrame) -> DataFrame:
 
     The tag is parsed as a variant so that only a JSON string counts as a
     tag; a number or an object in that field, a non-object payload and
-    broken JSON all group under NULL.
+    broken JSON all group under NULL.  Distinct payloads are counted by
+    their SHA-256 digest, so the distinct step shuffles 32 bytes per payload
+    instead of the payload itself.
     """
     tag = F.from_json(payload_text(), "record_type variant", {"mode": "PERMISSIVE"}).getField("record_type")
     typed = records.select(
         F.when(F.schema_of_variant(tag) == "STRING", F.variant_get(tag, "$", "string")).alias("record_type"),
-        F.col("data"),
+        F.unhex(F.sha2(F.col("data"), 256)).alias("digest"),
     )
     return typed.groupBy("record_type").agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_distinct("data").alias("distinct_payloads"),
+        F.count_distinct("digest").alias("distinct_payloads"),
     ).select(
         "record_type",
         F.coalesce(F.col("record_type").isin(*schemas.ENTITIES), F.lit(False)).alias("known"),

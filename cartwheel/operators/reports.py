@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.functions import stamp
+from cartwheel.functions import money, stamp
 from cartwheel.operators.decode import one_per_id
 from cartwheel.operators.dimensions import product_attributes
 from cartwheel.operators.facts import ORDER, latest_orders, order_products
@@ -186,3 +186,53 @@ def promotion_report(grain: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.sum("DiscountApplied").cast(schemas.TOTAL).alias("discount"),
         F.sum("TotalAmount").cast(schemas.TOTAL).alias("revenue"),
     )
+
+
+def order_status_counts(grain: DataFrame) -> DataFrame:
+    """Orders and revenue per order date and current status (the dashboard's status chart)."""
+    return (
+        grain.filter(F.col("OrderDate").isNotNull())
+        .groupBy(F.col("OrderDate").alias("order_date"), "OrderStatus")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("TotalAmount").cast(schemas.TOTAL).alias("revenue"))
+    )
+
+
+def delivery_times(grain: DataFrame, staged_shipments: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per carrier: shipments, and days from order to delivery where both dates are known.
+
+    Shipments are one per ``ShipmentID`` (copies collapse); their orders are
+    the grain's orders by exact ``OrderID``.  ``late`` counts deliveries
+    taking more than ``late_after_days`` days.
+    """
+    ships = staged_shipments.filter(F.col("ShipmentID").isNotNull()).groupBy("ShipmentID").agg(
+        F.min(F.struct(ORDER, "Carrier", "DeliveryDate")).alias("_s")
+    ).select(F.col("_s.OrderID").alias(ORDER), F.col("_s.Carrier").alias("Carrier"),
+             F.col("_s.DeliveryDate").alias("DeliveryDate"))
+    rows = ships.join(grain.select(ORDER, "OrderDate"), ORDER, "left")
+    days = F.datediff("DeliveryDate", "OrderDate")
+    return rows.groupBy("Carrier").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count(days).alias("delivered"),
+        F.avg(days).alias("average_days"),
+        F.min(days).cast("int").alias("min_days"),
+        F.max(days).cast("int").alias("max_days"),
+        F.count(F.when(days > late_after_days, 1)).alias("late"),
+    )
+
+
+def supplier_stock_value(inventory: DataFrame, products: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Latest stock per product valued at catalogue price, summed by supplier.
+
+    A product's price is the smallest valid price among its catalogue rows;
+    its supplier the smallest ``SupplierID`` of the bridge (NULL if none).
+    """
+    latest = latest_readings(inventory).select("ProductID", "StockLevel")
+    price = products.groupBy("ProductID").agg(F.min(money("Price", schemas.MONEY)).alias("price"))
+    supplier = bridge.groupBy("ProductID").agg(F.min("SupplierID").alias("SupplierID"))
+    rows = latest.join(price, "ProductID", "left").join(supplier, "ProductID", "left")
+    value = (F.col("StockLevel").cast(schemas.TOTAL) * F.col("price")).cast(schemas.TOTAL)
+    return rows.groupBy("SupplierID").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("StockLevel").cast("bigint").alias("stock"),
+        F.sum(value).cast(schemas.TOTAL).alias("stock_value"),
+    )

@@ -59,20 +59,33 @@ def bulk_load(spark: SparkSession, staged_path: str, table: str) -> None:
     conform(staged, name).write.insertInto(table)
 
 
+def column_types(table: str) -> str:
+    """Declared text lengths of a star table, for tables a JDBC write creates."""
+    schema = schemas.STAR.get(table) or schemas.STAGED[table]
+    text = [f for f in schema.fields if f.dataType == schemas.S]
+    return ", ".join(f"{f.name} VARCHAR({schemas.VARCHAR_LENGTH.get(f.name, 50)})" for f in text)
+
+
 class JdbcWarehouse:
-    """Star tables in a JDBC database; reads take an optional partition column."""
+    """Star tables in a JDBC database; reads take an optional partition column.
+
+    Tables that a write creates get the declared text lengths (IDs 50,
+    names and addresses 255, categories and campaign types 100).
+    """
 
     def __init__(self, url: str, properties: dict[str, str] | None = None):
         self.url = url
         self.properties = dict(properties or {})
 
     def append(self, df: DataFrame, table: str) -> None:
-        conform(df, table).write.jdbc(self.url, table, mode="append", properties=self.properties)
+        conform(df, table).write.option("createTableColumnTypes", column_types(table)).jdbc(
+            self.url, table, mode="append", properties=self.properties
+        )
 
     def overwrite(self, df: DataFrame, table: str) -> None:
-        conform(df, table).write.option("truncate", "true").jdbc(
-            self.url, table, mode="overwrite", properties=self.properties
-        )
+        conform(df, table).write.option("truncate", "true").option(
+            "createTableColumnTypes", column_types(table)
+        ).jdbc(self.url, table, mode="overwrite", properties=self.properties)
 
     def read(
         self,

@@ -130,7 +130,7 @@ STAGED: dict[str, T.StructType] = {
     "product_suppliers": struct(("ProductSupplierID", S), ("ProductID", S), ("SupplierID", S)),
 }
 
-# Warehouse DDL lengths for text columns (documentation of the target store).
+# Warehouse text lengths that differ from the identifier default of 50.
 VARCHAR_LENGTH = {
     "Name": 255, "Email": 255, "Address": 255, "ContactInfo": 255, "Category": 100, "CampaignType": 100,
 }

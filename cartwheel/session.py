@@ -13,8 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every session gets: zoneless UTC arithmetic, adaptive execution
-# (runtime broadcast choice, partition coalescing, skew-join splitting).
+# Settings every session gets: adaptive execution (runtime broadcast choice
+# from measured sizes, partition coalescing, skew-join splitting), dynamic
+# partition overwrite and Snappy Parquet.  The engine's results do not depend
+# on the session time zone: stream times and parsed timestamps are zoneless.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -32,17 +34,10 @@ def build_session(app: str = "cartwheel", master: str | None = None, **conf: str
     if master:
         builder = builder.master(master)
     for key, value in {**SESSION_DEFAULTS, **conf}.items():
-        builder = builder.config(key.replace("__", "."), value)
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set the SQL settings the engine relies on, on an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
