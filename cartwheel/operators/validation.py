@@ -107,21 +107,23 @@ def _typed(feed: str, name: str, raw: Column, rules: FeedRules) -> Column:
     return F.when(raw.isNull(), F.lit(default).cast(dtype)).otherwise(cast)
 
 
-def _fails(check: Check, raw: Column, typed: Column) -> Column:
-    absent_ok = check.kind in ("number", "integer")
-    if check.kind == "number":
-        bad = ~is_number_text(raw) | typed.isNull()
-    elif check.kind == "integer":
-        bad = ~is_integer_text(raw) | typed.isNull()
-    elif check.kind == "nonempty":
+def _fails(check: Check, raw: Column, typed: Column, absent_allowed: bool) -> Column:
+    """Whether a line fails one check.
+
+    A number or integer field that is absent passes when it has a default
+    (``absent_allowed``); present text must match the pattern and convert.
+    """
+    if check.kind in ("number", "integer"):
+        pattern = is_number_text(raw) if check.kind == "number" else is_integer_text(raw)
+        bad_text = raw.isNotNull() & (~pattern | typed.isNull())
+        return bad_text if absent_allowed else raw.isNull() | bad_text
+    if check.kind == "nonempty":
         return raw.isNull() | (raw == "")
-    elif check.kind == "present":
+    if check.kind == "present":
         return raw.isNull()
-    elif check.kind == "date":
+    if check.kind == "date":
         return strict_calendar_date(raw).isNull()
-    else:
-        raise ValueError(check.kind)
-    return bad & raw.isNotNull() if absent_ok else bad
+    raise ValueError(check.kind)
 
 
 def check_feed(lines: DataFrame, feed: str) -> DataFrame:
@@ -136,13 +138,11 @@ def check_feed(lines: DataFrame, feed: str) -> DataFrame:
     data = lines.filter((F.col("feed") == feed) & (F.col("line_no") > 1))
     raw = split_fields(F.col("line"), names)
     typed = {n: _typed(feed, n, raw[n], rules) for n in names}
-    # An integer check whose field has no default must also fail when absent.
     failed = None
     message = None
     for chk in rules.checks:
-        cond = _fails(chk, raw[chk.field], typed[chk.field])
-        if chk.kind == "integer" and rules.defaults.get(chk.field, 0) is None:
-            cond = cond | raw[chk.field].isNull()
+        absent_allowed = rules.defaults.get(chk.field) is not None
+        cond = _fails(chk, raw[chk.field], typed[chk.field], absent_allowed)
         text = _MESSAGES[chk.kind].format(f=chk.field)
         failed = F.when(cond, F.lit(chk.field)) if failed is None else failed.when(cond, F.lit(chk.field))
         message = F.when(cond, F.lit(text)) if message is None else message.when(cond, F.lit(text))
