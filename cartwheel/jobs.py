@@ -53,6 +53,12 @@ class Inputs:
         """Orders, promotions, payments and lines from one scan and one parse of the stream."""
         return self.decoded().filter(F.col("record_type").isin(*facts.ORDER_PARTS))
 
+    def ledger(self) -> DataFrame:
+        return facts.order_ledger(self.order_parts())
+
+    def headers(self) -> DataFrame:
+        return facts.order_headers(self.entity("orders"))
+
     def grain(self) -> DataFrame:
         return facts.order_grain_from_parts(self.order_parts(), self.staged_shipments())
 
@@ -155,27 +161,27 @@ def order_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_total_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of order totals, once per order."""
-    return reports.kpi_total_revenue(Inputs(spark, folder).grain())
+    return reports.kpi_total_revenue(Inputs(spark, folder).headers())
 
 
 def kpi_total_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct orders."""
-    return reports.kpi_total_orders(Inputs(spark, folder).grain())
+    return reports.kpi_total_orders(Inputs(spark, folder).headers())
 
 
 def kpi_average_order_value(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue over total orders."""
-    return reports.kpi_average_order_value(Inputs(spark, folder).grain())
+    return reports.kpi_average_order_value(Inputs(spark, folder).headers())
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue, total orders and average order value in one row."""
-    return reports.kpi_summary(Inputs(spark, folder).grain())
+    return reports.kpi_summary(Inputs(spark, folder).headers())
 
 
 def orders_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per calendar day of order date."""
-    return reports.orders_over_time(Inputs(spark, folder).grain())
+    return reports.orders_over_time(Inputs(spark, folder).headers())
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,12 +198,12 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_behavior(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer: orders, spend, average value, first and last order date."""
-    return reports.customer_behavior(Inputs(spark, folder).grain())
+    return reports.customer_behavior(Inputs(spark, folder).headers())
 
 
 def sales_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per week, month, quarter and year."""
-    return reports.sales_trends(Inputs(spark, folder).grain())
+    return reports.sales_trends(Inputs(spark, folder).headers())
 
 
 def latest_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,8 +227,7 @@ def promotion_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per order: line subtotals less discounts beside the stated total."""
-    i = Inputs(spark, folder)
-    return orders.order_totals(i.grain(), i.entity("order_details"), i.entity("order_promotions"))
+    return orders.order_totals(Inputs(spark, folder).ledger())
 
 
 def price_order_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,8 +243,7 @@ def order_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose payments do not add up to their stated total."""
-    i = Inputs(spark, folder)
-    return orders.payment_reconciliation(i.grain(), i.entity("payments"))
+    return orders.payment_reconciliation(Inputs(spark, folder).ledger())
 
 
 def unmatched_child_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -436,13 +440,13 @@ def product_recommendations(spark: SparkSession, folder: str, k: int = 5) -> Dat
 
 def order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per order date and current status."""
-    return reports.order_status_counts(Inputs(spark, folder).grain())
+    return reports.order_status_counts(Inputs(spark, folder).headers())
 
 
 def delivery_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per carrier: shipments and days from order to delivery."""
     i = Inputs(spark, folder)
-    return reports.delivery_times(i.grain(), i.staged_shipments())
+    return reports.delivery_times(i.headers(), i.staged_shipments())
 
 
 def supplier_stock_value(spark: SparkSession, folder: str) -> DataFrame:

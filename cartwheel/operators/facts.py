@@ -23,12 +23,11 @@ ORDER = "OrderID"
 # Record types that make up an order, and the columns each contributes.
 ORDER_PARTS = {
     "orders": ["arrival_ts", "sequence_number", "OrderID", "CustomerID", "OrderDate", "TotalAmount", "Status"],
-    "order_promotions": ["OrderID", "OrderPromotionID", "PromotionID", "DiscountApplied"],
-    "payments": ["OrderID", "PaymentID", "PaymentMethod", "PaymentStatus"],
-    "order_details": ["OrderID", "OrderDetailID", "ProductID"],
+    "order_promotions": ["arrival_ts", "sequence_number", "OrderID", "OrderPromotionID", "PromotionID", "DiscountApplied"],
+    "payments": ["arrival_ts", "sequence_number", "OrderID", "PaymentID", "PaymentMethod", "PaymentStatus", "Amount"],
+    "order_details": ["arrival_ts", "sequence_number", "OrderID", "OrderDetailID", "ProductID", "Subtotal"],
 }
 
-
 def latest_orders(orders: DataFrame) -> DataFrame:
     """One row per non-NULL ``OrderID``: its latest version."""
     return latest_version(orders.filter(F.col(ORDER).isNotNull()), [ORDER])
@@ -68,47 +67,82 @@ def tag_order_parts(orders: DataFrame, details: DataFrame, promotions: DataFrame
     return out
 
 
-def order_rollup(tagged: DataFrame, with_lines: bool = True) -> DataFrame:
-    """One row per order that arrived, with its latest version and chosen children.
+def _cents(c: str | Column) -> Column:
+    return (F.col(c) if isinstance(c, str) else c).try_cast(schemas.MONEY)
+
+
+def order_ledger(tagged: DataFrame) -> DataFrame:
+    """One row per order that arrived: its latest version and what its children add up to.
 
     ``tagged`` holds order, promotion, payment and line rows with a
     ``record_type`` column: the decoded stream itself (one scan, one JSON
-    parse) or ``tag_order_parts``.  A single aggregate keyed by ``OrderID``
-    picks the latest order version, the lowest promotion and payment IDs and
-    counts distinct lines; its partial step runs before the shuffle.
+    parse) or ``tag_order_parts``.  Two aggregates share one hash
+    partitioning by ``OrderID``, so the whole ledger costs a single shuffle:
+
+    1. per (order, record type, own ID) — collapsing re-sent copies to the
+       latest arrival and keeping each order version apart;
+    2. per order — the latest version, the promotion and payment with the
+       lowest own ID (NULL last), and the line, discount and payment sums
+       over children with an own ID.
     """
     rt = F.col("record_type")
-    latest = F.max(F.when(rt == "orders", F.struct(
-        "arrival_ts", "sequence_number", "CustomerID", "OrderDate", "TotalAmount", "Status")))
-    promo = F.min(F.when(rt == "order_promotions", _lowest(
-        "OrderPromotionID", {"PromoID": "PromotionID", "DiscountApplied": "DiscountApplied"})))
-    pay = F.min(F.when(rt == "payments", _lowest(
-        "PaymentID", {"PaymentMethod": "PaymentMethod", "PaymentStatus": "PaymentStatus"})))
-    aggs = [latest.alias("_o"), promo.alias("_p"), pay.alias("_y")]
-    parts = ["orders", "order_promotions", "payments"]
-    if with_lines:
-        aggs.append(F.count_distinct(F.when(rt == "order_details", F.col("OrderDetailID"))).alias("line_count"))
-        parts.append("order_details")
-    rolled = (
-        tagged.filter(rt.isin(*parts) & F.col(ORDER).isNotNull())
-        .groupBy(ORDER)
-        .agg(*aggs)
-        .filter(F.col("_o").isNotNull())
+    own_id = (
+        F.when(rt == "orders", F.col("sequence_number"))
+        .when(rt == "order_details", F.col("OrderDetailID"))
+        .when(rt == "order_promotions", F.col("OrderPromotionID"))
+        .when(rt == "payments", F.col("PaymentID"))
+    )
+    rows = (
+        tagged.filter(rt.isin(*ORDER_PARTS) & F.col(ORDER).isNotNull())
+        .select("*", own_id.alias("_id"))
+        .repartition(ORDER)
     )
-    cols = [
+    # Level 1: one row per child (or order version).
+    copies = rows.groupBy(ORDER, "record_type", "_id").agg(
+        F.max(F.struct(
+            "arrival_ts", "sequence_number", "CustomerID", "OrderDate", "TotalAmount", "Status",
+            "Subtotal", "DiscountApplied", "Amount",
+        )).alias("_latest"),
+        F.min(F.struct(F.col("PromotionID").alias("PromoID"), "DiscountApplied")).alias("_promo"),
+        F.min(F.struct("PaymentMethod", "PaymentStatus")).alias("_pay"),
+    )
+    kind = F.col("record_type")
+    has_id = F.col("_id").isNotNull()
+
+    def lowest(name: str, value: str) -> Column:
+        return F.min(F.when(kind == name, F.struct(
+            (~has_id).alias("_null"), F.col("_id").alias("_cid"), F.col(value).alias("v"))))
+
+    def total(name: str, field: str) -> Column:
+        return F.sum(F.when((kind == name) & has_id, _cents(F.col("_latest").getField(field))))
+
+    # Level 2: one row per order, on the same partitioning.
+    ledger = copies.groupBy(ORDER).agg(
+        F.max(F.when(kind == "orders", F.col("_latest"))).alias("_o"),
+        lowest("order_promotions", "_promo").alias("_p"),
+        lowest("payments", "_pay").alias("_y"),
+        F.count(F.when((kind == "order_details") & has_id, 1)).alias("line_count"),
+        total("order_details", "Subtotal").alias("lines_subtotal"),
+        total("order_promotions", "DiscountApplied").alias("discount"),
+        F.count(F.when((kind == "payments") & has_id, 1)).alias("payments"),
+        total("payments", "Amount").alias("paid_total"),
+    )
+    return ledger.filter(F.col("_o").isNotNull()).select(
         ORDER,
         F.col("_o.CustomerID").alias("CustomerID"),
         F.col("_o.OrderDate").alias("OrderDate"),
         F.col("_o.TotalAmount").alias("TotalAmount"),
         F.col("_o.Status").alias("Status"),
-        F.col("_p.PromoID").alias("PromoID"),
-        F.col("_p.DiscountApplied").alias("DiscountApplied"),
-        F.col("_y.PaymentMethod").alias("PaymentMethod"),
-        F.col("_y.PaymentStatus").alias("PaymentStatus"),
-    ]
-    if with_lines:
-        cols.append("line_count")
-    return rolled.select(*cols)
+        F.col("_p.v.PromoID").alias("PromoID"),
+        F.col("_p.v.DiscountApplied").alias("DiscountApplied"),
+        F.col("_y.v.PaymentMethod").alias("PaymentMethod"),
+        F.col("_y.v.PaymentStatus").alias("PaymentStatus"),
+        "line_count",
+        "lines_subtotal",
+        "discount",
+        "payments",
+        "paid_total",
+    )
 
 
 def _money(c: str) -> Column:
@@ -120,8 +154,8 @@ def _date_id(d: Column) -> Column:
 
 
 def order_grain_from_parts(tagged: DataFrame, staged_shipments: DataFrame) -> DataFrame:
-    """The order grain from tagged order parts (see ``order_rollup``)."""
-    rows = order_rollup(tagged).join(chosen_shipment(staged_shipments), ORDER, "left")
+    """The order grain from tagged order parts (see ``order_ledger``)."""
+    rows = order_ledger(tagged).join(chosen_shipment(staged_shipments), ORDER, "left")
     return rows.select(
         ORDER,
         "CustomerID",
@@ -137,10 +171,25 @@ def order_grain_from_parts(tagged: DataFrame, staged_shipments: DataFrame) -> Da
     )
 
 
+def order_headers(orders: DataFrame) -> DataFrame:
+    """The order grain's own columns, without children: one row per order, latest version.
+
+    Reports that use only order fields (revenue, counts, dates, customers)
+    start here, so they shuffle order records alone.
+    """
+    return latest_orders(orders).select(
+        ORDER,
+        "CustomerID",
+        calendar_date("OrderDate").alias("OrderDate"),
+        _money("TotalAmount").alias("TotalAmount"),
+        F.col("Status").alias("OrderStatus"),
+    )
+
+
 def fact_orders_from_parts(tagged: DataFrame, staged_shipments: DataFrame) -> DataFrame:
-    """``fact_orders`` from tagged order parts (see ``order_rollup``)."""
+    """``fact_orders`` from tagged order parts (see ``order_ledger``)."""
     details = tagged.filter(F.col("record_type") == "order_details")
-    base = order_rollup(tagged, with_lines=False).join(chosen_shipment(staged_shipments), ORDER, "left")
+    base = order_ledger(tagged).join(chosen_shipment(staged_shipments), ORDER, "left")
     rows = base.join(order_products(details), ORDER, "left")
     return rows.select(
         ORDER,

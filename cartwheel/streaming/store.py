@@ -20,7 +20,9 @@ from cartwheel.sources.tables import path_exists
 # Entities that carry an OrderID and are bucketed by it.
 ORDER_ENTITIES = [e for e in schemas.ENTITIES if "OrderID" in dict(schemas.ENTITY_FIELDS[e])]
 
-DEFAULT_BUCKETS = 16
+# A batch rebuilds the buckets it touches: more buckets, a smaller share of
+# the history per batch, but more (smaller) files per batch.
+DEFAULT_BUCKETS = 64
 
 
 def order_bucket(col: str = "OrderID", buckets: int = DEFAULT_BUCKETS) -> Column:
