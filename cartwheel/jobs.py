@@ -249,7 +249,7 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def unmatched_child_records(spark: SparkSession, folder: str) -> DataFrame:
     """Child records and shipments whose order never arrived on the stream."""
     i = Inputs(spark, folder)
-    children = {name: i.entity(name) for name in orders.CHILDREN}
+    children = i.decoded().filter(F.col("record_type").isin(*orders.CHILDREN))
     return orders.unmatched_child_records(i.entity("orders"), children, i.extract("shipment_extract"))
 
 

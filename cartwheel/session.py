@@ -51,3 +51,23 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/cartwheel/{job}/{uuid.uuid4().hex}"
+
+
+def sizing(input_bytes: int, cores: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings that keep partitions near ``target_partition_bytes`` for an input of ``input_bytes``.
+
+    The initial shuffle partition count is set high enough that no
+    partition exceeds the target even before adaptive execution coalesces
+    small ones (and never below twice the core count); scans split files at
+    the same target; joins broadcast sides measured under 64 MiB; a join
+    partition five times the median and over 256 MiB is split.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(256 << 20),
+    }

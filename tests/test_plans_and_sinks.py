@@ -143,3 +143,12 @@ def test_stream_to_facts_reports_both_facts(spark, smoke, scratch):
     assert first == second and set(first) == {"fact_orders", "fact_inventory"}
     assert wh.read(spark, "fact_orders").count() == first["fact_orders"]
     assert spark.read.parquet(f"{scratch}/facts/dim_time").count() % 365 in (0, 1, 2)
+
+
+def test_sizing_scales_partitions():
+    from cartwheel.session import sizing
+
+    small = sizing(10 << 20, 8)
+    big = sizing(100 << 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 * 8
