@@ -18,7 +18,7 @@ from cartwheel import schemas
 from cartwheel.operators import decode, dimensions, facts, orders, reports, validation
 from cartwheel.operators.decode import entity_rows
 from cartwheel.session import new_work_dir
-from cartwheel.sources.tables import read_extract, read_stream_records, read_table, table_exists, table_path
+from cartwheel.sources.tables import read_extract, read_stream_records, read_table, table_exists, table_path, widen
 
 
 class Inputs:
@@ -41,7 +41,7 @@ class Inputs:
         return read_extract(self.spark, self.folder, name)
 
     def feed_lines(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "feed_lines")
+        return widen(read_table(self.spark, self.folder, "feed_lines"))
 
     def staged_shipments(self) -> DataFrame:
         return dimensions.stage_shipments(self.extract("shipment_extract"))

@@ -19,7 +19,7 @@ from cartwheel import schemas
 from cartwheel.functions import calendar_date
 from cartwheel.operators import dimensions, facts
 from cartwheel.operators.decode import decode_records, entity_rows, one_per_id
-from cartwheel.sources.tables import path_exists
+from cartwheel.sources.tables import path_exists, widen
 from cartwheel.streaming.source import start
 from cartwheel.streaming.store import DEFAULT_BUCKETS, ORDER_ENTITIES, EntityStore, order_bucket
 
@@ -51,7 +51,7 @@ def preview(df: DataFrame, n: int = 1) -> list:
 
 def _land(store: EntityStore, batch: DataFrame, batch_id: int) -> DataFrame:
     """Decode a micro-batch once and land it; returns the cached decoded rows."""
-    decoded = decode_records(batch).persist()
+    decoded = decode_records(widen(batch)).persist()
     store.write_batch(decoded, batch_id)
     return decoded
 
