@@ -22,17 +22,23 @@ from cartwheel.sources.tables import read_extract, read_stream_records, read_tab
 
 
 class Inputs:
-    """Lazy readers for one input folder."""
+    """Lazy readers for one input folder; each table's DataFrame is built once per job."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._records: DataFrame | None = None
+        self._decoded: DataFrame | None = None
 
     def records(self) -> DataFrame:
-        return read_stream_records(self.spark, self.folder)
+        if self._records is None:
+            self._records = read_stream_records(self.spark, self.folder)
+        return self._records
 
     def decoded(self) -> DataFrame:
-        return decode.decode_records(self.records())
+        if self._decoded is None:
+            self._decoded = decode.decode_records(self.records())
+        return self._decoded
 
     def entity(self, name: str) -> DataFrame:
         return entity_rows(self.decoded(), name)
