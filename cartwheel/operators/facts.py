@@ -76,8 +76,9 @@ def order_ledger(tagged: DataFrame) -> DataFrame:
 
     ``tagged`` holds order, promotion, payment and line rows with a
     ``record_type`` column: the decoded stream itself (one scan, one JSON
-    parse) or ``tag_order_parts``.  Two aggregates share one hash
-    partitioning by ``OrderID``, so the whole ledger costs a single shuffle:
+    parse) or ``tag_order_parts``.  Two aggregates, each with a map-side
+    partial step, so a hot order or a pile of re-sent copies is reduced
+    inside every task before anything is shuffled:
 
     1. per (order, record type, own ID) — collapsing re-sent copies to the
        latest arrival and keeping each order version apart;
@@ -92,11 +93,7 @@ def order_ledger(tagged: DataFrame) -> DataFrame:
         .when(rt == "order_promotions", F.col("OrderPromotionID"))
         .when(rt == "payments", F.col("PaymentID"))
     )
-    rows = (
-        tagged.filter(rt.isin(*ORDER_PARTS) & F.col(ORDER).isNotNull())
-        .select("*", own_id.alias("_id"))
-        .repartition(ORDER)
-    )
+    rows = tagged.filter(rt.isin(*ORDER_PARTS) & F.col(ORDER).isNotNull()).select("*", own_id.alias("_id"))
     # Level 1: one row per child (or order version).
     copies = rows.groupBy(ORDER, "record_type", "_id").agg(
         F.max(F.struct(
@@ -116,7 +113,7 @@ def order_ledger(tagged: DataFrame) -> DataFrame:
     def total(name: str, field: str) -> Column:
         return F.sum(F.when((kind == name) & has_id, _cents(F.col("_latest").getField(field))))
 
-    # Level 2: one row per order, on the same partitioning.
+    # Level 2: one row per order.
     ledger = copies.groupBy(ORDER).agg(
         F.max(F.when(kind == "orders", F.col("_latest"))).alias("_o"),
         lowest("order_promotions", "_promo").alias("_p"),

@@ -110,7 +110,7 @@ def rebuild_fact_orders(
     rows = facts.fact_orders(**_order_inputs(spark, store, staged_shipments, buckets))
     (
         rows.select("*", order_bucket(buckets=store.buckets).alias("order_bucket"))
-        .repartition("order_bucket")
+        .hint("rebalance", "order_bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_bucket")
@@ -269,7 +269,7 @@ def refresh_dashboard(spark: SparkSession, store: EntityStore, products: DataFra
     """Recompute the touched buckets' partial figures, then rewrite the four figure tables."""
     for part, rows in dashboard_parts(spark, store, products, buckets).items():
         (
-            rows.repartition("order_bucket").write.mode("overwrite")
+            rows.hint("rebalance", "order_bucket").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("order_bucket")
             .parquet(f"{dash_root}/parts/{part}")

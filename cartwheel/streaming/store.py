@@ -3,7 +3,8 @@
 Layout: ``<root>/<entity>/order_bucket=<b>/batch_id=<n>/part-*.parquet``.
 A batch overwrites exactly its own ``batch_id`` partitions (dynamic
 partition overwrite), so replaying it after a failure leaves the tables as
-they were.  Order entities are bucketed by a hash of ``OrderID``, so a
+they were.  Writes use the adaptive ``rebalance`` hint: rows cluster by
+bucket (few files) while a bucket too large for one task is split.  Order entities are bucketed by a hash of ``OrderID``, so a
 rebuild of some orders reads only their buckets (partition pruning).
 """
 
@@ -72,7 +73,7 @@ class EntityStore:
             bucket = order_bucket(buckets=self.buckets) if entity in ORDER_ENTITIES else F.lit(0)
             (
                 rows.select("*", bucket.alias("order_bucket"), F.lit(batch_id).cast("long").alias("batch_id"))
-                .repartition("order_bucket")
+                .hint("rebalance", "order_bucket")
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("order_bucket", "batch_id")
