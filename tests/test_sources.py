@@ -34,3 +34,27 @@ def test_feed_files_keep_line_numbers(spark, scratch):
 def test_cli_lists_every_job():
     names = cli.job_names()
     assert "fact_orders" in names and "stream_to_facts" in names and "Inputs" not in names
+
+
+def test_connector_rows_map_to_stream_records(spark):
+    import datetime as dt
+
+    from cartwheel.operators import decode
+    from cartwheel.sources.connectors import kafka_records, kinesis_records
+
+    payload = bytearray(b'{"OrderID": "1", "TotalAmount": 5.5, "record_type": "orders"}')
+    ts = dt.datetime(2026, 1, 1, 10, 0)
+    # Made-up connector rows in the columns Kafka and Kinesis sources produce.
+    kafka = spark.createDataFrame(
+        [(bytearray(b"7"), payload, "shop", 3, 42, ts)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    rec = kafka_records(kafka).first()
+    assert rec.sequence_number == "00003" + "42".rjust(19, "0") and len(rec.sequence_number) == 24
+    assert rec.partition_key == "7"
+    kinesis = spark.createDataFrame(
+        [("7", payload, "4955", ts)],
+        "partitionKey string, data binary, sequenceNumber string, approximateArrivalTimestamp timestamp",
+    )
+    orders = decode.entity(kinesis_records(kinesis), "orders").collect()
+    assert [(o.OrderID, o.TotalAmount, o.sequence_number) for o in orders] == [("1", 5.5, "4955")]
