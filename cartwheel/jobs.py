@@ -459,3 +459,8 @@ def supplier_stock_value(spark: SparkSession, folder: str) -> DataFrame:
     """Latest stock valued at catalogue price, per supplier."""
     i = Inputs(spark, folder)
     return reports.supplier_stock_value(i.entity("inventory"), i.extract("shop_products"), i.extract("product_supply"))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers, orders and revenue by first-order month and months since it."""
+    return reports.customer_cohorts(Inputs(spark, folder).headers())

@@ -236,3 +236,24 @@ def supplier_stock_value(inventory: DataFrame, products: DataFrame, bridge: Data
         F.sum("StockLevel").cast("bigint").alias("stock"),
         F.sum(value).cast(schemas.TOTAL).alias("stock_value"),
     )
+
+
+def customer_cohorts(headers: DataFrame) -> DataFrame:
+    """Customers, orders and revenue by first-order month (cohort) and months since it.
+
+    Orders need a customer and a date.  Each customer's cohort is one row
+    per customer; it meets the orders in an inner join that adaptive
+    execution broadcasts or, for a customer with a large share of orders,
+    splits (skew join), rather than a window over each customer's orders.
+    """
+    valid = headers.filter(F.col("CustomerID").isNotNull() & F.col("OrderDate").isNotNull()).select(
+        "CustomerID", F.trunc("OrderDate", "month").alias("month"), "TotalAmount"
+    )
+    cohort = valid.groupBy("CustomerID").agg(F.min("month").alias("cohort_month"))
+    rows = valid.join(cohort, "CustomerID")
+    since = F.months_between("month", "cohort_month").cast("int")
+    return rows.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count_distinct("CustomerID").alias("customers"),
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("TotalAmount").cast(schemas.TOTAL).alias("revenue"),
+    )
