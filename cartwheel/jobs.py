@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-
-from cartwheel.operators import decode, dimensions, facts, orders, reports, validation
+from cartwheel.operators import decode, dimensions, envelope, facts, orders, recommend, reports, validation
 from cartwheel.operators.decode import entity_rows
+from cartwheel.plans import ingest, master_data
+from cartwheel.plans.warehouse import ParquetWarehouse
 from cartwheel.session import new_work_dir
 from cartwheel.sources.tables import read_extract, read_stream_records, read_table, table_exists, table_path, widen
+from cartwheel.streaming import jobs as streaming
+from cartwheel.streaming.source import record_stream
 
 
 class Inputs:
     """Lazy readers for one input folder; each table's DataFrame is built once per job."""
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -309,52 +311,44 @@ FEED_LOAD_DATE = dt.date(2026, 12, 31)
 
 def load_master_data(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
     """Build and stage the master tables and append the dimensions to a Parquet warehouse."""
-    from cartwheel.plans.master_data import load_master_data as run
-    from cartwheel.plans.warehouse import ParquetWarehouse
-
     i = Inputs(spark, folder)
     extracts = {}
     for name in schemas.EXTRACT_COLUMNS:
         extracts[name] = i.extract(name) if table_exists(spark, table_path(folder, name)) else None
     root = new_work_dir(spark, "load_master_data")
-    return run(spark, extracts, f"{root}/lake", load_date, ParquetWarehouse(f"{root}/warehouse"))
+    warehouse = ParquetWarehouse(f"{root}/warehouse")
+    return master_data.load_master_data(spark, extracts, f"{root}/lake", load_date, warehouse)
 
 
 def ingest_feeds(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
     """Validate, publish, archive and keep rejects of every feed; counts per feed."""
-    from cartwheel.plans.ingest import ingest_feeds as run
-
-    return run(spark, Inputs(spark, folder).feed_lines(), new_work_dir(spark, "ingest_feeds"), load_date)
+    lines = Inputs(spark, folder).feed_lines()
+    return ingest.ingest_feeds(spark, lines, new_work_dir(spark, "ingest_feeds"), load_date)
 
 
 def event_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Encode accepted feed records as events, put them on a file stream, return them."""
-    from cartwheel.operators import envelope
-    from cartwheel.plans.ingest import publish, stage_checked
-
     root = new_work_dir(spark, "event_publish")
     lines = Inputs(spark, folder).feed_lines()
     parts = []
     for feed in schemas.FEEDS:
-        good = validation.accepted(stage_checked(spark, lines, feed, f"{root}/checked"), feed)
+        good = validation.accepted(ingest.stage_checked(spark, lines, feed, f"{root}/checked"), feed)
         parts.append(envelope.encode_events(good, feed))
     events = envelope.multiplex(parts)
-    publish(events, "parquet", f"{root}/stream")
+    ingest.publish(events, "parquet", f"{root}/stream")
     return events
 
 
 def archive_write(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
     """Archive every feed's accepted records and list the archived partitions."""
-    from cartwheel.plans.ingest import archive_partitions, archive_write as write
-
     root = new_work_dir(spark, "archive_write")
     lines = Inputs(spark, folder).feed_lines()
     archived = []
     for feed in schemas.FEEDS:
         good = validation.validated(lines, feed)
-        write(good, feed, f"{root}/archive", load_date)
+        ingest.archive_write(good, feed, f"{root}/archive", load_date)
         archived.append(feed)
-    return archive_partitions(spark, f"{root}/archive", archived)
+    return ingest.archive_partitions(spark, f"{root}/archive", archived)
 
 
 def archive_replay(
@@ -365,11 +359,10 @@ def archive_replay(
     load_date: dt.date = FEED_LOAD_DATE,
 ) -> DataFrame:
     """Archive the orders feed under ``load_date``, then read a load-date range back."""
-    from cartwheel.plans.ingest import archive_replay as replay, archive_write as write
-
     root = new_work_dir(spark, "archive_replay")
-    write(validation.validated(Inputs(spark, folder).feed_lines(), "orders"), "orders", f"{root}/archive", load_date)
-    return replay(spark, f"{root}/archive", "orders", from_date, to_date)
+    good = validation.validated(Inputs(spark, folder).feed_lines(), "orders")
+    ingest.archive_write(good, "orders", f"{root}/archive", load_date)
+    return ingest.archive_replay(spark, f"{root}/archive", "orders", from_date, to_date)
 
 
 # Streaming jobs over the folder's record stream, drained to the end.
@@ -378,26 +371,21 @@ STREAM_FILES = "stream_records.parquet"
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    from cartwheel.streaming.source import record_stream
-
+    """The folder's record table read as a stream, from its oldest record on."""
     return record_stream(spark, folder, file_glob=STREAM_FILES)
 
 
 def stream_demultiplex(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the stream into the seven entity tables; records per table."""
-    from cartwheel.streaming.jobs import demultiplex
-
     root = new_work_dir(spark, "stream_demultiplex")
-    store = demultiplex(spark, _stream(spark, folder), f"{root}/entities", f"{root}/checkpoint")
+    store = streaming.demultiplex(spark, _stream(spark, folder), f"{root}/entities", f"{root}/checkpoint")
     return store.counts(spark)
 
 
 def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the stream while refreshing fact_orders per micro-batch; the final table."""
-    from cartwheel.streaming.jobs import stream_fact_orders as run
-
     root = new_work_dir(spark, "stream_fact_orders")
-    return run(
+    return streaming.stream_fact_orders(
         spark, _stream(spark, folder), Inputs(spark, folder).staged_shipments(),
         f"{root}/entities", f"{root}/fact_orders", f"{root}/checkpoint", trigger=None,
     )
@@ -405,20 +393,18 @@ def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the stream appending enriched stock readings; the final table."""
-    from cartwheel.streaming.jobs import stream_fact_inventory as run
-
     root = new_work_dir(spark, "stream_fact_inventory")
-    run(_stream(spark, folder), Inputs(spark, folder).products_dim(), f"{root}/fact_inventory",
-        f"{root}/checkpoint", trigger=None)
+    streaming.stream_fact_inventory(
+        _stream(spark, folder), Inputs(spark, folder).products_dim(),
+        f"{root}/fact_inventory", f"{root}/checkpoint", trigger=None,
+    )
     return spark.read.parquet(f"{root}/fact_inventory")
 
 
 def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the stream refreshing the dashboard per micro-batch; the final KPI row."""
-    from cartwheel.streaming.jobs import stream_dashboard as run
-
     root = new_work_dir(spark, "stream_dashboard")
-    return run(
+    return streaming.stream_dashboard(
         spark, _stream(spark, folder), Inputs(spark, folder).extract("shop_products"),
         f"{root}/entities", f"{root}/dashboard", f"{root}/checkpoint", trigger=None,
     )
@@ -426,11 +412,9 @@ def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_to_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the stream, then build the calendar and both facts; rows per fact."""
-    from cartwheel.streaming.jobs import stream_to_facts as run
-
     i = Inputs(spark, folder)
     root = new_work_dir(spark, "stream_to_facts")
-    return run(
+    return streaming.stream_to_facts(
         spark, _stream(spark, folder), i.staged_shipments(), i.products_dim(),
         f"{root}/entities", f"{root}/facts", f"{root}/checkpoint",
     )
@@ -438,10 +422,10 @@ def stream_to_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Top-k unbought popular products of each customer's favourite category."""
-    from cartwheel.operators.recommend import product_recommendations as run
-
     i = Inputs(spark, folder)
-    return run(i.entity("orders"), i.entity("order_details"), i.extract("shop_products"), k)
+    return recommend.product_recommendations(
+        i.entity("orders"), i.entity("order_details"), i.extract("shop_products"), k
+    )
 
 
 def order_status_counts(spark: SparkSession, folder: str) -> DataFrame:
