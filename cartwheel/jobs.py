@@ -398,7 +398,7 @@ def stream_fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
         _stream(spark, folder), Inputs(spark, folder).products_dim(),
         f"{root}/fact_inventory", f"{root}/checkpoint", trigger=None,
     )
-    return spark.read.parquet(f"{root}/fact_inventory")
+    return streaming.read_fact_inventory(spark, f"{root}/fact_inventory")
 
 
 def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:

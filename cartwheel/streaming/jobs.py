@@ -119,10 +119,20 @@ def rebuild_fact_orders(
 
 
 def read_fact_orders(spark: SparkSession, fact_root: str) -> DataFrame:
+    """The incrementally kept order fact; empty until a batch has brought an order."""
+    if not path_exists(spark, fact_root):
+        return spark.createDataFrame([], schemas.STAR["fact_orders"])
     schema = T.StructType(schemas.STAR["fact_orders"].fields + [T.StructField("order_bucket", T.IntegerType())])
     return spark.read.schema(schema).parquet(fact_root).drop("order_bucket")
 
 
+def read_fact_inventory(spark: SparkSession, sink: str) -> DataFrame:
+    """The appended inventory fact; empty until a batch has brought a reading."""
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], schemas.STAR["fact_inventory"])
+    return spark.read.schema(schemas.STAR["fact_inventory"]).parquet(sink)
+
+
 def stream_fact_orders(
     spark: SparkSession,
     stream: DataFrame,
@@ -154,6 +164,7 @@ def stream_fact_orders(
         decoded = _land(store, batch, batch_id)
         touched = _touched_buckets(store, decoded)
         decoded.unpersist()
+        log.info("batch %d touched %d of %d order buckets", batch_id, len(touched), store.buckets)
         if touched:
             rebuild_fact_orders(spark, store, shipments, fact_root, touched)
 

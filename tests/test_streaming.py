@@ -109,3 +109,21 @@ def test_demultiplex_counts_every_entity(spark, smoke, scratch):
     assert len(counts) == 7 and counts["shipments"] == 0
     for name, n in counts.items():
         assert n == decoded.filter(F.col("record_type") == name).count()
+
+
+def test_streams_without_orders_or_readings(spark, scratch):
+    from tests.helpers import records
+
+    # Made-up stream holding one stock reading and no orders, then one holding neither.
+    only_stock = records(spark, [{"InventoryID": "i", "ProductID": "p", "StockLevel": 1,
+                                  "LastUpdated": "2026-01-01 00:00:00", "record_type": "inventory"}])
+    only_stock.write.parquet(f"{scratch}/in/a")
+    ship = dimensions.stage_shipments(spark.createDataFrame([], "ShipmentID string, OrderID string, Carrier string, "
+                                                                "TrackingNumber string, Status string, DeliveryDate string"))
+    out = sjobs.stream_fact_orders(spark, stream(spark, f"{scratch}/in"), ship, f"{scratch}/store",
+                                   f"{scratch}/fact", f"{scratch}/ckpt", trigger=None)
+    assert out.count() == 0 and out.columns[0] == "OrderID"
+    spark.createDataFrame([], only_stock.schema).write.parquet(f"{scratch}/empty/a")
+    dim = spark.createDataFrame([], "ProductID string, SupplierID string")
+    sjobs.stream_fact_inventory(stream(spark, f"{scratch}/empty"), dim, f"{scratch}/inv", f"{scratch}/ckpt2", trigger=None)
+    assert sjobs.read_fact_inventory(spark, f"{scratch}/inv").count() == 0
