@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -152,3 +153,25 @@ def test_sizing_scales_partitions():
     big = sizing(100 << 40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 * 8
+
+
+def test_master_data_staged_tables_round_trip(spark, sf001, scratch):
+    i = jobs.Inputs(spark, sf001)
+    extracts = {name: i.extract(name) for name in ("shop_customers", "shop_products", "shop_suppliers",
+                                                   "product_supply", "promo_campaigns", "shipment_extract")}
+    wh = ParquetWarehouse(f"{scratch}/wh")
+    report = {r.table_name: r.rows for r in load_master_data(spark, extracts, f"{scratch}/lake", LOAD, wh).collect()}
+    expected = {
+        "customers": jobs.dim_customers(spark, sf001), "products": jobs.dim_products(spark, sf001),
+        "suppliers": jobs.dim_suppliers(spark, sf001), "promotions": jobs.dim_promotions(spark, sf001),
+        "shipments": jobs.stage_shipments(spark, sf001), "product_suppliers": jobs.stage_product_suppliers(spark, sf001),
+    }
+    for folder, df in expected.items():
+        staged = spark.read.parquet(f"{scratch}/lake/{folder}/year=2026/month=12/day=31")
+        assert multiset(staged.select(*df.columns).collect()) == multiset(df.collect()), folder
+        table = folder if folder in ("shipments", "product_suppliers") else f"dim_{folder}"
+        assert report[table] == df.count()
+    # Only the four dimensions go to the warehouse.
+    assert wh.read(spark, "dim_products").count() == report["dim_products"]
+    assert sorted(p.name for p in Path(f"{scratch}/wh").iterdir()) == [
+        "dim_customers", "dim_products", "dim_promotions", "dim_suppliers"]

@@ -127,3 +127,28 @@ def test_streams_without_orders_or_readings(spark, scratch):
     dim = spark.createDataFrame([], "ProductID string, SupplierID string")
     sjobs.stream_fact_inventory(stream(spark, f"{scratch}/empty"), dim, f"{scratch}/inv", f"{scratch}/ckpt2", trigger=None)
     assert sjobs.read_fact_inventory(spark, f"{scratch}/inv").count() == 0
+
+
+def test_late_detail_and_newer_version_replace_rows(spark, scratch):
+    import datetime as dt
+
+    from tests.helpers import records
+
+    ship = dimensions.stage_shipments(spark.createDataFrame([], "ShipmentID string, OrderID string, Carrier string, "
+                                                                "TrackingNumber string, Status string, DeliveryDate string"))
+    args = dict(store_root=f"{scratch}/store", fact_root=f"{scratch}/fact", checkpoint=f"{scratch}/ckpt", trigger=None)
+    # Made-up batches: an order alone, then its line and a newer version of it.
+    first = records(spark, [{"OrderID": "1", "CustomerID": "7", "Status": "Pending", "TotalAmount": 5.0,
+                             "record_type": "orders"}])
+    first.write.parquet(f"{scratch}/in/001")
+    out = sjobs.stream_fact_orders(spark, stream(spark, f"{scratch}/in"), ship, **args).collect()
+    assert [(r.ProductID, r.OrderStatus) for r in out] == [(None, "Pending")]
+    time.sleep(0.05)
+    second = records(spark, [
+        {"OrderDetailID": "d", "OrderID": "1", "ProductID": "p", "record_type": "order_details"},
+        {"OrderID": "1", "CustomerID": "7", "Status": "Shipped", "TotalAmount": 5.0, "record_type": "orders"},
+    ], start=dt.datetime(2026, 2, 1))
+    second.write.parquet(f"{scratch}/in/002")
+    out = sjobs.stream_fact_orders(spark, stream(spark, f"{scratch}/in"), ship, **args).collect()
+    assert [(r.ProductID, r.OrderStatus) for r in out] == [("p", "Shipped")]
+
