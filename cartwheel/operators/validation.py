@@ -126,17 +126,11 @@ def _fails(check: Check, raw: Column, typed: Column, absent_allowed: bool) -> Co
     raise ValueError(check.kind)
 
 
-def check_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """Every data line of one feed with its typed fields and first failed check.
-
-    Columns: ``feed, file_name, line_no, line``, the feed's fields in header
-    order (validated values), ``failed_check`` and ``message`` (both NULL
-    for an accepted line).
-    """
+def _verdict(feed: str, line: Column) -> tuple[dict[str, Column], Column, Column]:
+    """Typed fields, first failed check and message of a line read by ``feed``'s rules."""
     rules = RULES[feed]
     names = schemas.FEED_HEADERS[feed]
-    data = lines.filter((F.col("feed") == feed) & (F.col("line_no") > 1))
-    raw = split_fields(F.col("line"), names)
+    raw = split_fields(line, names)
     typed = {n: _typed(feed, n, raw[n], rules) for n in names}
     failed = None
     message = None
@@ -146,6 +140,19 @@ def check_feed(lines: DataFrame, feed: str) -> DataFrame:
         text = _MESSAGES[chk.kind].format(f=chk.field)
         failed = F.when(cond, F.lit(chk.field)) if failed is None else failed.when(cond, F.lit(chk.field))
         message = F.when(cond, F.lit(text)) if message is None else message.when(cond, F.lit(text))
+    return typed, failed, message
+
+
+def check_feed(lines: DataFrame, feed: str) -> DataFrame:
+    """Every data line of one feed with its typed fields and first failed check.
+
+    Columns: ``feed, file_name, line_no, line``, the feed's fields in header
+    order (validated values), ``failed_check`` and ``message`` (both NULL
+    for an accepted line).
+    """
+    names = schemas.FEED_HEADERS[feed]
+    data = lines.filter((F.col("feed") == feed) & (F.col("line_no") > 1))
+    typed, failed, message = _verdict(feed, F.col("line"))
     return data.select(
         "feed", "file_name", "line_no", "line",
         *[typed[n].alias(n) for n in names],
@@ -154,6 +161,24 @@ def check_feed(lines: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def check_all(lines: DataFrame) -> DataFrame:
+    """Every data line of every feed with its first failed check, in one pass over ``lines``.
+
+    Each line is judged by its own feed's rules (one ``CASE`` on the feed
+    name), so the six feeds cost a single scan.  Columns: ``feed, file_name,
+    line_no, line, failed_check, message``.
+    """
+    data = lines.filter(F.col("feed").isin(*schemas.FEEDS) & (F.col("line_no") > 1))
+    failed = None
+    message = None
+    for feed in schemas.FEEDS:
+        _, f, m = _verdict(feed, F.col("line"))
+        is_feed = F.col("feed") == feed
+        failed = F.when(is_feed, f) if failed is None else failed.when(is_feed, f)
+        message = F.when(is_feed, m) if message is None else message.when(is_feed, m)
+    return data.select("feed", "file_name", "line_no", "line", failed.alias("failed_check"), message.alias("message"))
+
+
 def accepted(checked: DataFrame, feed: str) -> DataFrame:
     """Accepted lines of one checked feed: ``file_name, line_no`` and the typed fields."""
     names = schemas.FEED_HEADERS[feed]
@@ -173,20 +198,12 @@ def validated(lines: DataFrame, feed: str) -> DataFrame:
 
 def rejected_records(lines: DataFrame) -> DataFrame:
     """Rejected lines of all six feeds."""
-    out = None
-    for feed in schemas.FEEDS:
-        part = rejected(check_feed(lines, feed))
-        out = part if out is None else out.unionByName(part)
-    return out
+    return rejected(check_all(lines))
 
 
 def feed_counts(lines: DataFrame) -> DataFrame:
     """Accepted and rejected data lines per feed present in ``lines``."""
-    out = None
-    for feed in schemas.FEEDS:
-        part = check_feed(lines, feed).select("feed", "failed_check")
-        out = part if out is None else out.unionByName(part)
-    counts = out.groupBy("feed").agg(
+    counts = check_all(lines).groupBy("feed").agg(
         F.count(F.when(F.col("failed_check").isNull(), 1)).alias("accepted"),
         F.count(F.when(F.col("failed_check").isNotNull(), 1)).alias("rejected"),
     )
