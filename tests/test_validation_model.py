@@ -127,3 +127,15 @@ def test_generated_lines_match_model(spark, feed):
         if fail is None:
             for name in HEADERS[feed]:
                 assert row[name] == typed[name], (line, name, row[name], typed[name])
+
+
+def test_one_pass_check_matches_model(spark):
+    frames = None
+    expected = {}
+    for feed in HEADERS:
+        lines = generated_lines(sum(map(ord, feed)) + 7, 150)
+        df = feed_lines(spark, feed, lines, file_name=f"{feed}/gen.csv")
+        frames = df if frames is None else frames.unionByName(df)
+        expected.update({(f"{feed}/gen.csv", i + 2): model(feed, line)[0] for i, line in enumerate(lines)})
+    got = {(r.file_name, r.line_no): r.failed_check for r in validation.check_all(frames).collect()}
+    assert got == expected
