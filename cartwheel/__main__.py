@@ -4,7 +4,7 @@
     python -m cartwheel kpi_summary /data/shop --show 5
     python -m cartwheel fact_orders /data/shop --write /lake/fact_orders --master local[8]
 
-A job's result is shown, or written as Parquet (overwriting that folder).
+A job's result is shown, or written as Parquet to a folder that must not exist yet.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("folder", nargs="?", help="folder holding the input Parquet tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
-    parser.add_argument("--write", metavar="PATH", help="write the result as Parquet to PATH")
+    parser.add_argument("--write", metavar="PATH", help="write the result as Parquet to PATH (a new folder)")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: as configured")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark setting")
     args = parser.parse_args(argv)
@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"cartwheel-{args.job}", master=args.master, **conf)
     df = getattr(jobs, args.job)(spark, args.folder)
     if args.write:
-        df.write.mode("overwrite").parquet(args.write)
+        df.write.mode("errorifexists").parquet(args.write)
     else:
         df.show(args.show, truncate=False)
     return 0

@@ -9,6 +9,7 @@ archive, the rejects table and the counts all read one result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,9 +106,13 @@ def publish(events: DataFrame, stream_format: str, stream_path: str | None = Non
 
 
 def stage_checked(spark: SparkSession, lines: DataFrame, feed: str, staging_root: str) -> DataFrame:
-    """Check one feed and write the result once; later steps read the written table."""
-    path = f"{staging_root.rstrip('/')}/{feed}"
-    validation.check_feed(lines, feed).write.mode("overwrite").parquet(path)
+    """Check one feed and write the result once; later steps read the written table.
+
+    Each call writes a new folder under ``staging_root``, so staging never
+    replaces anything.
+    """
+    path = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}/{feed}"
+    validation.check_feed(lines, feed).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -122,9 +127,10 @@ def ingest_feeds(
 ) -> DataFrame:
     """Validate every feed line, publish and archive the accepted ones, keep the rejects.
 
-    Folders under ``run_root``: ``checked/`` (staging), ``archive/``,
-    ``rejects/`` (partitioned by load date) and, unless another stream is
-    configured, ``stream/``.  Returns accepted and rejected counts per feed
+    Folders under ``run_root``: ``checked/`` (staging, a new folder per
+    run), ``archive/`` and ``rejects/`` (partitioned by load date; a rerun
+    replaces that date's partitions only) and, unless another stream is
+    configured, ``stream/`` (appended).  Returns accepted and rejected counts per feed
     present in ``lines``.
     """
     root = run_root.rstrip("/")
