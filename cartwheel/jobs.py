@@ -448,3 +448,13 @@ def supplier_stock_value(spark: SparkSession, folder: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, orders and revenue by first-order month and months since it."""
     return reports.customer_cohorts(Inputs(spark, folder).headers())
+
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per chosen payment method and status."""
+    return reports.payment_mix(Inputs(spark, folder).grain())
+
+
+def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders by days between order date and first arrival on the stream."""
+    return reports.arrival_delays(Inputs(spark, folder).entity("orders"))

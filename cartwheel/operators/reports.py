@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.functions import money, stamp
+from cartwheel.functions import calendar_date, money, stamp
 from cartwheel.operators.decode import one_per_id
 from cartwheel.operators.dimensions import product_attributes
 from cartwheel.operators.facts import ORDER, latest_orders, order_products
@@ -257,3 +257,32 @@ def customer_cohorts(headers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         F.sum("TotalAmount").cast(schemas.TOTAL).alias("revenue"),
     )
+
+
+def payment_mix(grain: DataFrame) -> DataFrame:
+    """Orders and revenue per chosen payment method and payment status (NULLs group together)."""
+    return grain.groupBy("PaymentMethod", "PaymentStatus").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("TotalAmount").cast(schemas.TOTAL).alias("revenue"),
+    )
+
+
+def arrival_delays(orders: DataFrame) -> DataFrame:
+    """Orders by whole days between their order date and their first arrival on the stream.
+
+    The first arrival is the earliest arrival of any version of the order;
+    orders without a readable date are left out.  Negative delays (dates in
+    the future) count as they are.
+    """
+    first = orders.filter(F.col(ORDER).isNotNull()).groupBy(ORDER).agg(
+        F.min("arrival_ts").alias("first_arrival"),
+        F.max(F.struct("arrival_ts", "sequence_number", "OrderDate")).alias("_o"),
+    )
+    day = calendar_date(F.col("_o.OrderDate"))
+    delay = F.datediff(F.to_date("first_arrival"), day)
+    return (
+        first.select(delay.alias("delay_days"))
+        .filter(F.col("delay_days").isNotNull())
+        .groupBy("delay_days")
+        .agg(F.count(F.lit(1)).alias("orders"))
+    )

@@ -53,3 +53,11 @@ def test_fact_rows_cover_every_order(spark, sf001):
     # Orders without lines keep exactly one NULL-product row.
     no_lines = grain.filter("line_count = 0").select("OrderID")
     assert fact.join(no_lines, "OrderID").filter(F.col("ProductID").isNotNull()).count() == 0
+
+
+def test_new_reports_keys(spark, sf001):
+    for name, keys in {"payment_mix": ["PaymentMethod", "PaymentStatus"], "arrival_delays": ["delay_days"],
+                       "delivery_times": ["Carrier"], "order_status_counts": ["order_date", "OrderStatus"],
+                       "supplier_stock_value": ["SupplierID"]}.items():
+        df = getattr(jobs, name)(spark, sf001)
+        assert df.groupBy(*keys).count().filter("count > 1").count() == 0, name
