@@ -126,7 +126,7 @@ def _fails(check: Check, raw: Column, typed: Column, absent_allowed: bool) -> Co
     raise ValueError(check.kind)
 
 
-def _verdict(feed: str, line: Column) -> tuple[dict[str, Column], Column, Column]:
+def _line_checks(feed: str, line: Column) -> tuple[dict[str, Column], Column, Column]:
     """Typed fields, first failed check and message of a line read by ``feed``'s rules."""
     rules = RULES[feed]
     names = schemas.FEED_HEADERS[feed]
@@ -152,7 +152,7 @@ def check_feed(lines: DataFrame, feed: str) -> DataFrame:
     """
     names = schemas.FEED_HEADERS[feed]
     data = lines.filter((F.col("feed") == feed) & (F.col("line_no") > 1))
-    typed, failed, message = _verdict(feed, F.col("line"))
+    typed, failed, message = _line_checks(feed, F.col("line"))
     return data.select(
         "feed", "file_name", "line_no", "line",
         *[typed[n].alias(n) for n in names],
@@ -164,7 +164,7 @@ def check_feed(lines: DataFrame, feed: str) -> DataFrame:
 def check_all(lines: DataFrame) -> DataFrame:
     """Every data line of every feed with its first failed check, in one pass over ``lines``.
 
-    Each line is judged by its own feed's rules (one ``CASE`` on the feed
+    Each line is checked by its own feed's rules (one ``CASE`` on the feed
     name), so the six feeds cost a single scan.  Columns: ``feed, file_name,
     line_no, line, failed_check, message``.
     """
@@ -172,7 +172,7 @@ def check_all(lines: DataFrame) -> DataFrame:
     failed = None
     message = None
     for feed in schemas.FEEDS:
-        _, f, m = _verdict(feed, F.col("line"))
+        _, f, m = _line_checks(feed, F.col("line"))
         is_feed = F.col("feed") == feed
         failed = F.when(is_feed, f) if failed is None else failed.when(is_feed, f)
         message = F.when(is_feed, m) if message is None else message.when(is_feed, m)
