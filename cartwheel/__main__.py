@@ -30,6 +30,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, show or write its result."""
     parser = argparse.ArgumentParser(prog="cartwheel", description="Run one cartwheel job over a folder of tables.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("folder", nargs="?", help="folder holding the input Parquet tables")

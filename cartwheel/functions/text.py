@@ -53,10 +53,12 @@ def strict_calendar_date(c: Column | str) -> Column:
 
 
 def is_integer_text(c: Column | str) -> Column:
+    """Whether the text is an optional sign and digits only."""
     return _col(c).rlike(_INTEGER)
 
 
 def is_number_text(c: Column | str) -> Column:
+    """Whether the text is finite decimal notation (sign, digits, fraction, exponent)."""
     return _col(c).rlike(_NUMBER)
 
 

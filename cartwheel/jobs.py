@@ -33,28 +33,35 @@ class Inputs:
         self._decoded: DataFrame | None = None
 
     def records(self) -> DataFrame:
+        """The raw record stream, spread over every core when it scans narrow."""
         if self._records is None:
             self._records = read_stream_records(self.spark, self.folder)
         return self._records
 
     def decoded(self) -> DataFrame:
+        """Every stream record parsed once against the union of entity fields."""
         if self._decoded is None:
             self._decoded = decode.decode_records(self.records())
         return self._decoded
 
     def entity(self, name: str) -> DataFrame:
+        """One entity's landed rows, copies kept."""
         return entity_rows(self.decoded(), name)
 
     def extract(self, name: str) -> DataFrame:
+        """A master-data extract with its declared columns as text."""
         return read_extract(self.spark, self.folder, name)
 
     def feed_lines(self) -> DataFrame:
+        """The CSV feed lines, one row per physical line."""
         return widen(read_table(self.spark, self.folder, "feed_lines"))
 
     def staged_shipments(self) -> DataFrame:
+        """Shipments with the delivery date typed."""
         return dimensions.stage_shipments(self.extract("shipment_extract"))
 
     def products_dim(self) -> DataFrame:
+        """The product dimension (catalogue rows by bridge rows)."""
         return dimensions.dim_products(self.extract("shop_products"), self.extract("product_supply"))
 
     def order_parts(self) -> DataFrame:
@@ -62,12 +69,15 @@ class Inputs:
         return self.decoded().filter(F.col("record_type").isin(*facts.ORDER_PARTS))
 
     def ledger(self) -> DataFrame:
+        """One row per order with its children summed (see ``facts.order_ledger``)."""
         return facts.order_ledger(self.order_parts())
 
     def headers(self) -> DataFrame:
+        """One row per order with its own fields only."""
         return facts.order_headers(self.entity("orders"))
 
     def grain(self) -> DataFrame:
+        """The order grain: one row per order with its chosen children."""
         return facts.order_grain_from_parts(self.order_parts(), self.staged_shipments())
 
 

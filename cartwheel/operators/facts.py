@@ -107,10 +107,12 @@ def order_ledger(tagged: DataFrame) -> DataFrame:
     has_id = F.col("_id").isNotNull()
 
     def lowest(name: str, value: str) -> Column:
+        """The child of one type with the lowest own ID, NULL last."""
         return F.min(F.when(kind == name, F.struct(
             (~has_id).alias("_null"), F.col("_id").alias("_cid"), F.col(value).alias("v"))))
 
     def total(name: str, field: str) -> Column:
+        """The sum in cents of one child field over children with an own ID."""
         return F.sum(F.when((kind == name) & has_id, _cents(F.col("_latest").getField(field))))
 
     # Level 2: one row per order.

@@ -30,6 +30,7 @@ def purchases(orders: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def product_recommendations(orders: DataFrame, details: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` unbought products of each customer's favourite category (see the module notes)."""
     bought = purchases(orders, details)
     category = products.filter(F.col("Category").isNotNull()).groupBy("ProductID").agg(
         F.min("Category").alias("Category")

@@ -38,14 +38,17 @@ def kpi_summary(grain: DataFrame) -> DataFrame:
 
 
 def kpi_total_revenue(grain: DataFrame) -> DataFrame:
+    """Sum of order totals, once per order."""
     return kpi_summary(grain).select("total_revenue")
 
 
 def kpi_total_orders(grain: DataFrame) -> DataFrame:
+    """Number of distinct orders."""
     return kpi_summary(grain).select("total_orders")
 
 
 def kpi_average_order_value(grain: DataFrame) -> DataFrame:
+    """Total revenue over total orders; NULL without orders or amounts."""
     return kpi_summary(grain).select("average_order_value")
 
 

@@ -39,6 +39,7 @@ class Check:
 
 @dataclass(frozen=True)
 class FeedRules:
+    """A feed's checks in order, and the values numeric fields take when absent."""
     checks: list[Check]
     # Numeric fields and the value they take when absent (None: required).
     defaults: dict[str, float | int | None] = field(default_factory=dict)
@@ -193,6 +194,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def validated(lines: DataFrame, feed: str) -> DataFrame:
+    """Accepted lines of one feed with their typed fields."""
     return accepted(check_feed(lines, feed), feed)
 
 

@@ -29,6 +29,7 @@ def archive_schema(feed: str) -> T.StructType:
 
 
 def archive_rows(accepted_rows: DataFrame, feed: str) -> DataFrame:
+    """An accepted feed's fields plus ``record_type``, as archived."""
     return accepted_rows.select(*schemas.FEED_HEADERS[feed], F.lit(feed).alias("record_type"))
 
 

@@ -34,6 +34,7 @@ TABLES: dict[str, tuple[tuple[str, ...], Callable[..., DataFrame], bool]] = {
 
 
 def lake_name(table: str) -> str:
+    """The lake folder of a table: its name without the ``dim_`` prefix."""
     return table.removeprefix("dim_")
 
 
@@ -47,6 +48,7 @@ def load_date_columns(load_date: dt.date) -> list:
 
 
 def partition_path(root: str, load_date: dt.date) -> str:
+    """The folder of one load date's partition under ``root``."""
     return f"{root}/year={load_date.year:04d}/month={load_date.month:02d}/day={load_date.day:02d}"
 
 

@@ -26,15 +26,19 @@ class ParquetWarehouse:
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
+        """The folder of one table."""
         return f"{self.root}/{table}"
 
     def append(self, df: DataFrame, table: str) -> None:
+        """Add rows to a table, aligned to its declared columns."""
         conform(df, table).write.mode("append").parquet(self.path(table))
 
     def overwrite(self, df: DataFrame, table: str) -> None:
+        """Replace a table's rows with a full rebuild."""
         conform(df, table).write.mode("overwrite").parquet(self.path(table))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """A table with its declared schema."""
         schema = schemas.STAR.get(table) or schemas.STAGED[table]
         return spark.read.schema(schema).parquet(self.path(table))
 
@@ -78,11 +82,13 @@ class JdbcWarehouse:
         self.properties = dict(properties or {})
 
     def append(self, df: DataFrame, table: str) -> None:
+        """Add rows to a table over JDBC, creating it with the declared lengths if absent."""
         conform(df, table).write.option("createTableColumnTypes", column_types(table)).jdbc(
             self.url, table, mode="append", properties=self.properties
         )
 
     def overwrite(self, df: DataFrame, table: str) -> None:
+        """Replace a table's rows over JDBC, keeping the table (truncate)."""
         conform(df, table).write.option("truncate", "true").option(
             "createTableColumnTypes", column_types(table)
         ).jdbc(self.url, table, mode="overwrite", properties=self.properties)

@@ -15,6 +15,7 @@ TS_NTZ = T.TimestampNTZType()
 
 
 def struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    """A struct of nullable fields from (name, type) pairs."""
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
@@ -88,6 +89,7 @@ EXTRACT_COLUMNS: dict[str, list[str]] = {
 
 
 def extract_schema(name: str) -> T.StructType:
+    """An extract's declared columns, all as text."""
     return struct(*[(c, S) for c in EXTRACT_COLUMNS[name]])
 
 

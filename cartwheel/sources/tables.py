@@ -32,6 +32,7 @@ def widen(df: DataFrame) -> DataFrame:
 
 
 def table_path(folder: str, name: str) -> str:
+    """The Parquet file or folder of a named table in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -43,6 +44,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table's path exists."""
     return path_exists(spark, path)
 
 

@@ -240,6 +240,7 @@ def dashboard_parts(spark: SparkSession, store: EntityStore, products: DataFrame
 
 
 def read_dashboard_part(spark: SparkSession, dash_root: str, part: str) -> DataFrame:
+    """One stored partial figure, without the bucket marker rows."""
     return spark.read.parquet(f"{dash_root}/parts/{part}").filter(~F.col("_marker"))
 
 

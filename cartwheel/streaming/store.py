@@ -39,6 +39,7 @@ class EntityStore:
         self.buckets = buckets
 
     def path(self, entity: str) -> str:
+        """The folder of one entity table."""
         return f"{self.root}/{entity}"
 
     def ensure(self, spark: SparkSession) -> None:
@@ -61,6 +62,7 @@ class EntityStore:
                 empty.write.mode("overwrite").partitionBy("order_bucket", "batch_id").parquet(self.path(entity))
 
     def schema(self, entity: str) -> T.StructType:
+        """An entity table's columns plus its bucket and batch partition columns."""
         return T.StructType(
             schemas.entity_schema(entity).fields
             + [T.StructField("order_bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())]
@@ -88,6 +90,7 @@ class EntityStore:
         return df
 
     def entity(self, spark: SparkSession, entity: str, buckets: list[int] | None = None) -> DataFrame:
+        """An entity's landed rows without the partition columns."""
         return self.read(spark, entity, buckets).drop("order_bucket", "batch_id")
 
     def counts(self, spark: SparkSession) -> DataFrame:
