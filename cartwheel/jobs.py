@@ -468,3 +468,18 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
 def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Orders by days between order date and first arrival on the stream."""
     return reports.arrival_delays(Inputs(spark, folder).entity("orders"))
+
+
+def stream_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the stream through one query that keeps every output current; rows per output table."""
+    i = Inputs(spark, folder)
+    root = new_work_dir(spark, "stream_warehouse")
+    out = streaming.stream_warehouse(
+        spark, _stream(spark, folder), i.staged_shipments(), i.extract("shop_products"), i.products_dim(),
+        f"{root}/tables", f"{root}/checkpoint", trigger=None,
+    )
+    report = None
+    for name, df in out.items():
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+        report = part if report is None else report.unionByName(part)
+    return report

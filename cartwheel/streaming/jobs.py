@@ -359,3 +359,72 @@ def stream_to_facts(
             warehouse.overwrite(written, name)
         report.append((name, written.count()))
     return spark.createDataFrame(report, "table_name string, rows bigint")
+
+
+def append_fact_inventory(decoded: DataFrame, products_dim: DataFrame, fact_root: str, batch_id: int) -> None:
+    """Write one batch's enriched stock readings under its own ``batch_id`` partition (replay-safe)."""
+    rows = facts.fact_inventory(entity_rows(decoded, "inventory"), products_dim)
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(fact_root)
+    )
+
+
+def read_batched_fact_inventory(spark: SparkSession, fact_root: str) -> DataFrame:
+    """The inventory fact kept by ``stream_warehouse``, without its batch partition column."""
+    if not path_exists(spark, fact_root):
+        return spark.createDataFrame([], schemas.STAR["fact_inventory"])
+    schema = T.StructType(schemas.STAR["fact_inventory"].fields + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(fact_root).drop("batch_id")
+
+
+def stream_warehouse(
+    spark: SparkSession,
+    stream: DataFrame,
+    staged_shipments: DataFrame,
+    products: DataFrame,
+    products_dim: DataFrame,
+    root: str,
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+    timeout_s: float | None = None,
+    buckets: int = DEFAULT_BUCKETS,
+) -> dict[str, DataFrame]:
+    """Keep every streaming output current from one read of the stream per micro-batch.
+
+    Each batch is decoded once and then lands in the entity tables, rebuilds
+    the order fact's touched buckets, refreshes the dashboard and appends
+    its enriched stock readings.  Every write is keyed by batch id or by
+    bucket, so a replayed batch or a restart changes nothing.  Folders
+    under ``root``: ``entities``, ``fact_orders``, ``fact_inventory`` and
+    ``dashboard``.  Returns the final tables by name.
+    """
+    root = root.rstrip("/")
+    store = EntityStore(f"{root}/entities", buckets)
+    store.ensure(spark)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        decoded = _land(store, batch, batch_id)
+        touched = _touched_buckets(store, decoded)
+        append_fact_inventory(decoded, products_dim, f"{root}/fact_inventory", batch_id)
+        decoded.unpersist()
+        if touched:
+            rebuild_fact_orders(spark, store, staged_shipments, f"{root}/fact_orders", touched)
+            refresh_dashboard(spark, store, products, f"{root}/dashboard", touched)
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    _run(start(writer, trigger), timeout_s)
+    if not path_exists(spark, f"{root}/dashboard/kpi"):
+        refresh_dashboard(spark, store, products, f"{root}/dashboard", [])
+    out = {
+        "fact_orders": read_fact_orders(spark, f"{root}/fact_orders"),
+        "fact_inventory": read_batched_fact_inventory(spark, f"{root}/fact_inventory"),
+    }
+    for name in ("kpi", "orders_over_time", "revenue_by_category", "top_products"):
+        out[name] = spark.read.parquet(f"{root}/dashboard/{name}")
+    return out

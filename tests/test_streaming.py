@@ -152,3 +152,32 @@ def test_late_detail_and_newer_version_replace_rows(spark, scratch):
     out = sjobs.stream_fact_orders(spark, stream(spark, f"{scratch}/in"), ship, **args).collect()
     assert [(r.ProductID, r.OrderStatus) for r in out] == [("p", "Shipped")]
 
+
+
+def test_one_query_keeps_every_output(spark, smoke, scratch):
+    from cartwheel.operators import reports
+
+    recs = spark.read.parquet(f"{smoke}/stream_records.parquet")
+    products = spark.read.parquet(f"{smoke}/shop_products.parquet")
+    dim = dimensions.dim_products(products, spark.read.parquet(f"{smoke}/product_supply.parquet"))
+    ship = dimensions.stage_shipments(spark.read.parquet(f"{smoke}/shipment_extract.parquet"))
+    src = f"{scratch}/in"
+    write_slices(spark, recs, src, 3)
+    args = (ship, products, dim, f"{scratch}/out", f"{scratch}/ckpt")
+    out = sjobs.stream_warehouse(spark, stream(spark, src), *args, trigger=None)
+    again = sjobs.stream_warehouse(spark, stream(spark, src), *args, trigger=None)
+    orders, details = decode.entity(recs, "orders"), decode.entity(recs, "order_details")
+    grain = facts.order_grain(orders, details, decode.entity(recs, "order_promotions"),
+                              decode.entity(recs, "payments"), ship)
+    want = {
+        "fact_orders": batch_fact(spark, recs, ship),
+        "fact_inventory": facts.fact_inventory(decode.entity(recs, "inventory"), dim),
+        "kpi": reports.kpi_summary(grain),
+        "orders_over_time": reports.orders_over_time(grain),
+        "revenue_by_category": reports.revenue_by_category(details, products),
+        "top_products": reports.top_products(orders, details),
+    }
+    for name, df in want.items():
+        expected = multiset(df.collect())
+        assert multiset(out[name].collect()) == expected, name
+        assert multiset(again[name].collect()) == expected, name
