@@ -45,10 +45,11 @@ class ParquetWarehouse:
     def create_tables(self, spark: SparkSession, database: str = "shop") -> None:
         """Register the seven star tables in the catalog, creating them if absent.
 
-        Parquet tables take no primary keys; key uniqueness is checked by the
-        tests instead.
+        The database's own folder sits under the warehouse root.  Parquet
+        tables take no primary keys; key uniqueness is checked by the tests
+        instead.
         """
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/_catalog'")
         for table, schema in schemas.STAR.items():
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` ({schemas.ddl(schema)}) "
