@@ -50,9 +50,12 @@ def test_fact_rows_cover_every_order(spark, sf001):
     fact = jobs.fact_orders(spark, sf001)
     grain = jobs.order_grain(spark, sf001)
     assert fact.select("OrderID").distinct().count() == grain.count()
-    # Orders without lines keep exactly one NULL-product row.
-    no_lines = grain.filter("line_count = 0").select("OrderID")
-    assert fact.join(no_lines, "OrderID").filter(F.col("ProductID").isNotNull()).count() == 0
+    # Orders with no line records at all keep exactly one row, with a NULL product.
+    details = jobs.entity_order_details(spark, sf001).select("OrderID").distinct()
+    no_lines = grain.select("OrderID").join(details, "OrderID", "left_anti")
+    rows = fact.join(no_lines, "OrderID")
+    assert rows.count() == no_lines.count()
+    assert rows.filter(F.col("ProductID").isNotNull()).count() == 0
 
 
 def test_new_reports_keys(spark, sf001):
