@@ -1,0 +1,52 @@
+"""Connected components of an undirected graph given as an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartwheel.llm.tables import written
+
+
+def connected_components(edges: DataFrame, job: str) -> DataFrame:
+    """``node, component`` for every node of ``edges(a, b)``; the component is its smallest node.
+
+    Alternates two star contractions until nothing changes: the first links
+    every larger neighbour of a node to the smallest node around it, the second
+    does the same for smaller neighbours.  Both keep the graph's components and
+    shrink every component to one star within a few rounds.  Nodes of equal
+    value are one node; self loops and rows with a null end are ignored.  An
+    empty edge table gives an empty result.
+    """
+    now = written(
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), job,
+    )
+    before = None
+    while (state := _state(now)) != before:
+        before = state
+        now = written(_small_star(_large_star(now)), job)
+    leaves = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    roots = now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return leaves.unionByName(roots)
+
+
+def _state(edges: DataFrame) -> tuple:
+    """Row count and an order-free checksum; equal states mean equal edge sets."""
+    # decimals, since the sum of many 64-bit hashes leaves the range of a long
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among it and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    larger = both.where(F.col("b") > F.col("a")).join(least, "a")
+    return larger.select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them; edges point down."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
