@@ -5,12 +5,59 @@ Each function takes ``(spark, folder)`` and returns a DataFrame over whole table
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from cartwheel.llm import simhash
-from cartwheel.llm.tables import read_corpus
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartwheel.llm import packing, quality, simhash, toxicity
+from cartwheel.llm.tables import read_corpus, written
+
+#: Scores from which a document counts as good, or as toxic.
+GOOD, TOXIC = 0.7, 0.3
+
+
+def held_out(doc_id: Column | str = "doc_id") -> Column:
+    """The quarter of the documents whose labels no model may see."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+
+
+def training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """``doc_id, label`` of the rows that models may learn from."""
+    labels = read_corpus(spark, folder, "labels").select("doc_id", F.col(label).cast("int").alias("label"))
+    return labels.where(~held_out())
+
+
+def byte_bpe_file() -> str:
+    """The byte-level BPE tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest document id of its near-duplicate group."""
     return simhash.near_duplicate_groups(read_corpus(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document's tokens lies in the training sequences."""
+    docs = read_corpus(spark, folder, "documents")
+    return packing.pack_documents(docs, byte_bpe_file(), with_ids=False).drop("ids")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learnt from the labels outside the held-out quarter."""
+    docs = read_corpus(spark, folder, "documents")
+    stats = written(docs.select("doc_id", quality.statistics("text").alias("stats")), "quality")
+    model = quality.fit_quality(stats.join(training_labels(spark, folder, "quality"), "doc_id"))
+    scored = stats.select("doc_id", held_out().alias("held_out"), model.score("stats").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score with the labelled examples nearest to it."""
+    docs = read_corpus(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, training_labels(spark, folder, "toxic"))
+    judged = docs.select("doc_id", held_out().alias("held_out"), model.score("text").alias("found"))
+    return judged.select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC).cast("int").alias("predicted"), "found.evidence"
+    )

@@ -17,7 +17,7 @@ def written(df: DataFrame, job: str) -> DataFrame:
 
     Cuts the lineage: later steps, and retries after a lost executor, read the
     files instead of computing the rows again.  Meant for narrow tables (keys,
-    counts, fingerprints), never for whole texts.
+    counts, fingerprints), token ids and bounded samples, not for whole corpora.
     """
     path = new_work_dir(df.sparkSession, job)
     df.write.parquet(path)
