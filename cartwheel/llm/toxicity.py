@@ -1,10 +1,12 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Fitting picks the words and word beginnings that tell toxic from clean examples,
-weighs them by inverse document frequency and builds an inverted index over the
-examples in blocks; each term keeps its largest weight per block.  A search adds up
-those maxima into a bound for every block, visits blocks from the highest bound down and
-stops when no unseen block can reach the nearest examples found: the result is exact.
+Fitting picks the words and word beginnings that mark toxic examples and weighs them by
+inverse document frequency; all words together are one more term of small weight, so
+that one chance hit in a long text does not look like a short insult.  Examples with equal
+vectors become one, with the share of toxic ones among them as its label.  The inverted
+index keeps them in blocks, with each term's largest weight per block.  A search adds up those
+maxima into a bound for every block, visits blocks from the highest bound down and stops
+when no unseen block can beat the nearest examples found: the result is exact.
 """
 
 from __future__ import annotations
@@ -23,7 +25,10 @@ from cartwheel.llm.tables import written
 
 #: Lengths of word beginnings that count as terms beside whole words, for inflected languages.
 STEMS = (4, 5, 6, 7)
+#: Examples in a block of the index.
 BLOCK = 64
+#: Words whose terms a Python worker remembers; others are looked up each time.
+REMEMBERED = 300_000
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -32,74 +37,65 @@ def terms_of(word: str) -> list[str]:
     return [word, *(f"{word[:n]}-" for n in STEMS if len(word) >= n)]
 
 
-def term_counts(text: str | None) -> Counter:
-    """How often each term occurs in the whole text; a null text has none."""
-    out: Counter = Counter()
-    for word, n in Counter(WORD.findall((text or "").lower())).items():
-        for term in terms_of(word):
-            out[term] += n
-    return out
-
-
 @dataclass
 class ToxicityModel:
     """The block-max index; its size is bounded by the numbers of terms and examples."""
 
+    #: Place of each term; the last place, without a term, stands for all words together.
     terms: dict[str, int]
     idf: np.ndarray
     #: Row of ``weights`` for each term and block; row 0 is all zeros.
     slot: np.ndarray
     weights: np.ndarray
+    #: Largest weight of each term in each block.
     bound: np.ndarray
     labels: np.ndarray
     examples: np.ndarray
-    prior: float
     neighbours: int = 15
-    prior_votes: float = 1.0
 
     def __post_init__(self):
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The text's terms that the index knows, with unit-length TF-IDF weights."""
+    def counts(self, text: str | None) -> dict[int, int]:
+        """How often each term of the index occurs in the whole text; a null text has no words."""
         counts: Counter = Counter()
-        for word, n in Counter(WORD.findall((text or "").lower())).items():
+        words = WORD.findall((text or "").lower())
+        for word, n in Counter(words).items():
             found = self.known.get(word)
             if found is None:
                 found = tuple(self.terms[t] for t in terms_of(word) if t in self.terms)
-                if len(self.known) < 500_000:
+                if len(self.known) < REMEMBERED:
                     self.known[word] = found
             for term in found:
                 counts[term] += n
-        ids = np.fromiter(counts, dtype=np.int64, count=len(counts))
-        return ids, _unit((1 + np.log(np.fromiter(counts.values(), dtype=float, count=len(ids)))) * self.idf[ids])
+        counts[len(self.terms)] = max(1, len(words))
+        return dict(sorted(counts.items()))
 
-    def nearest(self, ids: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, best first; equal cosines by place."""
+    def nearest(self, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the nearest examples, best first."""
+        ids, weights = _vector(counts, self.idf)
         bounds = weights @ self.bound[ids]
         order = np.argsort(-bounds, kind="stable")
-        order = order[bounds[order] > 0]
         place, cosine = np.empty(0, dtype=np.int64), np.empty(0)
-        at, step = 0, 4
-        while at < len(order) and (len(cosine) < self.neighbours or bounds[order[at]] >= cosine[-1] - 1e-9):
+        at, step = 0, 2
+        while at < len(order) and (len(cosine) < self.neighbours or bounds[order[at]] > cosine[-1]):
             blocks = order[at : at + step]
             found = np.einsum("t,tbe->be", weights, self.weights[self.slot[np.ix_(ids, blocks)]]).ravel()
             where = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            place, cosine = np.r_[place, where[found > 0]], np.r_[cosine, found[found > 0]]
-            best = np.lexsort((place, -cosine.round(9)))[: self.neighbours]
+            real = where < len(self.labels)
+            place, cosine = np.r_[place, where[real]], np.r_[cosine, found[real]]
+            best = np.lexsort((place, -cosine))[: self.neighbours]
             place, cosine = place[best], cosine[best]
             at, step = at + step, 2 * step
         return place, cosine
 
-    def judge(self, text: str | None) -> tuple[float, list]:
-        """The share of toxic votes, weighted by closeness, and the ids of the nearest examples."""
-        ids, weights = self.vector(text)
-        if not len(ids):
-            return self.prior * self.prior_votes / (1 + self.prior_votes), []
-        place, cosine = self.nearest(ids, weights)
-        vote = cosine**2
-        score = (vote @ self.labels[place] + self.prior * self.prior_votes) / (vote.sum() + self.prior_votes)
-        return float(score), self.examples[place].tolist()
+    def judge(self, text: str | None) -> tuple[float, list[int]]:
+        """The toxic share of the nearest examples' votes, weighted by distance, and their ids."""
+        place, cosine = self.nearest(self.counts(text))
+        if not len(place):
+            return 0.0, []
+        vote = 1 / (0.05 + np.sqrt(np.maximum(0, 2 - 2 * cosine)))
+        return float(vote @ self.labels[place] / vote.sum()), self.examples[place].tolist()
 
     def score(self, text: Column | str) -> Column:
         """``struct(score, evidence)`` of a text column; evidence lists the nearest examples' ids."""
@@ -111,20 +107,24 @@ class ToxicityModel:
         return F.pandas_udf(judged, "score double, evidence array<long>")(text)
 
 
-def _unit(weights: np.ndarray) -> np.ndarray:
-    return weights / max(1e-12, float(np.sqrt(weights @ weights)))
+def _vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms and their TF-IDF weights, scaled to unit length."""
+    ids = np.fromiter(counts, dtype=np.int64, count=len(counts))
+    weights = np.fromiter(counts.values(), dtype=float, count=len(counts)) * idf[ids]
+    return ids, weights / np.sqrt(weights @ weights)
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    max_examples: int = 20_000, max_terms: int = 2_000, min_association: float = 30.0,
+    max_examples: int = 20_000, max_terms: int = 2_000, min_association: float = 30.0, all_words: float = 0.01,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    ``labels(doc_id, label)`` marks toxic documents with 1.  A term is used if its
-    chi-square association with the label reaches ``min_association``; of those, the
-    ``max_terms`` strongest.  Rows with a null id or label are left out.  Without
-    examples of both kinds no term is associated and every text gets the same low score.
+    ``labels(doc_id, label)`` marks toxic documents with 1.  A term is used if it is more
+    frequent in toxic examples and its chi-square association with the label reaches
+    ``min_association``; of those, the ``max_terms`` strongest.  ``all_words`` is the
+    weight of a word that is none of them.  Rows with a null id or label are left out.
+    Without examples every score is 0.
     """
     chosen = (
         labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label").distinct()
@@ -140,7 +140,7 @@ def fit_toxicity(
         found = Counter(), Counter()
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
-                found[label].update(term_counts(text).keys())
+                found[label].update({t for w in set(WORD.findall((text or "").lower())) for t in terms_of(w)})
         for label in (0, 1):
             term = pd.Series(list(found[label]), dtype=object)
             yield pd.DataFrame({"term": term, "label": label, "n": list(found[label].values())})
@@ -150,40 +150,45 @@ def fit_toxicity(
     together = (a + b) * (toxic + clean - a - b) * F.lit(float(toxic) * clean)
     picked = (
         sample.select("text", "label").mapInPandas(counted, "term string, label int, n long")
-        .groupBy("term").agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).cast("double").alias("toxic"),
-                             F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).cast("double").alias("clean"))
+        .groupBy("term").agg(F.sum(F.col("n") * F.col("label")).cast("double").alias("toxic"),
+                             F.sum(F.col("n") * (1 - F.col("label"))).cast("double").alias("clean"))
         .withColumn("association", F.when(together > 0, apart / together))
-        .where(F.col("association") >= min_association)
+        .where((F.col("association") >= min_association) & (a * clean > b * toxic))
         .orderBy(F.desc("association"), "term").limit(max_terms).collect()
     )
-    terms = {r["term"]: i for i, r in enumerate(picked)}
-    idf = np.array([np.log((1 + toxic + clean) / (1 + r["toxic"] + r["clean"])) + 1 for r in picked])
+    idf = [np.log((1 + toxic + clean) / (1 + r["toxic"] + r["clean"])) + 1 for r in picked]
+    index = ToxicityModel({r["term"]: i for i, r in enumerate(picked)}, np.array([*idf, all_words]), *[np.empty(0)] * 5)
 
     def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts = [{terms[t]: n for t, n in term_counts(x).items() if t in terms} for x in batch["text"]]
+            counts = [index.counts(t) for t in batch["text"]]
             batch["ids"], batch["tf"] = [list(c) for c in counts], [list(c.values()) for c in counts]
-            yield batch.loc[batch["ids"].str.len() > 0, ["doc_id", "label", "ids", "tf"]]
+            yield batch[["doc_id", "label", "ids", "tf"]]
 
     found = sample.mapInPandas(weighed, "doc_id long, label int, ids array<int>, tf array<int>").collect()
-    return _indexed(terms, idf, sorted(found, key=lambda r: (r["doc_id"], r["label"], r["ids"])), toxic / max(1, toxic + clean))
-
-
-def _indexed(terms: dict[str, int], idf: np.ndarray, examples: list, prior: float) -> ToxicityModel:
-    """Lay the examples' weights out by term and block."""
-    # Examples with the same strongest term side by side: blocks then differ in their maxima.
-    vectors = [_unit((1 + np.log(np.array(r["tf"], dtype=float))) * idf[r["ids"]]) for r in examples]
-    order = sorted(range(len(examples)), key=lambda i: examples[i]["ids"][int(np.argmax(vectors[i]))])
-    slot = np.zeros((len(terms), max(1, -(-len(order) // BLOCK))), dtype=np.int32)
+    return _indexed(index, found)
+
+
+def _indexed(index: ToxicityModel, examples: list) -> ToxicityModel:
+    """Merge examples of equal vectors and lay their weights out by term and block."""
+    merged: dict[tuple, list] = {}
+    for r in examples:
+        ids, weights = _vector(dict(zip(r["ids"], r["tf"])), index.idf)
+        group = merged.setdefault((tuple(ids.tolist()), tuple(weights.round(6).tolist())), [0, 0, r["doc_id"]])
+        group[0], group[1], group[2] = group[0] + r["label"], group[1] + 1, min(group[2], r["doc_id"])
+    # Examples with the same strongest term lie side by side, so that blocks differ in their maxima.
+    order = sorted(merged, key=lambda v: (v[0][int(np.argmax(v[1]))], v[1][-1], v))
+    slot = np.zeros((len(index.idf), -(-len(order) // BLOCK)), dtype=np.int32)
     weights = [np.zeros(BLOCK, dtype=np.float32)]
-    for place, i in enumerate(order):
-        for term, weight in zip(examples[i]["ids"], vectors[i]):
-            if not slot[term, place // BLOCK]:
-                slot[term, place // BLOCK] = len(weights)
+    for place, vector in enumerate(order):
+        block = place // BLOCK
+        for term, weight in zip(*vector):
+            if not slot[term, block]:
+                slot[term, block] = len(weights)
                 weights.append(np.zeros(BLOCK, dtype=np.float32))
-            weights[slot[term, place // BLOCK]][place % BLOCK] = weight
+            weights[slot[term, block]][place % BLOCK] = weight
     table = np.stack(weights)
     return ToxicityModel(
-        terms, idf, slot, table, table.max(axis=1)[slot], np.array([examples[i]["label"] for i in order]),
-        np.array([examples[i]["doc_id"] for i in order], dtype=np.int64), prior,
+        index.terms, index.idf, slot, table, table.max(axis=1)[slot],
+        np.array([merged[v][0] / merged[v][1] for v in order]), np.array([merged[v][2] for v in order], dtype=np.int64),
     )
