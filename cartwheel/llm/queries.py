@@ -10,12 +10,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import packing, quality, simhash, toxicity
+from cartwheel.llm import host_rules, main_text, packing, pseudonyms, quality, simhash, subwords, toxicity, url_filter
 from cartwheel.llm.tables import read_corpus, written
 
 #: Scores from which a document counts as good, or as toxic.
 GOOD, TOXIC = 0.7, 0.3
 
+#: Listed URL prefixes as host, path and verdict.
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
     """The quarter of the documents whose labels no model may see."""
@@ -28,9 +34,14 @@ def training_labels(spark: SparkSession, folder: str, label: str) -> DataFrame:
     return labels.where(~held_out())
 
 
-def byte_bpe_file() -> str:
-    """The byte-level BPE tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def pseudonym_key() -> str:
+    """The secret that pseudonyms depend on; set PSEUDONYM_KEY to keep them from being undone."""
+    return os.environ.get("PSEUDONYM_KEY", "a key for trial runs")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +52,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document's tokens lies in the training sequences."""
     docs = read_corpus(spark, folder, "documents")
-    return packing.pack_documents(docs, byte_bpe_file(), with_ids=False).drop("ids")
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=False).drop("ids")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +72,35 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC).cast("int").alias("predicted"), "found.evidence"
     )
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = read_corpus(spark, folder, "pages")
+    texts = pages.select("page_id", "url", main_text.extracted("html").alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule counts of every document, and whether it and its source pass."""
+    return host_rules.judge_documents(read_corpus(spark, folder, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms of the same format."""
+    docs = read_corpus(spark, folder, "documents")
+    found = docs.withColumn("found", pseudonyms.pseudonymised("text", pseudonym_key()))
+    return found.select(*[F.col("found.text").alias(c) if c == "text" else F.col(c) for c in docs.columns], "found.replaced")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled subword segmentation of every document, and whether it decodes to the same text."""
+    docs, model = read_corpus(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model")
+    cut = docs.select("doc_id", "text", subwords.sampled_pieces("text", "doc_id", model).alias("pieces"))
+    return cut.select("doc_id", "pieces", subwords.decoded("pieces", model).eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the URL lists allow or block every page, and the entry that decides."""
+    listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(read_corpus(spark, folder, "pages"), listed)
