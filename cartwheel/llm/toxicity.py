@@ -49,7 +49,9 @@ class ToxicityModel:
     weights: np.ndarray
     #: Largest weight of each term in each block.
     bound: np.ndarray
+    #: For each distinct vector its share of toxic examples, their number and one of their ids.
     labels: np.ndarray
+    sizes: np.ndarray
     examples: np.ndarray
     neighbours: int = 15
 
@@ -90,12 +92,17 @@ class ToxicityModel:
         return place, cosine
 
     def judge(self, text: str | None) -> tuple[float, list[int]]:
-        """The toxic share of the nearest examples' votes, weighted by distance, and their ids."""
+        """The toxic share of the nearest examples' votes, weighted by distance, and their ids.
+
+        Examples of one vector vote together, as many of them as still count among the nearest.
+        """
         place, cosine = self.nearest(self.counts(text))
         if not len(place):
             return 0.0, []
-        vote = 1 / (0.05 + np.sqrt(np.maximum(0, 2 - 2 * cosine)))
-        return float(vote @ self.labels[place] / vote.sum()), self.examples[place].tolist()
+        sizes = self.sizes[place]
+        counted = np.clip(self.neighbours - (np.cumsum(sizes) - sizes), 0, sizes)
+        vote = counted / (0.05 + np.sqrt(np.maximum(0, 2 - 2 * cosine)))
+        return float(vote @ self.labels[place] / vote.sum()), self.examples[place[counted > 0]].tolist()
 
     def score(self, text: Column | str) -> Column:
         """``struct(score, evidence)`` of a text column; evidence lists the nearest examples' ids."""
@@ -157,7 +164,7 @@ def fit_toxicity(
         .orderBy(F.desc("association"), "term").limit(max_terms).collect()
     )
     idf = [np.log((1 + toxic + clean) / (1 + r["toxic"] + r["clean"])) + 1 for r in picked]
-    index = ToxicityModel({r["term"]: i for i, r in enumerate(picked)}, np.array([*idf, all_words]), *[np.empty(0)] * 5)
+    index = ToxicityModel({r["term"]: i for i, r in enumerate(picked)}, np.array([*idf, all_words]), *[np.empty(0)] * 6)
 
     def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -190,5 +197,6 @@ def _indexed(index: ToxicityModel, examples: list) -> ToxicityModel:
     table = np.stack(weights)
     return ToxicityModel(
         index.terms, index.idf, slot, table, table.max(axis=1)[slot],
-        np.array([merged[v][0] / merged[v][1] for v in order]), np.array([merged[v][2] for v in order], dtype=np.int64),
+        np.array([merged[v][0] / merged[v][1] for v in order]), np.array([merged[v][1] for v in order]),
+        np.array([merged[v][2] for v in order], dtype=np.int64),
     )
