@@ -19,11 +19,20 @@ from cartwheel.operators.decode import entity_rows
 from cartwheel.plans import ingest, master_data
 from cartwheel.plans.warehouse import ParquetWarehouse
 from cartwheel.session import new_work_dir
-from cartwheel.sources.tables import read_extract, read_stream_records, read_table, table_exists, table_path, widen
+from cartwheel.sources.tables import is_folder, read_extract, read_stream_records, read_table, table_exists, table_path
 from cartwheel.streaming import jobs as streaming
 from cartwheel.streaming.source import record_stream
 
 
+# The load date that files are ingested under, unless a caller names one.
+FEED_LOAD_DATE = dt.date(2026, 12, 31)
+
+
+def _as_text(df: DataFrame) -> DataFrame:
+    """Every column as text."""
+    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
 class Inputs:
     """Lazy readers for one input folder; each table's DataFrame is built once per job."""
     def __init__(self, spark: SparkSession, folder: str):
@@ -33,7 +42,7 @@ class Inputs:
         self._decoded: DataFrame | None = None
 
     def records(self) -> DataFrame:
-        """The raw record stream, spread over every core when it scans narrow."""
+        """The raw record stream."""
         if self._records is None:
             self._records = read_stream_records(self.spark, self.folder)
         return self._records
@@ -54,7 +63,7 @@ class Inputs:
 
     def feed_lines(self) -> DataFrame:
         """The CSV feed lines, one row per physical line."""
-        return widen(read_table(self.spark, self.folder, "feed_lines"))
+        return read_table(self.spark, self.folder, "feed_lines")
 
     def staged_shipments(self) -> DataFrame:
         """Shipments with the delivery date typed."""
@@ -146,14 +155,21 @@ def dim_time(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.dim_time(Inputs(spark, folder).entity("orders"))
 
 
+def _staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an extract as Parquet under the load date and read the partition back."""
+    path = master_data.write_dated(df, f"{new_work_dir(spark, name)}/{name}", FEED_LOAD_DATE)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stage_shipments(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged shipments extract with a typed delivery date."""
-    return Inputs(spark, folder).staged_shipments()
+    """Stage the shipments extract with a typed delivery date; the rows written."""
+    return _staged(spark, Inputs(spark, folder).staged_shipments(), "shipments")
 
 
 def stage_product_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged product-to-supplier bridge, three ID columns."""
-    return dimensions.stage_product_suppliers(Inputs(spark, folder).extract("product_supply"))
+    """Stage the product-to-supplier bridge, three ID columns; the rows written."""
+    bridge = dimensions.stage_product_suppliers(Inputs(spark, folder).extract("product_supply"))
+    return _staged(spark, bridge, "product_suppliers")
 
 
 # Facts and the order grain.
@@ -251,7 +267,7 @@ def order_totals(spark: SparkSession, folder: str) -> DataFrame:
 def price_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line priced at catalogue price against the subtotal sent."""
     i = Inputs(spark, folder)
-    return orders.price_order_lines(i.entity("order_details"), i.products_dim())
+    return orders.price_order_lines(i.entity("order_details"), i.extract("shop_products"))
 
 
 def order_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,16 +331,12 @@ def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
 # Writing jobs.  Their folders go under the session's shared checkpoint
 # folder, one fresh folder per run.
 
-# The load date the feed files are ingested under, unless a caller names one.
-FEED_LOAD_DATE = dt.date(2026, 12, 31)
-
-
 def load_master_data(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
     """Build and stage the master tables and append the dimensions to a Parquet warehouse."""
-    i = Inputs(spark, folder)
     extracts = {}
     for name in schemas.EXTRACT_COLUMNS:
-        extracts[name] = i.extract(name) if table_exists(spark, table_path(folder, name)) else None
+        # Columns are checked by each table's own build, so that a missing one stops only that table.
+        extracts[name] = _as_text(read_table(spark, folder, name)) if table_exists(spark, table_path(folder, name)) else None
     root = new_work_dir(spark, "load_master_data")
     warehouse = ParquetWarehouse(f"{root}/warehouse")
     return master_data.load_master_data(spark, extracts, f"{root}/lake", load_date, warehouse)
@@ -368,21 +380,26 @@ def archive_replay(
     to_date: dt.date = dt.date(2026, 12, 31),
     load_date: dt.date = FEED_LOAD_DATE,
 ) -> DataFrame:
-    """Archive the orders feed under ``load_date``, then read a load-date range back."""
+    """Archive every feed under ``load_date``, then read the orders of a load-date range back."""
     root = new_work_dir(spark, "archive_replay")
-    good = validation.validated(Inputs(spark, folder).feed_lines(), "orders")
-    ingest.archive_write(good, "orders", f"{root}/archive", load_date)
+    lines = Inputs(spark, folder).feed_lines()
+    for feed in schemas.FEEDS:
+        ingest.archive_write(validation.validated(lines, feed), feed, f"{root}/archive", load_date)
     return ingest.archive_replay(spark, f"{root}/archive", "orders", from_date, to_date)
 
 
 # Streaming jobs over the folder's record stream, drained to the end.
 
-STREAM_FILES = "stream_records.parquet"
+# Files in one micro-batch at most.
+BATCH_FILES = 256
 
 
 def _stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's record table read as a stream, from its oldest record on."""
-    return record_stream(spark, folder, file_glob=STREAM_FILES)
+    """The folder's record table read as a stream, whether it is one file or a folder of part files."""
+    path = table_path(folder, "stream_records")
+    if is_folder(spark, path):
+        return record_stream(spark, path, max_files_per_trigger=BATCH_FILES)
+    return record_stream(spark, folder, file_glob=path.rpartition("/")[2])
 
 
 def stream_demultiplex(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,24 +19,45 @@ _DOUBLE_FIELDS = sorted(
 )
 
 
+# String fields with a bare JSON number, outside of other strings.
+_NUMBER_IN_TEXT = (
+    r'(?<!\\)("(?:' + "|".join(sorted({n for f in schemas.ENTITY_FIELDS.values() for n, t in f if isinstance(t, T.StringType)}))
+    + r')"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+)
+
+
 def payload_text(data: str = "data"):
     """Payload bytes as UTF-8 text."""
     return F.col(data).cast("string")
 
 
+def json_object(text, fields: str):
+    """``text`` parsed as exactly one JSON object with ``fields``; NULL for anything else.
+
+    The parser by itself stops at the end of the first object.  The text is therefore read
+    as the first element of an array that a marker object closes: with text after the
+    object, or with several objects, the marker is not the second of two elements.
+    """
+    closed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
+    parsed = F.from_json(closed, f"array<struct<{fields},_end:boolean>>", {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(1))["_end"], F.get(parsed, F.lit(0)))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """One row per stream record: position columns, ``record_type`` and every entity field.
 
     ``from_json`` keeps a field NULL when its JSON type does not fit (a number
     sent as a string, a fraction in an integer field) without dropping the
-    rest of the record.  A JSON string such as "NaN" would still read as a
+    rest of the record.  Numbers in text fields are quoted first, so that they
+    keep their text (``7.10`` stays ``7.10``).  A JSON string such as "NaN" would still read as a
     floating-point special value, so non-finite numbers become NULL too.
     """
+    fields = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schemas.payload_schema())
     parsed = records.select(
         "sequence_number",
         F.col("arrival_ts").cast("timestamp_ntz").alias("arrival_ts"),
-        F.from_json(payload_text(), schemas.payload_schema(), {"mode": "PERMISSIVE"}).alias("p"),
-    ).select("sequence_number", "arrival_ts", "p.*")
+        json_object(F.regexp_replace(payload_text(), _NUMBER_IN_TEXT, '$1"$2"'), fields).alias("p"),
+    ).select("sequence_number", "arrival_ts", *[F.col(f"p.{n}") for n in schemas.payload_schema().fieldNames()])
     return parsed.select(
         *[finite(c).alias(c) if c in _DOUBLE_FIELDS else F.col(c) for c in parsed.columns]
     )
@@ -79,7 +100,7 @@ def record_type_audit(records: DataFrame) -> DataFrame:
     their SHA-256 digest, so the distinct step shuffles 32 bytes per payload
     instead of the payload itself.
     """
-    tag = F.from_json(payload_text(), "record_type variant", {"mode": "PERMISSIVE"}).getField("record_type")
+    tag = json_object(payload_text(), "record_type:variant").getField("record_type")
     typed = records.select(
         F.when(F.schema_of_variant(tag) == "STRING", F.variant_get(tag, "$", "string")).alias("record_type"),
         F.unhex(F.sha2(F.col("data"), 256)).alias("digest"),

@@ -6,12 +6,8 @@ popular products (most distinct buyers; ties by ``ProductID``) that they
 have not bought yet, the top ``k`` of them.
 
 The plan never pairs products with each other.  A customer who bought ``b``
-products of the category needs at most the category's top ``k + b``
-products, so only that many candidates per category are kept (a ranked
-window with a per-task limit before its shuffle), and each customer meets
-just the candidates of one category.  The candidate table is small and is
-broadcast when adaptive execution measures it so; otherwise the join splits
-the few large category partitions (skew join).
+products of the category needs at most the category's top ``k + b`` products,
+so each customer is matched with just those ranks, by category and rank.
 """
 
 from __future__ import annotations
@@ -41,18 +37,11 @@ def product_recommendations(orders: DataFrame, details: DataFrame, products: Dat
     )
     fav_order = Window.partitionBy("CustomerID").orderBy(F.desc("owned"), F.asc("Category"))
     favourite = per_cat.withColumn("_r", F.row_number().over(fav_order)).filter("_r = 1").drop("_r")
-    # The deepest any customer reaches into a category's ranking.
-    depth = favourite.agg(F.max("owned")).first()[0]
-    if depth is None:
-        return bought.select(
-            "CustomerID", "ProductID", F.lit(None).cast("string").alias("Category"),
-            F.lit(0).cast("bigint").alias("buyers"), F.lit(0).alias("rank"),
-        ).limit(0)
     ranking = Window.partitionBy("Category").orderBy(F.desc("buyers"), F.asc("ProductID"))
-    candidates = popularity.withColumn("cat_rank", F.row_number().over(ranking)).filter(
-        F.col("cat_rank") <= F.lit(k + int(depth))
-    )
-    matched = favourite.join(candidates, "Category").filter(F.col("cat_rank") <= F.col("owned") + F.lit(k))
+    candidates = popularity.withColumn("cat_rank", F.row_number().over(ranking))
+    # A customer who owns n of the category finds k others among its first n + k products.
+    reach = favourite.withColumn("cat_rank", F.explode(F.sequence(F.lit(1), (F.col("owned") + k).cast("int"))))
+    matched = reach.join(candidates, ["Category", "cat_rank"])
     fresh = matched.join(bought, ["CustomerID", "ProductID"], "left_anti")
     pick = Window.partitionBy("CustomerID").orderBy(F.asc("cat_rank"))
     return (

@@ -84,10 +84,23 @@ _MESSAGES = {
 }
 
 
-def split_fields(line: Column, names: list[str]) -> dict[str, Column]:
-    """Stripped fields by header name; NULL for a name without a field."""
+def data_lines(lines: DataFrame) -> DataFrame:
+    """Every line after a file's first, with ``header``: the field names of its own file's first line.
+
+    One short row per file is joined to the lines; a file without a first line
+    gets the feed's declared names.
+    """
+    names = F.transform(F.split(strip_ws(F.col("line")), ",", -1), strip_ws)
+    headers = lines.filter("line_no = 1").groupBy("feed", "file_name").agg(F.min(names).alias("header"))
+    declared = F.create_map(*[x for f in schemas.FEEDS for x in (F.lit(f), F.array(*map(F.lit, schemas.FEED_HEADERS[f])))])
+    joined = lines.filter("line_no > 1").join(headers, ["feed", "file_name"], "left")
+    return joined.withColumn("header", F.coalesce("header", F.try_element_at(declared, F.col("feed"))))
+
+
+def split_fields(line: Column, header: Column, names: list[str]) -> dict[str, Column]:
+    """Stripped fields by header name; NULL for a name that the header or the line lacks."""
     parts = F.split(strip_ws(line), ",", -1)
-    return {n: strip_ws(F.try_element_at(parts, F.lit(i + 1))) for i, n in enumerate(names)}
+    return {n: strip_ws(F.get(parts, (F.array_position(header, n) - 1).cast("int"))) for n in names}
 
 
 def _field_type(feed: str, name: str):
@@ -131,7 +144,7 @@ def _line_checks(feed: str, line: Column) -> tuple[dict[str, Column], Column, Co
     """Typed fields, first failed check and message of a line read by ``feed``'s rules."""
     rules = RULES[feed]
     names = schemas.FEED_HEADERS[feed]
-    raw = split_fields(line, names)
+    raw = split_fields(line, F.col("header"), names)
     typed = {n: _typed(feed, n, raw[n], rules) for n in names}
     failed = None
     message = None
@@ -152,7 +165,7 @@ def check_feed(lines: DataFrame, feed: str) -> DataFrame:
     for an accepted line).
     """
     names = schemas.FEED_HEADERS[feed]
-    data = lines.filter((F.col("feed") == feed) & (F.col("line_no") > 1))
+    data = data_lines(lines.filter(F.col("feed") == feed))
     typed, failed, message = _line_checks(feed, F.col("line"))
     return data.select(
         "feed", "file_name", "line_no", "line",
@@ -169,7 +182,7 @@ def check_all(lines: DataFrame) -> DataFrame:
     name), so the six feeds cost a single scan.  Columns: ``feed, file_name,
     line_no, line, failed_check, message``.
     """
-    data = lines.filter(F.col("feed").isin(*schemas.FEEDS) & (F.col("line_no") > 1))
+    data = data_lines(lines.filter(F.col("feed").isin(*schemas.FEEDS)))
     failed = None
     message = None
     for feed in schemas.FEEDS:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cartwheel import schemas
 from cartwheel.operators import envelope, validation
-from cartwheel.plans.master_data import load_date_columns
+from cartwheel.plans.master_data import write_dated
 
 # Files of at most this many records in the archive.
 ARCHIVE_FILE_RECORDS = 100
@@ -39,15 +39,9 @@ def archive_write(accepted_rows: DataFrame, feed: str, archive_root: str, load_d
     ``record_type`` stays a column of the files; the load date's partition
     is replaced on a rerun; files hold at most 100 records, Snappy-compressed.
     """
-    (
-        archive_rows(accepted_rows, feed)
-        .select("*", *load_date_columns(load_date))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", ARCHIVE_FILE_RECORDS)
-        .option("compression", "snappy")
-        .partitionBy("year", "month", "day")
-        .parquet(f"{archive_root.rstrip('/')}/{feed}")
+    write_dated(
+        archive_rows(accepted_rows, feed), f"{archive_root.rstrip('/')}/{feed}", load_date,
+        maxRecordsPerFile=str(ARCHIVE_FILE_RECORDS),
     )
 
 
@@ -138,19 +132,17 @@ def ingest_feeds(
     stream_path = stream_path if stream_path or stream_format == "kafka" else f"{root}/stream"
     present = {r.feed for r in lines.select("feed").distinct().collect()}
     counts = []
-    for feed in [f for f in schemas.FEEDS if f in present]:
+    for feed in schemas.FEEDS:
+        if feed not in present:  # a rerun without this feed must not keep an earlier run's rows
+            empty = validation.check_feed(lines, feed)
+            archive_write(validation.accepted(empty, feed), feed, f"{root}/archive", load_date)
+            write_dated(validation.rejected(empty).drop("feed"), f"{root}/rejects/feed={feed}", load_date)
+            continue
         checked = stage_checked(spark, lines, feed, f"{root}/checked")
         good = validation.accepted(checked, feed)
         publish(envelope.encode_events(good, feed), stream_format, stream_path, **(stream_options or {}))
         archive_write(good, feed, f"{root}/archive", load_date)
-        (
-            validation.rejected(checked)
-            .select("*", *load_date_columns(load_date))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed", "year", "month", "day")
-            .parquet(f"{root}/rejects")
-        )
+        write_dated(validation.rejected(checked).drop("feed"), f"{root}/rejects/feed={feed}", load_date)
         counts.append(
             checked.groupBy(F.lit(feed).alias("feed")).agg(
                 F.count(F.when(F.col("failed_check").isNull(), 1)).alias("accepted"),

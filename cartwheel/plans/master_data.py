@@ -16,7 +16,6 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel.operators import dimensions
 
@@ -38,34 +37,20 @@ def lake_name(table: str) -> str:
     return table.removeprefix("dim_")
 
 
-def load_date_columns(load_date: dt.date) -> list:
-    """``year``, two-digit ``month`` and two-digit ``day`` of the load date, as text."""
-    return [
-        F.lit(f"{load_date.year:04d}").alias("year"),
-        F.lit(f"{load_date.month:02d}").alias("month"),
-        F.lit(f"{load_date.day:02d}").alias("day"),
-    ]
-
-
 def partition_path(root: str, load_date: dt.date) -> str:
     """The folder of one load date's partition under ``root``."""
     return f"{root}/year={load_date.year:04d}/month={load_date.month:02d}/day={load_date.day:02d}"
 
 
-def write_dated(df: DataFrame, root: str, load_date: dt.date) -> str:
-    """Write ``df`` under ``root`` partitioned by load date; returns the partition folder.
+def write_dated(df: DataFrame, root: str, load_date: dt.date, **options: str) -> str:
+    """Write ``df`` as the load date's partition under ``root``; returns the partition folder.
 
-    Dynamic partition overwrite replaces only this load date's partition.
+    Replaces this partition only.  It is written by its own path, so that a
+    load without rows leaves an empty partition and no rows of an earlier run.
     """
-    (
-        df.select("*", *load_date_columns(load_date))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("year", "month", "day")
-        .parquet(root)
-    )
-    return partition_path(root, load_date)
+    path = partition_path(root, load_date)
+    df.write.mode("overwrite").options(compression="snappy", **options).parquet(path)
+    return path
 
 
 def load_master_data(

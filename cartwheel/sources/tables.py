@@ -16,21 +16,6 @@ from cartwheel import schemas
 log = logging.getLogger(__name__)
 
 
-def widen(df: DataFrame) -> DataFrame:
-    """Spread a scan narrower than the cluster over every core.
-
-    A small input of one or two Parquet row groups scans in as many tasks,
-    leaving most cores idle during the expensive steps that follow (JSON
-    decoding, validation).  Only then is it redistributed round-robin; a
-    large input already has more splits than cores and passes unchanged, so
-    no extra shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def table_path(folder: str, name: str) -> str:
     """The Parquet file or folder of a named table in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -43,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jvm_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, as tables of several part files are."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isDirectory())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a table's path exists."""
     return path_exists(spark, path)
@@ -85,7 +76,7 @@ def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame | N
 
 def read_stream_records(spark: SparkSession, folder: str, name: str = "stream_records") -> DataFrame:
     """The record stream as a batch table, arrival time zoneless."""
-    df = widen(read_table(spark, folder, name))
+    df = read_table(spark, folder, name)
     return df.select(
         F.col("sequence_number").cast("string").alias("sequence_number"),
         F.col("partition_key").cast("string").alias("partition_key"),

@@ -19,7 +19,7 @@ from cartwheel import schemas
 from cartwheel.functions import calendar_date
 from cartwheel.operators import dimensions, facts
 from cartwheel.operators.decode import decode_records, entity_rows, one_per_id
-from cartwheel.sources.tables import path_exists, widen
+from cartwheel.sources.tables import path_exists
 from cartwheel.streaming.source import start
 from cartwheel.streaming.store import DEFAULT_BUCKETS, ORDER_ENTITIES, EntityStore, order_bucket
 
@@ -32,6 +32,7 @@ def _run(query, timeout_s: float | None) -> None:
     """Wait for a started query; stop it once the timeout passes, raise its error if any."""
     finished = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination()
     if not finished:
+        log.warning("stopped after %s s with input left; tables built now lack the records not yet read", timeout_s)
         query.stop()
     if query.exception() is not None:
         raise query.exception()
@@ -51,7 +52,7 @@ def preview(df: DataFrame, n: int = 1) -> list:
 
 def _land(store: EntityStore, batch: DataFrame, batch_id: int) -> DataFrame:
     """Decode a micro-batch once and land it; returns the cached decoded rows."""
-    decoded = decode_records(widen(batch)).persist()
+    decoded = decode_records(batch).persist()
     store.write_batch(decoded, batch_id)
     return decoded
 

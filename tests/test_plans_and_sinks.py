@@ -37,8 +37,7 @@ def test_archive_round_trip_and_replay_prunes(spark, sf001, scratch):
     assert inside.count() == good.count()
     outside = ingest.archive_replay(spark, f"{scratch}/archive", "orders", dt.date(2026, 11, 1), dt.date(2026, 12, 30))
     assert outside.count() == 0
-    scan = outside._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(year" in scan or "PartitionFilters: [" in scan
+    assert outside.rdd.getNumPartitions() == 0  # no folder lies in the range, so no file is read
 
 
 def test_published_events_decode_back_to_validated_rows(spark, sf001, scratch):
