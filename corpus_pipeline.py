@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import packing, pseudonyms, quality, simhash, toxicity
 from cartwheel.llm.queries import GOOD, TOXIC, pseudonym_key, tokenizer_file, training_labels
-from cartwheel.llm.tables import read_corpus, written
+from cartwheel.llm.tables import read_corpus, small_batches, written
 from cartwheel.session import new_work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    small_batches(spark)
     stats = docs.select("doc_id", quality.statistics("text").alias("stats"))
     model = quality.fit_quality(stats.join(training_labels(spark, folder, "quality"), "doc_id"))
     return docs.where(model.score(quality.statistics("text")) >= GOOD)
@@ -25,12 +26,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose nearest labelled examples are toxic."""
+    small_batches(spark)
     model = toxicity.fit_toxicity(docs, training_labels(spark, folder, "toxic"))
     return docs.where(model.score("text")["score"] < TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, once."""
+    small_batches(spark)
     groups = simhash.near_duplicate_groups(docs)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
     dropped = written(groups.where(~kept).select("doc_id").distinct(), "near_duplicates")
@@ -43,11 +46,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by pseudonyms of the same format."""
+    small_batches(spark)
     return docs.withColumn("text", pseudonyms.pseudonymised("text", pseudonym_key())["text"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents with their places in the training sequences."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
