@@ -2,7 +2,7 @@
 
 Order figures start from the order grain (one row per order), never from
 ``fact_orders`` rows, which repeat the order total once per product.  Every
-grouping is a hash aggregate with a map-side partial step, so a hot key (the
+grouping is an aggregate with a map-side partial step, so a hot key (the
 reseller customer, the best-selling product) is reduced inside each task
 before anything is shuffled.
 """
