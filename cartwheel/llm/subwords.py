@@ -78,8 +78,9 @@ class Lattice:
 
     def forget(self) -> None:
         self.ends: dict[str, int] = {}
-        self.states, self.reach = 0, np.empty(0)
-        self.before, self.piece = np.empty(0, dtype=np.int32), np.empty(0, dtype=np.int32)
+        self.states = self.choices = 0
+        room = 1 << 16
+        self.reach, self.before, self.piece = np.full(room, np.inf), np.empty(room, np.int32), np.empty(room, np.int32)
 
     def _matches(self, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, ...]:
         """Every piece at every place: first and last character, piece and weight."""
@@ -128,9 +129,13 @@ class Lattice:
             total[at] = sums
             for i in at[sums < 1e-150]:  # only ratios count: scale up what later places look back to
                 total[max(i - len(self.edges), i - place[i]) : i + 1] *= 1e150
-        self.reach = np.concatenate([self.reach, self.states + reach])
-        self.before = np.concatenate([self.before, np.where(before >= 0, self.states + before, -1).astype(np.int32)])
-        self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
+        new = slice(self.choices, self.choices + len(reach))
+        while new.stop > len(self.reach):  # doubled, so that a batch does not copy all that is known
+            self.reach = np.concatenate([self.reach, np.full_like(self.reach, np.inf)])
+            self.before, self.piece = (np.concatenate([a, np.empty_like(a)]) for a in (self.before, self.piece))
+        self.reach[new], self.piece[new] = self.states + reach, piece
+        self.before[new] = np.where(before >= 0, self.states + before, -1)
+        self.choices = new.stop
         self.ends.update(zip(words, (self.states + ends - 1).tolist()))
         self.states += len(chars)
 
