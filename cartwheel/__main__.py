@@ -37,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--write", metavar="PATH", help="write the result as Parquet to PATH (a new folder)")
+    parser.add_argument("--root", help="folder in which a streaming or daily job keeps its tables and its place in the stream")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: as configured")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="extra Spark setting")
     args = parser.parse_args(argv)
@@ -49,9 +50,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("job and folder are required")
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
+    job = getattr(jobs, args.job)
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no folder; leave out --root")
     conf = dict(kv.split("=", 1) for kv in args.conf)
     spark = build_session(f"cartwheel-{args.job}", master=args.master, **conf)
-    df = getattr(jobs, args.job)(spark, args.folder)
+    df = job(spark, args.folder, **({"root": args.root} if args.root else {}))
     if args.write:
         df.write.mode("errorifexists").parquet(args.write)
     else:

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.operators import decode, dimensions, envelope, facts, orders, recommend, reports, validation
+from cartwheel.operators import decode, dimensions, envelope, facts, key_audit, orders, recommend, reports, validation
 from cartwheel.operators.decode import entity_rows
-from cartwheel.plans import ingest, master_data
+from cartwheel.plans import daily, ingest, master_data
 from cartwheel.plans.warehouse import ParquetWarehouse
 from cartwheel.session import new_work_dir
-from cartwheel.sources.tables import is_folder, read_extract, read_stream_records, read_table, table_exists, table_path
+from cartwheel.sources.tables import (
+    is_folder, read_csv_extract, read_extract, read_feed_folder, read_stream_records, read_table, table_exists, table_path,
+)
 from cartwheel.streaming import jobs as streaming
 from cartwheel.streaming.source import record_stream
 
@@ -62,8 +64,10 @@ class Inputs:
         return read_extract(self.spark, self.folder, name)
 
     def feed_lines(self) -> DataFrame:
-        """The CSV feed lines, one row per physical line."""
-        return read_table(self.spark, self.folder, "feed_lines")
+        """The feed lines, one row per physical line: the table, or else the CSV files in ``feeds/<feed>/``."""
+        if table_exists(self.spark, table_path(self.folder, "feed_lines")):
+            return read_table(self.spark, self.folder, "feed_lines")
+        return read_feed_folder(self.spark, f"{self.folder.rstrip('/')}/feeds")
 
     def staged_shipments(self) -> DataFrame:
         """Shipments with the delivery date typed."""
@@ -342,6 +346,14 @@ def load_master_data(spark: SparkSession, folder: str, load_date: dt.date = FEED
     return master_data.load_master_data(spark, extracts, f"{root}/lake", load_date, warehouse)
 
 
+def load_csv_extracts(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
+    """Load the master data from CSV extracts (``shop_customers.csv`` ...); how well each column is filled."""
+    extracts = {name: read_csv_extract(spark, f"{folder.rstrip('/')}/{name}.csv", name) for name in schemas.EXTRACT_COLUMNS}
+    root = new_work_dir(spark, "load_csv_extracts")
+    loaded = master_data.load_master_data(spark, extracts, f"{root}/lake", load_date, ParquetWarehouse(f"{root}/warehouse"))
+    return master_data.column_report(spark, extracts, f"{root}/lake", load_date, [r.table_name for r in loaded.collect()])
+
+
 def ingest_feeds(spark: SparkSession, folder: str, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
     """Validate, publish, archive and keep rejects of every feed; counts per feed."""
     lines = Inputs(spark, folder).feed_lines()
@@ -357,7 +369,7 @@ def event_publish(spark: SparkSession, folder: str) -> DataFrame:
         good = validation.accepted(ingest.stage_checked(spark, lines, feed, f"{root}/checked"), feed)
         parts.append(envelope.encode_events(good, feed))
     events = envelope.multiplex(parts)
-    ingest.publish(events, "parquet", f"{root}/stream")
+    ingest.publish(events, FEED_LOAD_DATE, "parquet", f"{root}/stream")
     return events
 
 
@@ -389,6 +401,8 @@ def archive_replay(
 
 
 # Streaming jobs over the folder's record stream, drained to the end.
+# ``root`` keeps a job's tables and its place in the stream: name the same folder
+# to go on from there; without one, a run starts anew in a fresh folder.
 
 # Files in one micro-batch at most.
 BATCH_FILES = 256
@@ -402,25 +416,25 @@ def _stream(spark: SparkSession, folder: str) -> DataFrame:
     return record_stream(spark, folder, file_glob=path.rpartition("/")[2])
 
 
-def stream_demultiplex(spark: SparkSession, folder: str) -> DataFrame:
+def stream_demultiplex(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Drain the stream into the seven entity tables; records per table."""
-    root = new_work_dir(spark, "stream_demultiplex")
+    root = root or new_work_dir(spark, "stream_demultiplex")
     store = streaming.demultiplex(spark, _stream(spark, folder), f"{root}/entities", f"{root}/checkpoint")
     return store.counts(spark)
 
 
-def stream_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fact_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Drain the stream while refreshing fact_orders per micro-batch; the final table."""
-    root = new_work_dir(spark, "stream_fact_orders")
+    root = root or new_work_dir(spark, "stream_fact_orders")
     return streaming.stream_fact_orders(
         spark, _stream(spark, folder), Inputs(spark, folder).staged_shipments(),
         f"{root}/entities", f"{root}/fact_orders", f"{root}/checkpoint", trigger=None,
     )
 
 
-def stream_fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def stream_fact_inventory(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Drain the stream appending enriched stock readings; the final table."""
-    root = new_work_dir(spark, "stream_fact_inventory")
+    root = root or new_work_dir(spark, "stream_fact_inventory")
     streaming.stream_fact_inventory(
         _stream(spark, folder), Inputs(spark, folder).products_dim(),
         f"{root}/fact_inventory", f"{root}/checkpoint", trigger=None,
@@ -428,19 +442,19 @@ def stream_fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
     return streaming.read_fact_inventory(spark, f"{root}/fact_inventory")
 
 
-def stream_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dashboard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Drain the stream refreshing the dashboard per micro-batch; the final KPI row."""
-    root = new_work_dir(spark, "stream_dashboard")
+    root = root or new_work_dir(spark, "stream_dashboard")
     return streaming.stream_dashboard(
         spark, _stream(spark, folder), Inputs(spark, folder).extract("shop_products"),
         f"{root}/entities", f"{root}/dashboard", f"{root}/checkpoint", trigger=None,
     )
 
 
-def stream_to_facts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_to_facts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Drain the stream, then build the calendar and both facts; rows per fact."""
     i = Inputs(spark, folder)
-    root = new_work_dir(spark, "stream_to_facts")
+    root = root or new_work_dir(spark, "stream_to_facts")
     return streaming.stream_to_facts(
         spark, _stream(spark, folder), i.staged_shipments(), i.products_dim(),
         f"{root}/entities", f"{root}/facts", f"{root}/checkpoint",
@@ -487,10 +501,10 @@ def arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     return reports.arrival_delays(Inputs(spark, folder).entity("orders"))
 
 
-def stream_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+def stream_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Drain the stream through one query that keeps every output current; rows per output table."""
     i = Inputs(spark, folder)
-    root = new_work_dir(spark, "stream_warehouse")
+    root = root or new_work_dir(spark, "stream_warehouse")
     out = streaming.stream_warehouse(
         spark, _stream(spark, folder), i.staged_shipments(), i.extract("shop_products"), i.products_dim(),
         f"{root}/tables", f"{root}/checkpoint", trigger=None,
@@ -500,3 +514,30 @@ def stream_warehouse(spark: SparkSession, folder: str) -> DataFrame:
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
         report = part if report is None else report.unionByName(part)
     return report
+
+
+def status_notifications(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Drain the stream into the notifications due to customers, one per order and status."""
+    root = root or new_work_dir(spark, "status_notifications")
+    return streaming.status_notifications(
+        spark, _stream(spark, folder), Inputs(spark, folder).extract("shop_customers"),
+        f"{root}/notifications", f"{root}/checkpoint", trigger=None,
+    )
+
+
+def daily_load(spark: SparkSession, folder: str, root: str | None = None, load_date: dt.date = FEED_LOAD_DATE) -> DataFrame:
+    """Take the day's feeds through the stream into the warehouse; its order fact."""
+    i = Inputs(spark, folder)
+    root = root or new_work_dir(spark, "daily_load")
+    warehouse = ParquetWarehouse(f"{root}/warehouse")
+    return daily.daily_load(spark, i.feed_lines(), i.staged_shipments(), i.products_dim(), root, load_date, warehouse)
+
+
+def warehouse_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per key to a dimension: matched, missing, unmatched and ambiguous."""
+    return key_audit.key_audit(spark, {
+        "fact_orders": fact_orders(spark, folder), "fact_inventory": fact_inventory(spark, folder),
+        "dim_customers": dim_customers(spark, folder), "dim_products": dim_products(spark, folder),
+        "dim_suppliers": dim_suppliers(spark, folder), "dim_promotions": dim_promotions(spark, folder),
+        "dim_time": dim_time(spark, folder),
+    })

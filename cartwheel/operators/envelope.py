@@ -8,6 +8,8 @@ stream (duplicates are kept), spread over partition keys '1' to '10'.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,9 +47,19 @@ def encode_events(accepted_rows: DataFrame, feed: str, keys: int = 10) -> DataFr
     )
 
 
-def to_stream_rows(events: DataFrame) -> DataFrame:
-    """The stream's own shape: ``partition_key`` and the payload as UTF-8 bytes."""
-    return events.select("partition_key", F.col("data").cast("binary").alias("data"))
+def to_stream_rows(events: DataFrame, load_date: dt.date) -> DataFrame:
+    """The stream's own shape, payloads as UTF-8 bytes.
+
+    Records arrive at the start of their load date, numbered by file name and
+    line, so that of two lines with one ID the later one is the newer version.
+    """
+    line = F.lpad(F.col("line_no").cast("string"), 19, "0")
+    return events.select(
+        F.concat("file_name", F.lit("\0"), line).alias("sequence_number"),
+        "partition_key",
+        F.lit(load_date).cast("timestamp_ntz").alias("arrival_ts"),
+        F.col("data").cast("binary").alias("data"),
+    )
 
 
 def multiplex(parts: list[DataFrame]) -> DataFrame:

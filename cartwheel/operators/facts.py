@@ -185,26 +185,50 @@ def order_headers(orders: DataFrame) -> DataFrame:
     )
 
 
-def fact_orders_from_parts(tagged: DataFrame, staged_shipments: DataFrame) -> DataFrame:
-    """``fact_orders`` from tagged order parts (see ``order_ledger``)."""
-    details = tagged.filter(F.col("record_type") == "order_details")
-    base = order_ledger(tagged).join(chosen_shipment(staged_shipments), ORDER, "left")
-    rows = base.join(order_products(details), ORDER, "left")
-    return rows.select(
+def order_state(tagged: DataFrame) -> DataFrame:
+    """What ``fact_orders`` needs to know of each ``OrderID``, in one aggregate.
+
+    Latest version, promotion and payment with the lowest own ID (NULL last)
+    and distinct products (a NULL product is one value, '' another).  Every
+    part can be merged, so tasks reduce their own rows before the shuffle and
+    a stream can carry the result on from batch to batch.
+    """
+    def of(name: str, *columns: str | Column) -> Column:
+        return F.when(F.col("record_type") == name, F.struct(*columns))
+
+    return tagged.filter(F.col("record_type").isin(*ORDER_PARTS) & F.col(ORDER).isNotNull()).groupBy(ORDER).agg(
+        F.max(of("orders", "arrival_ts", "sequence_number", "CustomerID", "OrderDate", "TotalAmount", "Status")).alias("_o"),
+        F.min(of("order_promotions", F.col("OrderPromotionID").isNull().alias("_null"), "OrderPromotionID",
+                 "PromotionID", "DiscountApplied")).alias("_p"),
+        F.min(of("payments", F.col("PaymentID").isNull().alias("_null"), "PaymentID",
+                 "PaymentMethod", "PaymentStatus")).alias("_y"),
+        F.collect_set(of("order_details", "ProductID")).alias("_products"),
+    )
+
+
+def fact_orders_from_state(state: DataFrame, staged_shipments: DataFrame) -> DataFrame:
+    """``fact_orders`` rows of the orders in ``state`` that have arrived (see ``order_state``)."""
+    arrived = state.filter(F.col("_o").isNotNull()).join(chosen_shipment(staged_shipments), ORDER, "left")
+    return arrived.select("*", F.explode_outer("_products").alias("_d")).select(
         ORDER,
-        "CustomerID",
-        "ProductID",
-        "PromoID",
-        _date_id(calendar_date("OrderDate")).alias("DateID"),
-        _money("TotalAmount").alias("TotalAmount"),
-        _money("DiscountApplied").alias("DiscountApplied"),
-        "PaymentMethod",
-        "PaymentStatus",
+        F.col("_o.CustomerID").alias("CustomerID"),
+        F.col("_d.ProductID").alias("ProductID"),
+        F.col("_p.PromotionID").alias("PromoID"),
+        _date_id(calendar_date(F.col("_o.OrderDate"))).alias("DateID"),
+        _money("_o.TotalAmount").alias("TotalAmount"),
+        _money("_p.DiscountApplied").alias("DiscountApplied"),
+        F.col("_y.PaymentMethod").alias("PaymentMethod"),
+        F.col("_y.PaymentStatus").alias("PaymentStatus"),
         "DeliveryDate",
-        F.col("Status").alias("OrderStatus"),
+        F.col("_o.Status").alias("OrderStatus"),
     )
 
 
+def fact_orders_from_parts(tagged: DataFrame, staged_shipments: DataFrame) -> DataFrame:
+    """``fact_orders`` from tagged order parts: one scan, one aggregate per order."""
+    return fact_orders_from_state(order_state(tagged), staged_shipments)
+
+
 def fact_orders(
     orders: DataFrame,
     details: DataFrame,

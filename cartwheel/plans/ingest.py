@@ -83,14 +83,16 @@ def archive_replay(
     return df.filter(in_range).select(*archive_schema(feed).fieldNames(), load_date.alias("load_date"))
 
 
-def publish(events: DataFrame, stream_format: str, stream_path: str | None = None, **options: str) -> None:
-    """Put events on the stream: ``partition_key`` and the payload bytes.
+def publish(
+    events: DataFrame, load_date: dt.date, stream_format: str, stream_path: str | None = None, **options: str
+) -> None:
+    """Put events on the stream, in the shape of ``schemas.STREAM_RECORDS``.
 
     With ``kafka`` the key and value columns are named as that sink wants;
     file formats append to ``stream_path``.  Re-publishing appends again: the
     stream keeps duplicates, and consumers see every copy.
     """
-    rows = envelope.to_stream_rows(events)
+    rows = envelope.to_stream_rows(events, load_date)
     if stream_format == "kafka":
         rows = rows.select(F.col("partition_key").alias("key"), F.col("data").alias("value"))
     writer = rows.write.format(stream_format).options(**options).mode("append")
@@ -140,7 +142,7 @@ def ingest_feeds(
             continue
         checked = stage_checked(spark, lines, feed, f"{root}/checked")
         good = validation.accepted(checked, feed)
-        publish(envelope.encode_events(good, feed), stream_format, stream_path, **(stream_options or {}))
+        publish(envelope.encode_events(good, feed), load_date, stream_format, stream_path, **(stream_options or {}))
         archive_write(good, feed, f"{root}/archive", load_date)
         write_dated(validation.rejected(checked).drop("feed"), f"{root}/rejects/feed={feed}", load_date)
         counts.append(

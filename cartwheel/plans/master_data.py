@@ -14,8 +14,10 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.operators import dimensions
 
@@ -82,3 +84,37 @@ def load_master_data(
             warehouse.append(written, table)
         report.append((table, written.count()))
     return spark.createDataFrame(report, "table_name string, rows bigint")
+
+
+def column_report(
+    spark: SparkSession, extracts: dict[str, DataFrame | None], lake_root: str, load_date: dt.date, tables: list[str]
+) -> DataFrame:
+    """Per column of the loaded tables: rows, filled and distinct values, and values that could not be read.
+
+    A value is unreadable if the table holds NULL where the extract held
+    text.  Such rows are found by building the table again from only those
+    extract rows that have text in the column.
+    """
+    def report(table: str) -> DataFrame:
+        needs, build, _ = TABLES[table]
+        loaded = spark.read.parquet(partition_path(f"{lake_root.rstrip('/')}/{lake_name(table)}", load_date))
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in loaded.columns])
+        values = loaded.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        counts = values.groupBy("column_name").agg(
+            F.sum("n").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"),
+            F.count("value").alias("distinct_values"),
+        )
+        lost = spark.createDataFrame([(c,) for c in loaded.columns], "column_name string").withColumn("lost", F.lit(0).cast("bigint"))
+        main, *others = [extracts[n] for n in needs]
+        for column, kind in loaded.dtypes:
+            if kind != "string":
+                built = build(main.filter(F.col(column).isNotNull()), *others).filter(F.col(column).isNull())
+                lost = lost.unionByName(built.agg(F.lit(column).alias("column_name"), F.count(F.lit(1)).alias("lost")))
+        unreadable = lost.groupBy("column_name").agg(F.sum("lost").alias("unreadable"))
+        return unreadable.join(counts, "column_name", "left").select(
+            F.lit(table).alias("table_name"), "column_name",
+            *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "filled", "distinct_values", "unreadable")],
+        )
+
+    return reduce(DataFrame.unionByName, map(report, tables))

@@ -7,6 +7,7 @@ downstream reach the Parquet scan.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,17 +62,16 @@ def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_csv_extract(spark: SparkSession, path: str, name: str) -> DataFrame | None:
     """A header CSV extract with every column read as text; a missing file gives None.
 
-    Quoted values may hold commas and doubled quotes.  Reading as text keeps
+    Quoted values may hold commas, line breaks and doubled quotes, so a file
+    is read by one task; split large extracts over several files.  Columns go
+    by the header's names, and an empty field is NULL.  Reading as text keeps
     leading zeros in identifiers.
     """
     if not path_exists(spark, path):
         log.warning("extract %s not found at %s; skipped", name, path)
         return None
-    df = (
-        spark.read.option("header", True).option("quote", '"').option("escape", '"')
-        .option("multiLine", True).schema(schemas.extract_schema(name)).csv(path)
-    )
-    return df
+    rows = spark.read.options(header=True, quote='"', escape='"', multiLine=True, inferSchema=False).csv(path)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
 def read_stream_records(spark: SparkSession, folder: str, name: str = "stream_records") -> DataFrame:
@@ -101,3 +101,11 @@ def read_feed_files(spark: SparkSession, paths: list[str] | str, feed: str) -> D
     return lines.select(
         F.lit(feed).alias("feed"), "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )
+
+
+def read_feed_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of all feeds from CSV files in one subfolder per feed (``orders/``, ``payments/`` ...)."""
+    present = [feed for feed in schemas.FEEDS if path_exists(spark, f"{root}/{feed}")]
+    if not present:
+        raise FileNotFoundError(f"no feed folder under {root}")
+    return reduce(DataFrame.unionByName, [read_feed_files(spark, f"{root}/{feed}", feed) for feed in present])

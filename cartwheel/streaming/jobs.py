@@ -10,32 +10,39 @@ as ``"30 seconds"``, or None to drain what is available and stop.
 from __future__ import annotations
 
 import logging
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel import schemas
-from cartwheel.functions import calendar_date
+from cartwheel.functions import calendar_date, strip_ws
 from cartwheel.operators import dimensions, facts
 from cartwheel.operators.decode import decode_records, entity_rows, one_per_id
 from cartwheel.sources.tables import path_exists
 from cartwheel.streaming.source import start
-from cartwheel.streaming.store import DEFAULT_BUCKETS, ORDER_ENTITIES, EntityStore, order_bucket
+from cartwheel.streaming.store import (
+    DEFAULT_BUCKETS, ORDER_ENTITIES, EntityStore, newest_versions, order_bucket, read_versions, write_version,
+)
 
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER = "30 seconds"
 
 
-def _run(query, timeout_s: float | None) -> None:
-    """Wait for a started query; stop it once the timeout passes, raise its error if any."""
-    finished = query.awaitTermination(timeout_s) if timeout_s is not None else query.awaitTermination()
-    if not finished:
-        log.warning("stopped after %s s with input left; tables built now lack the records not yet read", timeout_s)
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+def _run(timeout_s: float | None, *queries) -> None:
+    """Wait for started queries; stop them all once the timeout passes or one fails, and raise its error."""
+    end = None if timeout_s is None else time.monotonic() + timeout_s
+    try:
+        while any(not query.awaitTermination(1) for query in queries):
+            if end is not None and time.monotonic() > end:
+                log.warning("stopped after %s s with input left; tables built now lack the records not yet read", timeout_s)
+                break
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def echo_to_console(stream: DataFrame, entity: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER):
@@ -68,6 +75,17 @@ def _touched_buckets(store: EntityStore, decoded: DataFrame) -> list[int]:
     return sorted(r.b for r in rows)
 
 
+def _landing(spark: SparkSession, stream: DataFrame, store: EntityStore, checkpoint: str, trigger: str | None):
+    """Start the query that lands every micro-batch in the entity tables."""
+    store.ensure(spark)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            _land(store, batch, batch_id).unpersist()
+
+    return start(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint), trigger)
+
+
 def demultiplex(
     spark: SparkSession,
     stream: DataFrame,
@@ -79,15 +97,7 @@ def demultiplex(
 ) -> EntityStore:
     """Fan the stream out into the seven entity tables, reading it once per batch."""
     store = EntityStore(store_root, buckets)
-    store.ensure(spark)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        _land(store, batch, batch_id).unpersist()
-
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    _run(start(writer, trigger), timeout_s)
+    _run(timeout_s, _landing(spark, stream, store, checkpoint, trigger))
     return store
 
 
@@ -134,6 +144,15 @@ def read_fact_inventory(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(schemas.STAR["fact_inventory"]).parquet(sink)
 
 
+def _keep_versions(state: DataFrame, rows_of: Callable[[DataFrame], DataFrame], root: str, checkpoint: str, trigger: str | None):
+    """Start a query that writes new rows for just the orders whose running state a batch changed."""
+    def each_batch(changed: DataFrame, batch_id: int) -> None:
+        write_version(rows_of(changed), root, batch_id)
+
+    writer = state.writeStream.outputMode("update").foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return start(writer, trigger)
+
+
 def stream_fact_orders(
     spark: SparkSession,
     stream: DataFrame,
@@ -145,33 +164,72 @@ def stream_fact_orders(
     timeout_s: float | None = None,
     buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Keep ``fact_orders`` current: every batch rebuilds the order buckets it touched.
-
-    A child that arrives before its order waits in its entity table and
-    joins when the order lands; a newer version of an order replaces its
-    rows; an order's NULL-product row goes once its first line arrives.
-    Rebuilding whole buckets from the landed tables makes each batch
-    idempotent, so replays and restarts give the same table.  More
-    ``buckets`` means a batch rebuilds a smaller share of the history, at the
-    cost of more (smaller) files per batch.
+    """Keep ``fact_orders`` current: every batch writes the orders it touched and no others.
+
+    The stream carries one small state per order (``facts.order_state``), so
+    a batch costs what its own records cost, however long the history.  A
+    child that arrives before its order waits in that state; a newer version
+    of an order replaces its rows; an order's NULL-product row goes once its
+    first line arrives.  A second query lands the records in the entity
+    tables.  Both keep their place under ``checkpoint``.
     """
     store = EntityStore(store_root, buckets)
-    store.ensure(spark)
-    shipments = staged_shipments
+    landing = _landing(spark, stream, store, f"{checkpoint}/entities", trigger)
+    state = facts.order_state(decode_records(stream))
+    keeping = _keep_versions(
+        state, lambda changed: facts.fact_orders_from_state(changed, staged_shipments), fact_root, f"{checkpoint}/orders", trigger
+    )
+    _run(timeout_s, landing, keeping)
+    return newest_versions(spark, fact_root, schemas.STAR["fact_orders"])
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        decoded = _land(store, batch, batch_id)
-        touched = _touched_buckets(store, decoded)
-        decoded.unpersist()
-        log.info("batch %d touched %d of %d order buckets", batch_id, len(touched), store.buckets)
-        if touched:
-            rebuild_fact_orders(spark, store, shipments, fact_root, touched)
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    _run(start(writer, trigger), timeout_s)
-    return read_fact_orders(spark, fact_root)
+NOTIFICATION = schemas.struct(
+    ("OrderID", schemas.S), ("Status", schemas.S), ("StatusDate", T.DateType()), ("CustomerID", schemas.S), ("Email", schemas.S),
+)
+
+
+def _notifications(changed: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per status of each changed order that has arrived, with the customer's address."""
+    address = F.nullif(strip_ws("Email"), F.lit(""))
+    emails = customers.groupBy("CustomerID").agg(F.min(address).alias("Email"))
+    steps = changed.filter(F.col("_o").isNotNull()).select("OrderID", F.col("_o.CustomerID").alias("CustomerID"), F.inline("_steps"))
+    dated = steps.groupBy("OrderID", "CustomerID", "Status").agg(F.min("StatusDate").alias("StatusDate"))
+    return dated.join(emails, "CustomerID", "left").select(*NOTIFICATION.fieldNames())
+
+
+def status_notifications(
+    spark: SparkSession,
+    stream: DataFrame,
+    customers: DataFrame,
+    sink: str,
+    checkpoint: str,
+    trigger: str | None = DEFAULT_TRIGGER,
+    timeout_s: float | None = None,
+) -> DataFrame:
+    """Keep one notification per order and status, with its earliest date and the customer's address.
+
+    A status that arrives before its order waits in the order's state.  A
+    re-sent status or a newer order version updates the notification but
+    makes no second one: a mailer sends ``due_notifications`` of each batch.
+    """
+    step = F.struct("Status", calendar_date("StatusDate").alias("StatusDate"))
+    kind = F.col("record_type")
+    records = decode_records(stream).filter(kind.isin("orders", "order_status_history") & F.col("OrderID").isNotNull())
+    state = records.groupBy("OrderID").agg(
+        F.max(F.when(kind == "orders", F.struct("arrival_ts", "sequence_number", "CustomerID"))).alias("_o"),
+        F.collect_set(F.when((kind == "order_status_history") & F.col("Status").isNotNull(), step)).alias("_steps"),
+    )
+    _run(timeout_s, _keep_versions(state, lambda changed: _notifications(changed, customers), sink, checkpoint, trigger))
+    return newest_versions(spark, sink, NOTIFICATION)
+
+
+def due_notifications(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
+    """The notifications that first became due in one batch; over all batches, each comes once."""
+    rows = read_versions(spark, sink, NOTIFICATION).filter(F.col("batch_id") <= batch_id)
+    earlier = rows.filter(F.col("batch_id") < batch_id).select("OrderID", "Status")
+    return rows.filter(F.col("batch_id") == batch_id).drop("batch_id").join(earlier, ["OrderID", "Status"], "left_anti").select(
+        *NOTIFICATION.fieldNames()
+    )
 
 
 def stream_fact_inventory(
@@ -195,7 +253,7 @@ def stream_fact_inventory(
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    _run(start(writer, trigger), timeout_s)
+    _run(timeout_s, start(writer, trigger))
 
 
 # The dashboard keeps per-bucket partial figures.  Every order, with its
@@ -316,7 +374,7 @@ def stream_dashboard(
             refresh_dashboard(spark, store, products, dash_root, touched)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    _run(start(writer, trigger), timeout_s)
+    _run(timeout_s, start(writer, trigger))
     if not path_exists(spark, f"{dash_root}/kpi"):
         refresh_dashboard(spark, store, products, dash_root, [])
     return spark.read.parquet(f"{dash_root}/kpi")
@@ -364,22 +422,12 @@ def stream_to_facts(
 
 def append_fact_inventory(decoded: DataFrame, products_dim: DataFrame, fact_root: str, batch_id: int) -> None:
     """Write one batch's enriched stock readings under its own ``batch_id`` partition (replay-safe)."""
-    rows = facts.fact_inventory(entity_rows(decoded, "inventory"), products_dim)
-    (
-        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(fact_root)
-    )
+    write_version(facts.fact_inventory(entity_rows(decoded, "inventory"), products_dim), fact_root, batch_id)
 
 
 def read_batched_fact_inventory(spark: SparkSession, fact_root: str) -> DataFrame:
     """The inventory fact kept by ``stream_warehouse``, without its batch partition column."""
-    if not path_exists(spark, fact_root):
-        return spark.createDataFrame([], schemas.STAR["fact_inventory"])
-    schema = T.StructType(schemas.STAR["fact_inventory"].fields + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(fact_root).drop("batch_id")
+    return read_versions(spark, fact_root, schemas.STAR["fact_inventory"]).drop("batch_id")
 
 
 def stream_warehouse(
@@ -419,7 +467,7 @@ def stream_warehouse(
             refresh_dashboard(spark, store, products, f"{root}/dashboard", touched)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    _run(start(writer, trigger), timeout_s)
+    _run(timeout_s, start(writer, trigger))
     if not path_exists(spark, f"{root}/dashboard/kpi"):
         refresh_dashboard(spark, store, products, f"{root}/dashboard", [])
     out = {

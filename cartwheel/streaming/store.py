@@ -10,7 +10,7 @@ rebuild of some orders reads only their buckets (partition pruning).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,3 +103,30 @@ class EntityStore:
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
+
+
+# Tables of orders kept as versions: a batch writes all rows of each order it
+# touched, and readers take each order's newest batch.
+
+def write_version(rows: DataFrame, root: str, batch_id: int) -> None:
+    """Write one batch's rows under its own ``batch_id`` partition (replay-safe)."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id")
+        .parquet(root)
+    )
+
+
+def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All written rows with their ``batch_id``; empty until a batch has written some."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(full).parquet(root) if path_exists(spark, root) else spark.createDataFrame([], full)
+
+
+def newest_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of each order's newest version."""
+    newest = F.max("batch_id").over(Window.partitionBy("OrderID"))
+    rows = read_versions(spark, root, schema).withColumn("_newest", newest)
+    return rows.filter("batch_id = _newest").select(*schema.fieldNames())

@@ -61,7 +61,8 @@ def test_replayed_batch_changes_nothing(spark, smoke, scratch):
     decoded = decode.decode_records(recs)
     store.write_batch(decoded, 0)
     store.write_batch(decoded, 0)
-    sjobs.rebuild_fact_orders(spark, store, ship, f"{scratch}/fact", list(range(store.buckets)))
+    for _ in range(2):
+        sjobs.rebuild_fact_orders(spark, store, ship, f"{scratch}/fact", list(range(store.buckets)))
     got = sjobs.read_fact_orders(spark, f"{scratch}/fact").collect()
     assert multiset(got) == multiset(batch_fact(spark, recs, ship).collect())
     assert store.entity(spark, "orders").count() == decode.entity(recs, "orders").count()
@@ -151,6 +152,13 @@ def test_late_detail_and_newer_version_replace_rows(spark, scratch):
     second.write.parquet(f"{scratch}/in/002")
     out = sjobs.stream_fact_orders(spark, stream(spark, f"{scratch}/in"), ship, **args).collect()
     assert [(r.ProductID, r.OrderStatus) for r in out] == [("p", "Shipped")]
+    # A batch that touches one order writes that order's rows only.
+    time.sleep(0.05)
+    records(spark, [{"OrderID": "2", "CustomerID": "7", "record_type": "orders"}]).write.parquet(f"{scratch}/in/003")
+    out = sjobs.stream_fact_orders(spark, stream(spark, f"{scratch}/in"), ship, **args)
+    assert sorted(r.OrderID for r in out.collect()) == ["1", "2"]
+    written = spark.read.parquet(f"{scratch}/fact").groupBy("batch_id").agg(F.collect_set("OrderID").alias("ids"))
+    assert written.orderBy(F.desc("batch_id")).first().ids == ["2"]
 
 
 
@@ -181,3 +189,25 @@ def test_one_query_keeps_every_output(spark, smoke, scratch):
         expected = multiset(df.collect())
         assert multiset(out[name].collect()) == expected, name
         assert multiset(again[name].collect()) == expected, name
+
+
+def test_each_notification_is_due_once(spark, scratch):
+    import datetime as dt
+
+    from tests.helpers import extract, records
+
+    # Made-up customers and batches: a status before its order, then the order, then the status again.
+    customers = extract(spark, "shop_customers", [("7", "A", " b@x ", None, None), ("7", "A", "c@x", None, None), ("8", "B", " ", None, None)])
+    status = {"record_type": "order_status_history", "OrderID": "1", "Status": "Shipped", "StatusDate": "2026-01-09"}
+    batches = [
+        [status], [{"record_type": "orders", "OrderID": "1", "CustomerID": "7"}],
+        [{**status, "StatusDate": "2026-1-8"}, {**status, "Status": "Late", "StatusDate": "?"}, {**status, "OrderID": "9"}],
+    ]
+    for n, batch in enumerate(batches):
+        records(spark, batch).coalesce(1).write.parquet(f"{scratch}/in/{n}")
+        time.sleep(0.05)
+        for _ in range(2):  # the second run starts again from the checkpoint and finds nothing new
+            out = sjobs.status_notifications(spark, stream(spark, f"{scratch}/in"), customers, f"{scratch}/out", f"{scratch}/ckpt", trigger=None)
+    assert sorted(map(tuple, out.collect())) == [("1", "Late", None, "7", "b@x"), ("1", "Shipped", dt.date(2026, 1, 8), "7", "b@x")]
+    due = [[r.Status for r in sjobs.due_notifications(spark, f"{scratch}/out", n).collect()] for n in range(3)]
+    assert due == [[], ["Shipped"], ["Late"]]
