@@ -152,20 +152,27 @@ class Lattice:
         row = np.repeat(np.arange(len(texts)), counts)
         number = np.arange(len(state)) - np.repeat(np.cumsum(counts) - counts, counts)
         seed = _mixed(seeds.astype(np.int64).view(np.uint64)[row] ^ _mixed(number.astype(np.uint64)))
-        word, step, drawn = np.arange(len(state)), 0, []
+        # In order of their states, the words' searches stay close to each other in memory.
+        word = np.argsort(state)
+        state, step, drawn = state[word], 0, []
         while len(word):
             # 30 random bits, so that the sum stays below the next state's number
             chance = (_mixed(seed[word] + np.uint64(step)) >> np.uint64(34)).astype(float) / 2**30
             choice = np.searchsorted(self.reach, state + chance, side="right")
-            drawn.append((word, np.full(len(word), step), self.piece[choice]))
+            drawn.append((word, self.piece[choice]))
             state = self.before[choice]
             word, state, step = word[state >= 0], state[state >= 0], step + 1
         if not drawn:
             return [np.empty(0, dtype=np.int32) for _ in texts]
-        word, steps, piece = (np.concatenate(a) for a in zip(*drawn))
-        order = np.lexsort((-steps, word))
-        piece, owner = piece[order], row[word[order]]
-        out = np.split(piece, np.cumsum(np.bincount(owner, minlength=len(texts)))[:-1])
+        # A word's pieces were drawn from its end: step k goes k places before its last.
+        sizes = np.zeros(len(row), dtype=np.int64)
+        for word, _ in drawn:
+            sizes[word] += 1
+        last, piece = np.cumsum(sizes) - 1, np.empty(sizes.sum(), dtype=np.int32)
+        for step, (word, chosen) in enumerate(drawn):
+            piece[last[word] - step] = chosen
+        bounds = np.r_[0, last + 1][np.cumsum(counts)[:-1]]
+        out = np.split(piece, bounds)
         return [self._spelt(ids) if len(ids) and ids.min() < 0 else ids for ids in out]
 
     def _spelt(self, ids: np.ndarray) -> np.ndarray:
