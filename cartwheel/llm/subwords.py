@@ -28,7 +28,7 @@ UNIT = re.compile(r" *[^ \n]+| +|\n")
 #: Weight of a character spelt in bytes, far below that of any piece.
 SPELT = 1e-9
 #: Characters whose words are drawn together, and lattice states that a worker keeps.
-TOGETHER, KEPT_STATES = 1 << 21, 4_000_000
+TOGETHER, KEPT_STATES = 1 << 20, 2_000_000
 
 
 class Lattice:
