@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from cartwheel import jobs
+from cartwheel import jobs, schemas
 from cartwheel.operators import decode, envelope, validation
 from cartwheel.plans import ingest
 from cartwheel.plans.master_data import load_master_data
@@ -46,11 +46,8 @@ def test_published_events_decode_back_to_validated_rows(spark, sf001, scratch):
         good = validation.validated(lines, feed)
         events = envelope.encode_events(good, feed)
         assert events.filter(~F.col("partition_key").isin(*[str(i) for i in range(1, 11)])).count() == 0
-        ingest.publish(events, "parquet", f"{scratch}/stream")
-        as_records = spark.read.parquet(f"{scratch}/stream").select(
-            F.lit("0").alias("sequence_number"), "partition_key",
-            F.lit(dt.datetime(2026, 12, 31)).cast("timestamp_ntz").alias("arrival_ts"), "data",
-        )
+        ingest.publish(events, LOAD, "parquet", f"{scratch}/stream")
+        as_records = spark.read.schema(schemas.STREAM_RECORDS).parquet(f"{scratch}/stream")
         cols = [c for c in good.columns if c not in ("file_name", "line_no")]
         back = decode.entity(as_records, feed).select(*cols)
         assert multiset(back.collect()) == multiset(good.select(*cols).collect()), feed
