@@ -4,6 +4,7 @@ Validated values are replaced by others of the same format: card numbers stay va
 numbers, addresses stay addresses, dates stay dates.  A value is numbered within the set of all
 values of its format, and a keyed Feistel network permutes that set.  Equal values therefore get
 equal pseudonyms in every document, whatever their punctuation, and whoever has the key can undo them.
+Only a number with other digits a space or hyphen away may get another one, if the first could be misread there.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from hashlib import blake2b
 from math import isqrt
@@ -76,20 +78,56 @@ def luhn_digit(digits: str) -> str:
     return str(-sum(doubled) % 10)
 
 
-def _card(value: str, key: bytes, undo: bool) -> str | None:
+def _is_card(value: str) -> bool:
+    digits = _digits(value)
+    return luhn_digit(digits[:-1]) == digits[-1]
+
+
+def _card(value: str, key: bytes, undo: bool) -> str:
     digits = _digits(value)
-    if not 13 <= len(digits) <= 19 or luhn_digit(digits[:-1]) != digits[-1]:
-        return None
     body = _symbols(digits[:-1], [string.digits] * (len(digits) - 1), key, "card", undo)
     return _refill(value, string.digits, body + luhn_digit(body))
 
 
-def _phone(value: str, key: bytes, undo: bool) -> str | None:
+def _card_places(run: str) -> list[tuple[int, int, int]]:
+    """Start, end and rank of all whole digit groups that can be a card number; the best rank is 0.
+
+    Undivided numbers come first, then usual layouts.  Groups of one or two digits
+    only belong to a number that fills the whole run: beside others they are dates and the like.
+    """
+    groups, places = [m.span() for m in re.finditer(r"\d+", run)], []
+    for i, (start, _) in enumerate(groups):
+        sizes: list[int] = []
+        for first, end in groups[i:]:
+            sizes.append(end - first)
+            if sum(sizes) > 19:
+                break
+            if sum(sizes) >= 13 and (min(sizes) > 2 or len(sizes) == len(groups)):
+                marks = set(run[start:end]) - set(string.digits)
+                rank = 0 if len(sizes) == 1 else 1 if tuple(sizes) in CARD_GROUPS else 1 + len(marks) + (min(sizes) < 3)
+                places.append((start, end, rank))
+    return places
+
+
+def _cards(run: str, places: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The places of valid card numbers; of valid numbers that overlap, the one of the best rank."""
+    covered, found = bytearray(len(run)), []
+    for start, end, rank in sorted(places, key=_order):
+        if not any(covered[start:end]) and _is_card(run[start:end]):
+            covered[start:end] = b"x" * (end - start)
+            found.append((start, end, rank))
+    return found
+
+
+def _order(place: tuple[int, int, int]) -> tuple[int, int, int]:
+    start, end, rank = place
+    return rank, start, -end
+
+
+def _phone(value: str, key: bytes, undo: bool) -> str:
     digits, country = _digits(value), 0
     if value[0] == "+":
         country = len(re.match(r"\+(\d{1,3})", value)[1])
-    if not 9 <= len(digits) <= 15:
-        return None
     national = _symbols(digits[country:], [string.digits] * (len(digits) - country), key, "phone", undo)
     return _refill(value, string.digits, digits[:country] + national)
 
@@ -162,12 +200,22 @@ KINDS: dict[str, tuple[str, Callable]] = {
     "ip": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _ip),
     "date": (r"(?<![\d./-])(?:\d{4}(?P<y>[-/.])\d{1,2}(?P=y)\d{1,2}|\d{1,2}(?P<d>[-/.])\d{1,2}(?P=d)\d{4})(?![-/]?\d)", _date),
     "social": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social),
-    "card": (r"(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d)", _card),
-    "phone": (r"(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{3,4}(?![ .-]?\d)|(?<!\w)\+\d{9,15}(?!\d)", _phone),
 }
-
-
 PERSONAL = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in KINDS.items()))
+#: Digit groups, one space or hyphen apart, that are long enough for a card number.
+RUN = re.compile(r"\d(?:[ -]?\d){12,}")
+#: Usual groups of card numbers.
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 4, 4, 4, 3)}
+#: Phone numbers that are marked as such, or in the layout 3-3-4, may have another number a space away.
+#: Other groups count if no number follows; runs as long as card numbers are none.
+PHONE = re.compile(
+    r"(?<!\w)(?:(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\))[ .-]\d{3,4}[ .-]\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?![.-]?\d)"
+    r"|(?<!\w)\+\d{9,15}(?!\d)"
+    r"|(?P<other>(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d))"
+    r"|(?<!\w)\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}(?![ .-]?\d)"
+)
+#: Phone numbers rank after all card numbers.
+PHONE_RANK = 9
 #: Texts without any of these hold nothing to replace.
 HINT = re.compile(r"[0-9@]|password|secret|token|api_key")
 
@@ -176,16 +224,60 @@ def replace_personal(text: str | None, key: bytes, undo: bool = False) -> tuple[
     """The text with pseudonyms, and how many values were replaced; ``undo`` turns them back."""
     if text is None or not HINT.search(text):
         return text, 0
-    count = 0
+    found: list[tuple[int, int, str]] = []
+
+    # What one search has read is blotted out for the next, so that it is no neighbour to other numbers.
+    def kinds(match: re.Match) -> str:
+        new = next(change for kind, (_, change) in KINDS.items() if match[kind] is not None)(match[0], key, undo)
+        if new is not None:
+            found.append((*match.span(), new))
+        return "x" * len(match[0])
 
-    def new(match: re.Match) -> str:
-        nonlocal count
-        kind = next(k for k in KINDS if match[k] is not None)
-        found = KINDS[kind][1](match[0], key, undo)
-        count += found is not None
-        return match[0] if found is None else found
+    found += _numbers(PERSONAL.sub(kinds, text), key, undo)
+    parts, at = [], 0
+    for start, end, new in sorted(found):
+        parts += [text[at:start], new]
+        at = end
+    return "".join([*parts, text[at:]]), len(found)
 
-    return PERSONAL.sub(new, text), count
+
+def _numbers(text: str, key: bytes, undo: bool) -> list[tuple[int, int, str]]:
+    """Start, end and pseudonym of card and phone numbers.
+
+    A pseudonym that would change which digits beside it form a card number is permuted
+    again.  The same numbers are therefore found when undoing, which goes backwards.
+    """
+    places, cards = [], []
+
+    def blot(match: re.Match) -> str:
+        run, start = match[0], match.start()
+        near = _card_places(run)
+        places.extend((start + a, start + b, rank) for a, b, rank in near)
+        chosen = sorted(_cards(run, near))
+        cards.extend((start + a, start + b, rank) for a, b, rank in chosen)
+        parts, at = [], 0
+        for a, b, _ in chosen:
+            parts += [run[at:a], "x" * (b - a)]
+            at = b
+        return "".join([*parts, run[at:]])
+
+    rest = RUN.sub(blot, text)
+    phones = [(*m.span(), PHONE_RANK) for m in PHONE.finditer(rest) if m["other"] is None and 9 <= len(_digits(m[0])) <= 15]
+    if not cards and not phones:
+        return []
+    numbers, chars, out = [*cards, *phones], list(text), []
+    for place in reversed(numbers) if undo else numbers:
+        start, end, rank = place
+        near = places[bisect_left(places, (start - 37,)) : bisect_left(places, (end,))]  # 19 digits have 18 marks
+        better = [slice(a, b) for a, b, r in near if b > start and _order((a, b, r)) < _order(place)]
+        before, value = [_is_card("".join(chars[s])) for s in better], "".join(chars[start:end])
+        while True:
+            value = (_phone if rank == PHONE_RANK else _card)(value, key, undo)
+            chars[start:end] = value
+            if all(_is_card("".join(chars[s])) == b for s, b in zip(better, before)):
+                break
+        out.append((start, end, value))
+    return out
 
 
 def pseudonymised(text: Column | str, key: str, undo: bool = False) -> Column:

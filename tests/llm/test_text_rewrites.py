@@ -108,6 +108,29 @@ def test_equal_values_stay_linked_and_other_numbers_stay():
     assert pseudonyms.replace_personal(None, KEY) == (None, 0)
 
 
+def test_numbers_beside_others_are_replaced():
+    card, other, phone, host = "4000038985693383", "5500000000000004", "+1 (826) 555-4081", "190.137.223.204"  # made up
+    spaced = "4000 0389 8569 3383"
+    for values, beside in [
+        ([card, other], ""), ([card], "123"), ([card], "12"), ([spaced], "123"), ([spaced, "5500 0000 0000 0004"], ""), ([phone, host], ""),
+        ([phone, card], ""), (["415 555 2671", "415 555 2672"], ""), (["415-555-2671"], "12"), ([spaced, "2027-12-01"], ""),
+    ]:
+        for parts in ([*values, beside], [beside, *values]):
+            text = " ".join(parts).strip()
+            new, count = pseudonyms.replace_personal(text, KEY)
+            assert count == len(values) and not any(v in new for v in values) and beside in new.split(" ") + [""]
+            assert pseudonyms.replace_personal(new, KEY, undo=True) == (text, count)
+    assert pseudonyms.replace_personal(f"{card} 123", KEY)[0] == pseudonyms.replace_personal(card, KEY)[0] + " 123"
+
+
+def test_number_tables_can_be_undone():
+    rng = np.random.default_rng(5)
+    for low, high in ((0, 10), (100, 1000), (1000, 10_000), (0, 10_000)):
+        text = " ".join(map(str, rng.integers(low, high, 2000)))
+        new, count = pseudonyms.replace_personal(text, KEY)
+        assert pseudonyms.replace_personal(new, KEY, undo=True) == (text, count)
+
+
 def test_permutation_is_one_to_one():
     for size in (1, 2, 97, 1000):
         assert sorted(pseudonyms.permute(i, size, KEY, "t") for i in range(size)) == list(range(size))
