@@ -1,7 +1,7 @@
 """Toxicity by the nearest labelled examples under exact TF-IDF cosine.
 
-Fitting picks the words and word beginnings that mark toxic examples and weighs them by
-inverse document frequency; all words together are one more term of small weight, so
+Fitting picks all words and word beginnings that mark toxic examples and weighs them by
+inverse document frequency among all documents; all words together are one more term of small weight, so
 that one chance hit in a long text does not look like a short insult.  Examples with equal
 vectors become one, with the share of toxic ones among them as its label.  The inverted
 index keeps them in blocks, with each term's largest weight per block.  A search adds up those
@@ -123,15 +123,15 @@ def _vector(counts: dict[int, int], idf: np.ndarray) -> tuple[np.ndarray, np.nda
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    max_examples: int = 20_000, max_terms: int = 2_000, min_association: float = 30.0, all_words: float = 0.01,
+    max_examples: int = 20_000, min_association: float = 30.0, all_words: float = 0.01,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
     ``labels(doc_id, label)`` marks toxic documents with 1.  A term is used if it is more
     frequent in toxic examples and its chi-square association with the label reaches
-    ``min_association``; of those, the ``max_terms`` strongest.  ``all_words`` is the
-    weight of a word that is none of them.  Rows with a null id or label are left out.
-    Without examples every score is 0.
+    ``min_association``.  ``all_words`` is the weight of a word that is no such term.  Copies of
+    an example count once, or all words of one much copied toxic text would look toxic.
+    Examples with a null id or label are left out.  Without examples every score is 0.
     """
     chosen = (
         labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label").distinct()
@@ -139,7 +139,8 @@ def fit_toxicity(
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     # At most max_examples pairs of numbers, so broadcasting them is safe at any input size.
-    sample = written(texts.join(F.broadcast(chosen), "doc_id"), "toxicity")
+    labelled = texts.join(F.broadcast(chosen), "doc_id").groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+    sample = written(labelled, "toxicity")
     totals = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
 
@@ -161,10 +162,11 @@ def fit_toxicity(
                              F.sum(F.col("n") * (1 - F.col("label"))).cast("double").alias("clean"))
         .withColumn("association", F.when(together > 0, apart / together))
         .where((F.col("association") >= min_association) & (a * clean > b * toxic))
-        .orderBy(F.desc("association"), "term").limit(max_terms).collect()
+        .orderBy(F.desc("association"), "term").select("term").collect()
     )
-    idf = [np.log((1 + toxic + clean) / (1 + r["toxic"] + r["clean"])) + 1 for r in picked]
-    index = ToxicityModel({r["term"]: i for i, r in enumerate(picked)}, np.array([*idf, all_words]), *[np.empty(0)] * 6)
+    terms = {r["term"]: i for i, r in enumerate(picked)}
+    idf = np.append(_inverse_frequencies(texts, terms), all_words)
+    index = ToxicityModel(terms, idf, *[np.empty(0)] * 6)
 
     def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -176,6 +178,23 @@ def fit_toxicity(
     return _indexed(index, found)
 
 
+def _inverse_frequencies(texts: DataFrame, terms: dict[str, int]) -> np.ndarray:
+    """Each term's inverse document frequency among all texts."""
+    index = ToxicityModel(terms, *[np.empty(0)] * 7)
+
+    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                found.update(index.counts(text).keys())  # with the place of all words, which every text has
+        yield pd.DataFrame({"place": list(found), "n": list(found.values())}, dtype="int64")
+
+    counts = np.zeros(len(terms) + 1)
+    for r in texts.select("text").mapInPandas(held, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        counts[r["place"]] = r["n"]
+    return np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1
+
+
 def _indexed(index: ToxicityModel, examples: list) -> ToxicityModel:
     """Merge examples of equal vectors and lay their weights out by term and block."""
     merged: dict[tuple, list] = {}

@@ -57,6 +57,21 @@ def test_toxicity_finds_held_out_insults_and_searches_exactly(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).judge("anything")[0] == 0
 
 
+def test_a_copied_text_does_not_hide_toxic_words(spark):
+    rows = toxic_corpus(random.Random(5), 600)
+    letters = "abcdefghijklmnop"
+    long = " ".join(letters[i >> 8] + letters[i >> 4 & 15] + letters[i & 15] for i in range(2500))
+    copies = [(1000 + i, long, 1) for i in range(200)]
+    docs = spark.createDataFrame([r[:2] for r in rows + copies], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows[:400] + copies], "doc_id long, label int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert {"grobnik", "zwartling", "plomper"} <= set(model.terms)
+    assert np.mean([(model.judge(text)[0] >= 0.3) == bool(bad) for _, text, bad in rows[400:]]) > 0.98
+    # Unlabelled documents count for the weights too
+    held = sum("grobnik" in text.lower() for _, text, _ in rows)
+    assert np.isclose(model.idf[model.terms["grobnik"]], np.log(801 / (1 + held)) + 1)
+
+
 def test_edit_fingerprints_follow_edits(spark):
     rng = random.Random(3)
     a, b = prose(rng, 400), prose(rng, 400)
