@@ -4,14 +4,16 @@ A page's text nodes are grouped by their path of tags from the root.  For each p
 length and the punctuation per node are smoothed over neighbouring paths and multiplied: article
 paragraphs are long and punctuated, menus and notices are neither.  Paths over the threshold are
 content; the article is the marked article element with most of the content's text or, on pages
-without one, the smallest section that holds all of it.  Parts that are
-marked as something else (menus, forms, adverts, reader comments and so on) never count.
+without one, the smallest section that holds all of it.  Parts whose tag says that they are
+something else (menus, forms and so on) never count.  Parts that only their names mark so (adverts,
+reader comments) do not either, unless they hold an article or most of the content: names such as
+"with-sidebar" are given to whole pages too.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -40,32 +42,37 @@ APART_WORDS = frozenset(
     "notices popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
     "widget toolbar pagination pager search contentinfo complementary".split()
 )
+#: Names of reader comments, which can be longer than the article.
+REPLIES = frozenset("comment comments reply replies disqus".split())
 #: Elements that a new element of the same line ends.
 CLOSED_BY = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 WORDS, PUNCTUATION = re.compile(r"[a-z]+"), re.compile(r"[.,;:!?。，、]")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "apart")
-
-    def __init__(self, tag: str, parent: _Element | None, apart: bool):
-        self.tag, self.parent, self.apart = tag, parent, apart
+    __slots__ = ("tag", "parent", "path", "apart", "names", "named", "article", "main", "held")
+
+    def __init__(self, tag: str, parent: _Element | None, apart: bool, names: str = ""):
+        self.tag, self.parent, self.apart, self.names = tag, parent, apart, names
+        #: The innermost element around this one, or itself, whose names mark it as no part of the article.
+        self.named: _Element | None = self if names else parent and parent.named
+        #: Whether it holds an article or main element, or a main element, and how much of the content's text.
+        self.article, self.main, self.held = False, False, 0
         self.path = f"{parent.path}/{tag}" if parent else tag
 
 
 class _Page(HTMLParser):
-    """Collects the text blocks of a page, each with the element that holds it."""
+    """Collects the text blocks of a page as pieces, each with the element that holds it."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = _Element("html", None, False)
-        self.blocks: list[tuple[_Element, str]] = []
-        self.parts: list[str] = []
-        self.holder = self.at
+        self.blocks: list[list[tuple[_Element, str]]] = []
+        self.parts: list[tuple[_Element, str]] = []
 
     def end_block(self) -> None:
-        if self.parts and (text := " ".join("".join(self.parts).split())):
-            self.blocks.append((self.holder, text))
+        if self.parts:
+            self.blocks.append(self.parts)
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -77,9 +84,14 @@ class _Page(HTMLParser):
                 return
             self._close(CLOSED_BY.get(tag, {"p"}), stop=SECTIONS | {"ul", "ol", "dl", "table", "tbody"})
         elif tag == "br":
-            self.parts.append(" ")
+            self.parts.append((self.at, " "))
         if tag not in VOID:
-            self.at = _Element(tag, self.at, self.at.apart or self._is_apart(tag, attrs))
+            apart = self.at.apart or self._is_apart(tag)
+            self.at = _Element(tag, self.at, apart, "" if apart or tag in ("main", "article", "header") else _beside_names(attrs))
+            if tag in ("main", "article") and not apart:
+                holder = self.at
+                while holder and not (holder.main if tag == "main" else holder.article):
+                    holder.article, holder.main, holder = True, holder.main or tag == "main", holder.parent
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -93,9 +105,7 @@ class _Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.at.apart:
-            if not self.parts:
-                self.holder = self.at
-            self.parts.append(data)
+            self.parts.append((self.at, data))
 
     def _close(self, tags: set[str], stop: frozenset[str]) -> None:
         """Leave the innermost open element of one of the tags, if no element of ``stop`` is in between."""
@@ -107,15 +117,15 @@ class _Page(HTMLParser):
         if element.parent:
             self.at = element.parent
 
-    def _is_apart(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in APART:
-            return True
-        if tag == "header":  # an article's own header holds its title
-            return not _inside(self.at, "article")
-        if tag in ("main", "article"):
-            return False
-        named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        return bool(named) and not APART_WORDS.isdisjoint(WORDS.findall(named))
+    def _is_apart(self, tag: str) -> bool:
+        # An article's own header holds its title.
+        return tag in APART or tag == "header" and not _inside(self.at, "article")
+
+
+def _beside_names(attrs: list[tuple[str, str | None]]) -> str:
+    """The class, id and role of an element if they mark it as no part of the article."""
+    names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
+    return "" if APART_WORDS.isdisjoint(WORDS.findall(names)) else names
 
 
 def _root(element: _Element) -> _Element:
@@ -130,6 +140,52 @@ def _inside(element: _Element | None, tag: str) -> bool:
     return element is not None
 
 
+def _joined(blocks: list[list[tuple[_Element, str]]]) -> list[tuple[_Element, str]]:
+    """Each block's holder and text, without blocks that have none."""
+    texts = ((parts, " ".join("".join(t for _, t in parts).split())) for parts in blocks if parts)
+    return [(parts[0][0], text) for parts, text in texts if text]
+
+
+def _named_elements(element: _Element) -> Iterator[_Element]:
+    """The elements around a text whose names mark them as no part of the article."""
+    named = element.named
+    while named:
+        yield named
+        named = named.parent and named.parent.named
+
+
+def _without_named(blocks: list[list[tuple[_Element, str]]]) -> list[list[tuple[_Element, str]]]:
+    """The blocks without elements that are no part of the article by their names and by what they hold."""
+    if not any(element.named for parts in blocks for element, _ in parts):
+        return blocks
+
+    def without(beside: Callable[[_Element], bool]) -> list[list[tuple[_Element, str]]]:
+        return [[(e, t) for e, t in parts if not any(map(beside, _named_elements(e)))] for parts in blocks]
+
+    # Reader comments first: beside long ones no other text would be most of the content.
+    rest = without(lambda named: not named.main and not REPLIES.isdisjoint(named.names.split()))
+    if not (joined := _joined(rest)):
+        rest = blocks
+        if not (joined := _joined(rest)):
+            return []
+    blocks, paths, total = rest, content_paths(joined), 0
+    for parts in blocks:
+        if parts and parts[0][0].path in paths:
+            for element, text in parts:
+                total += len(text.strip())
+                for named in _named_elements(element):
+                    named.held += len(text.strip())
+
+    def beside(named: _Element) -> bool:
+        # An advert can be longer than a short article, so a plain "ad" needs nearly all of the text and no article beside it.
+        most = 0.5
+        if not APART_WORDS.isdisjoint(named.names.split()):
+            most = 0.9 if not _root(named).article or _inside(named, "article") or _inside(named, "main") else 1
+        return not named.article and named.held <= most * total
+
+    return without(beside)
+
+
 def content_paths(blocks: list[tuple[_Element, str]]) -> set[str]:
     """The tag paths whose smoothed and fused ratios reach the threshold."""
     sums: dict[str, list[int]] = {}
@@ -155,13 +211,14 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = _joined(_without_named(page.blocks))
+    if not blocks:
         return ""
-    paths = content_paths(page.blocks)
-    chains = [_sections(element) for element, _ in page.blocks]
-    content = [(chain, len(text)) for chain, (element, text) in zip(chains, page.blocks) if element.path in paths]
+    paths = content_paths(blocks)
+    chains = [_sections(element) for element, _ in blocks]
+    content = [(chain, len(text)) for chain, (element, text) in zip(chains, blocks) if element.path in paths]
     article = _marked_article(content) or _common_section(content)
-    return "\n".join(text for chain, (_, text) in zip(chains, page.blocks) if any(s is article for s in chain))
+    return "\n".join(text for chain, (_, text) in zip(chains, blocks) if any(s is article for s in chain))
 
 
 def _marked_article(content: list[tuple[list[_Element], int]]) -> _Element | None:

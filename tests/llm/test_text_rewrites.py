@@ -143,3 +143,11 @@ def test_main_text_of_odd_pages():
     <ul><li>one<li>two</ul><script>var a = "<p>no</p>";</script><div class="ad">{long}</div></article><aside>{long}</aside><section id="comments">{long}</section><footer>{long}</footer>"""
     assert main_text.main_text(page) == "\n".join(["Title & more", long.strip() + " next", "Short", "one", "two"])
     assert [main_text.main_text(p) for p in (None, "", "<p>", "plain &lt; text", "<p>a<p>b\n c")] == ["", "", "", "plain < text", "a\nb c"]
+
+
+def test_main_text_inside_elements_with_misleading_names():
+    long, side = "A sentence with a comma, and more of it. " * 5, '<div class="sidebar"><p>Links, and more.</p></div>'
+    for name in ("layout with-sidebar", "no-sidebar", "comments-open"):
+        for tag in ("article", "div"):
+            page = f'<body><div class="{name}"><{tag}><h1>Title</h1><p>{long}</p><p>{long}</p></{tag}>{side}</div><div id="comments"><p>{long * 9}</p></div>'
+            assert main_text.main_text(page) == "\n".join(["Title", long.strip(), long.strip()]), (name, tag)
