@@ -66,6 +66,8 @@ class QualityModel:
     whiten: list[np.ndarray]
     log_scale: list[float]
     temper: float
+    #: False if a class had no examples; every score is then 0.5.
+    fitted: bool = True
 
     def scores(self, rows: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row of statistics."""
@@ -103,7 +105,7 @@ def fit_quality(examples: DataFrame, shrink: float = 0.1, widen: float = 0.02, t
         ).collect()
     }
     if len(sums) < 2:
-        return QualityModel(np.zeros(d), np.ones(d), [np.zeros(d)] * 2, [np.eye(d)] * 2, [0.0, 0.0], temper)
+        return QualityModel(np.zeros(d), np.ones(d), [np.zeros(d)] * 2, [np.eye(d)] * 2, [0.0, 0.0], temper, fitted=False)
     means, spreads = [], []
     for label in (0, 1):
         n, square = sums[label]["n"], np.zeros((d, d))

@@ -17,10 +17,15 @@ from cartwheel.session import new_work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; without examples of both classes all stay.
+
+    The classifier learns from all labelled documents of the folder, whichever of them are in ``docs``.
+    """
     small_batches(spark)
-    stats = docs.select("doc_id", quality.statistics("text").alias("stats"))
+    stats = read_corpus(spark, folder, "documents").select("doc_id", quality.statistics("text").alias("stats"))
     model = quality.fit_quality(stats.join(training_labels(spark, folder, "quality"), "doc_id"))
+    if not model.fitted:
+        return docs
     return docs.where(model.score(quality.statistics("text")) >= GOOD)
 
 

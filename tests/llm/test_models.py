@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from cartwheel.llm import edit_fingerprints, quality, toxicity
 
 WORDS = [a + b for a in ("ta", "ri", "mo", "ken", "su", "lor") for b in ("na", "vel", "pi", "dor", "st", "um")]
@@ -27,6 +28,21 @@ def test_quality_separates_held_out_texts(spark):
     assert untrained.scores(np.zeros((1, len(quality.STATISTICS)))) == 0.5
 
 
+def test_quality_stage_learns_from_the_whole_folder(spark, scratch):
+    rng = random.Random(6)
+    rows = [(i, prose(rng, 60) if i % 2 else " ".join([rng.choice(WORDS).upper() + "!!"] * 30)) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    good = docs.where("doc_id % 2 = 1")
+    assert corpus_pipeline.keep_good(spark, good, scratch).count() > 95
+    assert corpus_pipeline.keep_good(spark, docs, scratch).where("doc_id % 2 = 0").count() < 5
+    docs.write.parquet(f"{scratch}/unlabelled/documents.parquet")
+    labels.limit(0).write.parquet(f"{scratch}/unlabelled/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, docs, f"{scratch}/unlabelled").count() == 200
+
+
 def toxic_corpus(rng, n):
     rows = []
     for i in range(n):
