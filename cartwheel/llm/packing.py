@@ -9,11 +9,8 @@ sequences finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
-import os
-import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,50 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.encoding import encoder
 from cartwheel.llm.tables import written
 
-#: A run of spaces and line breaks with the text after it.  The tokenizer never joins
-#: text across the start of such a run, so each one can be encoded by itself.
-UNIT = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: Other white space could belong to a run that UNIT would cut.
-OTHER_SPACE = re.compile(r"[^\S \n]")
-#: Units whose ids a Python worker remembers; further ones are encoded each time.
-REMEMBERED = 300_000
-
-
-class Encoder:
-    """Texts to token ids as little-endian 32-bit numbers, remembering frequent words."""
-
-    def __init__(self, file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.known = Tokenizer.from_file(file), {}
-
-    def encode(self, text: str) -> bytes:
-        if OTHER_SPACE.search(text):
-            return self._fresh([text])[text]
-        units = UNIT.findall(text)
-        missing = [u for u in set(units) if u not in self.known]
-        if not missing:
-            return b"".join(map(self.known.__getitem__, units))
-        fresh = self._fresh(missing)
-        out = b"".join([fresh[u] if u in fresh else self.known[u] for u in units])
-        if len(self.known) < REMEMBERED:
-            self.known.update(fresh)
-        return out
-
-    def _fresh(self, texts: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return {t: np.array(e.ids, dtype="<u4").tobytes() for t, e in zip(texts, found)}
-
-
-@lru_cache(maxsize=2)
-def encoder(file: str) -> Encoder:
-    """The encoder of a tokenizer file, made once in each Python worker."""
-    return Encoder(file)
-
-
 PIECE = "doc_id {id}, start long, length long, ids_crc32 long, doc_tokens long, ids binary"
 
 
@@ -87,8 +43,8 @@ def token_pieces(
             for at in range(0, batch.num_rows, 500):  # the ids of few documents at a time
                 rows = batch.slice(at, 500)
                 source, start, length, crc, total, ids = [], [], [], [], [], []
-                for i, text in enumerate(rows.column(1).to_pylist()):
-                    data = encode(text or "") + end
+                for i, data in enumerate(encode([text or "" for text in rows.column(1).to_pylist()])):
+                    data += end
                     for a in range(0, len(data), width):
                         piece = data[a : a + width]
                         source.append(i)

@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import host_rules, main_text, packing, pseudonyms, quality, simhash, subwords, toxicity, url_filter
+from cartwheel.llm import host_rules, main_text, packing, pseudonyms, quality, simhash, source_audit, subwords, token_files, toxicity, url_filter
 from cartwheel.llm.tables import read_corpus, written
+from cartwheel.session import new_work_dir
 
 #: Scores from which a document counts as good, or as toxic.
 GOOD, TOXIC = 0.7, 0.3
@@ -104,3 +105,16 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL lists allow or block every page, and the entry that decides."""
     listed = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(read_corpus(spark, folder, "pages"), listed)
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's word use is from that of the others in its language, and by which words."""
+    return source_audit.source_divergence(read_corpus(spark, folder, "documents"))
+
+
+def token_file_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as flat files of token ids, and where the files have each of them."""
+    path = new_work_dir(spark, "token_files")
+    shards = token_files.write_token_files(read_corpus(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), path)
+    found = token_files.read_token_files(shards, path)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
