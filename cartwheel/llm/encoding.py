@@ -21,16 +21,24 @@ UNCOMMON = re.compile(r"[^\x00-\x1b -\x84\x86-\xa9\xab-\xb1\xb6-\xb8\xbb\xbf-į
 SPACED = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[0-9]+| ?[^\s{LETTERS}0-9]+|\s+(?!\S)|\s+")
 UNSPACED = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[0-9]|[^\s{LETTERS}0-9]+")
 #: Words whose ids a Python worker remembers, about 200 bytes each; further ones are encoded with each batch.
-REMEMBERED = 500_000
+REMEMBERED = 800_000
+
+
+def uncommon(text: str) -> bool:
+    """Whether a text has characters, or the start of a special token, that only the tokenizer itself may cut."""
+    if text.isascii():  # a few searches for one character are faster than a pattern
+        return any(c in text for c in ("<|", "\x1c", "\x1d", "\x1e", "\x1f"))
+    return UNCOMMON.search(text) is not None
 
 
 class Words(dict):
-    """Remembered words and their ids; a rare word's ids come from ``rare``, which one batch fills."""
+    """Remembered words and their ids.  An unknown word gets an empty slot, which ``new`` keeps until it's filled."""
 
-    rare: dict[str, bytes] = {}
+    def __init__(self):
+        self.new: dict[str, bytearray] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        return self.rare[word]
+    def __missing__(self, word: str) -> bytearray:
+        return self.new.setdefault(word, bytearray())
 
 
 class Encoder:
@@ -51,15 +59,16 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        plain = [self.words is not None and not UNCOMMON.search(t) for t in texts]
-        cut = [self.words.findall(t.lower() if self.lower else t) if p else () for t, p in zip(texts, plain)]
-        fresh = self._fresh(list(set().union(*cut).difference(self.known)))
-        if len(self.known) < REMEMBERED:
-            self.known.update(fresh)
-        else:
-            self.known.rare = fresh
+        plain = [self.words is not None and not uncommon(t) for t in texts]
+        ids_of, new = self.known.__getitem__, self.known.new
+        cut = [list(map(ids_of, self.words.findall(t.lower() if self.lower else t))) if p else () for t, p in zip(texts, plain)]
+        for word, ids in self._fresh(list(new)).items():
+            new[word] += ids
+            if len(self.known) < REMEMBERED:
+                self.known[word] = ids
+        new.clear()
         whole = iter(self._whole([t for t, p in zip(texts, plain) if not p]))
-        return [b"".join(map(self.known.__getitem__, words)) if p else next(whole) for words, p in zip(cut, plain)]
+        return [b"".join(ids) if p else next(whole) for ids, p in zip(cut, plain)]
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
