@@ -13,6 +13,7 @@ reader comments) do not either, unless they hold an article or most of the conte
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
@@ -35,6 +36,8 @@ APART = frozenset(
     "head script style noscript template iframe object svg canvas nav footer aside form button select textarea "
     "dialog menu audio video".split()
 )
+#: Elements that can stand in the head of a page; any other begins its body.
+HEAD = frozenset("base link meta noscript script style template title".split())
 #: Words of class, id and role that mark parts beside the article.
 APART_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion sidebar menu nav navbar "
@@ -50,15 +53,19 @@ WORDS, PUNCTUATION = re.compile(r"[a-z]+"), re.compile(r"[.,;:!?。，、]")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "apart", "names", "named", "article", "main", "held")
+    __slots__ = ("tag", "parent", "path", "apart", "names", "named", "section", "marked", "in_article", "in_main", "article", "main", "held")
 
-    def __init__(self, tag: str, parent: _Element | None, apart: bool, names: str = ""):
-        self.tag, self.parent, self.apart, self.names = tag, parent, apart, names
+    def __init__(self, tag: str, parent: _Element | None, path: int, apart: bool = False, names: str = ""):
+        self.tag, self.parent, self.path, self.apart, self.names = tag, parent, path, apart, names
         #: The innermost element around this one, or itself, whose names mark it as no part of the article.
         self.named: _Element | None = self if names else parent and parent.named
+        #: The innermost section and the outermost article or main element around this one, or itself.
+        self.section: _Element = self if tag in SECTIONS or not parent else parent.section
+        self.marked: _Element | None = parent and parent.marked or (self if tag in ("article", "main") else None)
+        self.in_article: bool = tag == "article" or bool(parent and parent.in_article)
+        self.in_main: bool = tag == "main" or bool(parent and parent.in_main)
         #: Whether it holds an article or main element, or a main element, and how much of the content's text.
         self.article, self.main, self.held = False, False, 0
-        self.path = f"{parent.path}/{tag}" if parent else tag
 
 
 class _Page(HTMLParser):
@@ -66,7 +73,11 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.at = _Element("html", None, False)
+        self.root = self.at = _Element("html", None, 0)
+        #: All elements, outer ones before those inside them, and how many of each tag are open.
+        self.elements, self.open = [self.root], Counter()
+        #: The number of each path of tags, by the number of the path around it and the last tag.
+        self.paths: dict[tuple[int, str], int] = {}
         self.blocks: list[list[tuple[_Element, str]]] = []
         self.parts: list[tuple[_Element, str]] = []
 
@@ -75,19 +86,35 @@ class _Page(HTMLParser):
             self.blocks.append(self.parts)
         self.parts = []
 
+    def enter(self, tag: str, apart: bool = False, names: str = "") -> None:
+        path = self.paths.setdefault((self.at.path, tag), len(self.paths) + 1)
+        self.at = _Element(tag, self.at, path, apart, names)
+        self.elements.append(self.at)
+        self.open[tag] += 1
+
+    def leave(self, element: _Element) -> None:
+        """Leave an open element and all that is open inside it."""
+        while self.at is not element.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.at.tag == "head" and tag not in HEAD:
+            self.leave(self.at)
         if tag not in INLINE:
             self.end_block()
             if tag in ("html", "body"):
                 if tag == "body":
-                    self.at = _Element("body", _root(self.at), False)
+                    self.at = self.root
+                    self.open.clear()
+                    self.enter("body")
                 return
             self._close(CLOSED_BY.get(tag, {"p"}), stop=SECTIONS | {"ul", "ol", "dl", "table", "tbody"})
         elif tag == "br":
             self.parts.append((self.at, " "))
         if tag not in VOID:
             apart = self.at.apart or self._is_apart(tag)
-            self.at = _Element(tag, self.at, apart, "" if apart or tag in ("main", "article", "header") else _beside_names(attrs))
+            self.enter(tag, apart, "" if apart or tag in ("main", "article", "header") else _beside_names(attrs))
             if tag in ("main", "article") and not apart:
                 holder = self.at
                 while holder and not (holder.main if tag == "main" else holder.article):
@@ -104,22 +131,26 @@ class _Page(HTMLParser):
         self._close({tag}, stop=SECTIONS | {"td", "li"} if tag in INLINE or tag == "p" else frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and data.strip():  # text, too, begins the body
+            self.leave(self.at)
         if not self.at.apart:
             self.parts.append((self.at, data))
 
     def _close(self, tags: set[str], stop: frozenset[str]) -> None:
         """Leave the innermost open element of one of the tags, if no element of ``stop`` is in between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         element = self.at
         while element.parent and element.tag not in tags:
             if element.tag in stop:
                 return
             element = element.parent
         if element.parent:
-            self.at = element.parent
+            self.leave(element)
 
     def _is_apart(self, tag: str) -> bool:
         # An article's own header holds its title.
-        return tag in APART or tag == "header" and not _inside(self.at, "article")
+        return tag in APART or tag == "header" and not self.at.in_article
 
 
 def _beside_names(attrs: list[tuple[str, str | None]]) -> str:
@@ -128,67 +159,56 @@ def _beside_names(attrs: list[tuple[str, str | None]]) -> str:
     return "" if APART_WORDS.isdisjoint(WORDS.findall(names)) else names
 
 
-def _root(element: _Element) -> _Element:
-    while element.parent:
-        element = element.parent
-    return element
-
-
-def _inside(element: _Element | None, tag: str) -> bool:
-    while element and element.tag != tag:
-        element = element.parent
-    return element is not None
-
-
 def _joined(blocks: list[list[tuple[_Element, str]]]) -> list[tuple[_Element, str]]:
     """Each block's holder and text, without blocks that have none."""
     texts = ((parts, " ".join("".join(t for _, t in parts).split())) for parts in blocks if parts)
     return [(parts[0][0], text) for parts, text in texts if text]
 
 
-def _named_elements(element: _Element) -> Iterator[_Element]:
-    """The elements around a text whose names mark them as no part of the article."""
-    named = element.named
-    while named:
-        yield named
-        named = named.parent and named.parent.named
-
-
-def _without_named(blocks: list[list[tuple[_Element, str]]]) -> list[list[tuple[_Element, str]]]:
+def _without_named(page: _Page) -> list[list[tuple[_Element, str]]]:
     """The blocks without elements that are no part of the article by their names and by what they hold."""
-    if not any(element.named for parts in blocks for element, _ in parts):
-        return blocks
-
-    def without(beside: Callable[[_Element], bool]) -> list[list[tuple[_Element, str]]]:
-        return [[(e, t) for e, t in parts if not any(map(beside, _named_elements(e)))] for parts in blocks]
+    named = [element for element in page.elements if element.names]
+    if not named:
+        return page.blocks
+
+    def without(blocks: list, beside: Callable[[_Element], bool]) -> list[list[tuple[_Element, str]]]:
+        gone: set[int] = set()
+        for element in named:  # outer ones first
+            around = element.parent and element.parent.named
+            if around and id(around) in gone or beside(element):
+                gone.add(id(element))
+        return [[(e, t) for e, t in parts if id(e.named) not in gone] for parts in blocks]
 
     # Reader comments first: beside long ones no other text would be most of the content.
-    rest = without(lambda named: not named.main and not REPLIES.isdisjoint(named.names.split()))
-    if not (joined := _joined(rest)):
-        rest = blocks
-        if not (joined := _joined(rest)):
+    blocks = without(page.blocks, lambda element: not element.main and not REPLIES.isdisjoint(element.names.split()))
+    if not (joined := _joined(blocks)):
+        blocks = page.blocks
+        if not (joined := _joined(blocks)):
             return []
-    blocks, paths, total = rest, content_paths(joined), 0
+    paths, total = content_paths(joined), 0
     for parts in blocks:
         if parts and parts[0][0].path in paths:
             for element, text in parts:
                 total += len(text.strip())
-                for named in _named_elements(element):
-                    named.held += len(text.strip())
+                if element.named:
+                    element.named.held += len(text.strip())
+    for element in reversed(named):
+        if element.parent and element.parent.named:
+            element.parent.named.held += element.held
 
-    def beside(named: _Element) -> bool:
+    def beside(element: _Element) -> bool:
         # An advert can be longer than a short article, so a plain "ad" needs nearly all of the text and no article beside it.
         most = 0.5
-        if not APART_WORDS.isdisjoint(named.names.split()):
-            most = 0.9 if not _root(named).article or _inside(named, "article") or _inside(named, "main") else 1
-        return not named.article and named.held <= most * total
+        if not APART_WORDS.isdisjoint(element.names.split()):
+            most = 0.9 if not page.root.article or element.in_article or element.in_main else 1
+        return not element.article and element.held <= most * total
 
-    return without(beside)
+    return without(blocks, beside)
 
 
-def content_paths(blocks: list[tuple[_Element, str]]) -> set[str]:
+def content_paths(blocks: list[tuple[_Element, str]]) -> set[int]:
     """The tag paths whose smoothed and fused ratios reach the threshold."""
-    sums: dict[str, list[int]] = {}
+    sums: dict[int, list[int]] = {}
     for element, text in blocks:
         row = sums.setdefault(element.path, [0, 0, 0])
         row[0] += len(text)
@@ -199,7 +219,8 @@ def content_paths(blocks: list[tuple[_Element, str]]) -> set[str]:
     padded = np.pad(ratios, ((0, 0), (1, 1)), mode="edge")
     smooth = 0.25 * padded[:, :-2] + 0.5 * padded[:, 1:-1] + 0.25 * padded[:, 2:]
     fused = smooth[0] * smooth[1]
-    return {path for path, f in zip(sums, fused) if f >= min(fused.std(), fused.max())}
+    least = min(fused.std(), fused.max())
+    return {path for path, f in zip(sums, fused) if f >= least}
 
 
 def main_text(html: str | None) -> str:
@@ -211,42 +232,36 @@ def main_text(html: str | None) -> str:
     page.feed(html or "")
     page.close()
     page.end_block()
-    blocks = _joined(_without_named(page.blocks))
+    blocks = _joined(_without_named(page))
     if not blocks:
         return ""
     paths = content_paths(blocks)
-    chains = [_sections(element) for element, _ in blocks]
-    content = [(chain, len(text)) for chain, (element, text) in zip(chains, blocks) if element.path in paths]
-    article = _marked_article(content) or _common_section(content)
-    return "\n".join(text for chain, (_, text) in zip(chains, blocks) if any(s is article for s in chain))
+    content = [(element, len(text)) for element, text in blocks if element.path in paths]
+    article, inside = _marked_article(content) or _common_section(page, content), set()
+    for element in page.elements:  # outer ones first
+        if element is article or element.parent and id(element.parent) in inside:
+            inside.add(id(element))
+    return "\n".join(text for element, text in blocks if id(element) in inside)
 
 
-def _marked_article(content: list[tuple[list[_Element], int]]) -> _Element | None:
+def _marked_article(content: list[tuple[_Element, int]]) -> _Element | None:
     """The outermost ``article`` or ``main`` element with over half of the content's text."""
-    held: dict[int, int] = {}
-    marked = [(next((s for s in chain if s.tag in ("article", "main")), None), length) for chain, length in content]
-    for section, length in marked:
-        held[id(section)] = held.get(id(section), 0) + length
-    largest = max(marked, key=lambda m: held[id(m[0])])[0]
-    return largest if 2 * held[id(largest)] > sum(held.values()) else None
+    held: dict[_Element | None, int] = {}
+    for element, length in content:
+        held[element.marked] = held.get(element.marked, 0) + length
+    largest = max(held, key=held.__getitem__)
+    return largest if 2 * held[largest] > sum(held.values()) else None
 
 
-def _common_section(content: list[tuple[list[_Element], int]]) -> _Element:
+def _common_section(page: _Page, content: list[tuple[_Element, int]]) -> _Element:
     """The innermost section around all content."""
-    depth = 1
-    while all(len(c) > depth for c, _ in content) and len({id(c[depth]) for c, _ in content}) == 1:
-        depth += 1
-    return content[0][0][depth - 1]
-
-
-def _sections(element: _Element | None) -> list[_Element]:
-    """The sections around a text node, outermost first."""
-    out = []
-    while element:
-        if element.tag in SECTIONS:
-            out.append(element)
-        element = element.parent
-    return out[::-1]
+    held = Counter(id(element.section) for element, _ in content)
+    for element in reversed(page.elements):
+        if held[id(element)] == len(content):
+            return element
+        if element.section is element and element.parent:
+            held[id(element.parent.section)] += held[id(element)]
+    return page.root
 
 
 def extracted(html: Column | str) -> Column:

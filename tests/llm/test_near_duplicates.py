@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 import xxhash
 
+import corpus_pipeline
 from cartwheel.llm import simhash
 from cartwheel.llm.components import connected_components
 
@@ -70,3 +71,15 @@ def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (200, 201), (201, 200)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), "test").collect()}
     assert got == {**{i: 0 for i in range(41)}, **{100 + i: 100 for i in range(30)}, 200: 200, 201: 200}
+
+
+def test_one_document_of_each_group_stays(spark, scratch):
+    copied, other = "the same words stand in every copy here", "a text of its own with the id of another one"
+    rows = [(5, copied), (3, copied), (3, other), (None, copied), (None, copied), (None, "alone without any id, unlike all the others"),
+            (8, None), (9, ""), (12, "twice the very same row of words"), (12, "twice the very same row of words")]
+    docs = spark.createDataFrame([(*r, "en", i % 2 * 0) for i, r in enumerate(rows)], "doc_id long, text string, _lang string, n_chars int")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
+        [(3, copied), (3, other), (0, rows[5][1]), (8, ""), (12, rows[8][1])])
+    assert corpus_pipeline.drop_near_duplicates(spark, docs.limit(0), scratch).count() == 0

@@ -151,3 +151,14 @@ def test_main_text_inside_elements_with_misleading_names():
         for tag in ("article", "div"):
             page = f'<body><div class="{name}"><{tag}><h1>Title</h1><p>{long}</p><p>{long}</p></{tag}>{side}</div><div id="comments"><p>{long * 9}</p></div>'
             assert main_text.main_text(page) == "\n".join(["Title", long.strip(), long.strip()]), (name, tag)
+
+
+def test_main_text_of_pages_without_all_tags():
+    long = "A sentence with a comma, and more of it. " * 5
+    for start in ("<html><head><title>T</title>", "<head><meta charset=utf-8><title>T</title><script>x</script>", "<title>T</title>", ""):
+        assert main_text.main_text(f"{start}<article><h1>Head</h1><p>{long}</article>") == f"Head\n{long.strip()}", start
+
+
+def test_main_text_of_deep_pages():
+    assert main_text.main_text("<div>" * 50_000 + "Text, here." + "</section>" * 50_000) == "Text, here."
+    assert main_text.main_text("<div>x, " * 50_000).count("\n") == 49_999
