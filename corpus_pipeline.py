@@ -37,16 +37,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
+    """Keep one document of each near-duplicate group: that of the smallest id, a null id last.
+
+    A document is told apart by its id and a hash of its whole row, so that different texts may share
+    an id.  Rows that are equal in all columns are one document.
+    """
     small_batches(spark)
-    groups = simhash.near_duplicate_groups(docs)
-    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    dropped = written(groups.where(~kept).select("doc_id").distinct(), "near_duplicates")
-    # Rows that share their id cannot be told apart by it; they are few and kept once each.
-    shared = written(groups.where(kept).groupBy("doc_id").count().where("count > 1").select("doc_id"), "near_duplicates")
-    left = docs.join(dropped, "doc_id", "left_anti")
-    once = left.join(shared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(shared, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    key = F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.xxhash64(*docs.columns))
+    keyed = docs.withColumn("_key", key)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")
+    groups = simhash.near_duplicate_groups(keyed.select(order.alias("doc_id"), "text"))
+    kept = F.col("doc_id") == F.col("component_id")
+    judged = written(groups.groupBy("doc_id._key").agg(F.first(kept).alias("kept"), F.count(F.lit(1)).alias("rows")), "near_duplicates")
+    left = keyed.join(judged.where("not kept"), "_key", "left_anti")
+    repeated = judged.where("kept and rows > 1")  # few: the same document several times
+    once = left.join(repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return left.join(repeated, "_key", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
