@@ -17,14 +17,15 @@ from cartwheel.functions import finite
 _DOUBLE_FIELDS = sorted(
     {n for fields in schemas.ENTITY_FIELDS.values() for n, t in fields if isinstance(t, T.DoubleType)}
 )
-
-
+_TEXT_FIELDS = sorted({n for fields in schemas.ENTITY_FIELDS.values() for n, t in fields if isinstance(t, T.StringType)})
 # String fields with a bare JSON number, outside of other strings.
 _NUMBER_IN_TEXT = (
-    r'(?<!\\)("(?:' + "|".join(sorted({n for f in schemas.ENTITY_FIELDS.values() for n, t in f if isinstance(t, T.StringType)}))
-    + r')"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+    r'(?<!\\)("(?:' + "|".join(_TEXT_FIELDS) + r')"\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 )
 
+# A line that is a decimal number, as the parser writes it.
+_DECIMAL_LINE = r"(?m)^-?\d+\.\d+(?:E-?\d+)?$"
+
 
 def payload_text(data: str = "data"):
     """Payload bytes as UTF-8 text."""
@@ -48,16 +49,20 @@ def decode_records(records: DataFrame) -> DataFrame:
 
     ``from_json`` keeps a field NULL when its JSON type does not fit (a number
     sent as a string, a fraction in an integer field) without dropping the
-    rest of the record.  Numbers in text fields are quoted first, so that they
-    keep their text (``7.10`` stays ``7.10``).  A JSON string such as "NaN" would still read as a
-    floating-point special value, so non-finite numbers become NULL too.
+    rest of the record.  A decimal number in a text field loses its text (``7.10`` comes out as
+    ``7.1``), so the few records with such a field are parsed again with the number quoted.
+    A JSON string such as "NaN" would still read as a floating-point special value, so
+    non-finite numbers become NULL too.
     """
     fields = ",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schemas.payload_schema())
+    quoted = json_object(F.regexp_replace(payload_text(), _NUMBER_IN_TEXT, '$1"$2"'), fields)
+    texts = F.concat_ws("\n", *[F.col(f"p.{n}") for n in _TEXT_FIELDS])
     parsed = records.select(
-        "sequence_number",
+        "sequence_number", "data",
         F.col("arrival_ts").cast("timestamp_ntz").alias("arrival_ts"),
-        json_object(F.regexp_replace(payload_text(), _NUMBER_IN_TEXT, '$1"$2"'), fields).alias("p"),
-    ).select("sequence_number", "arrival_ts", *[F.col(f"p.{n}") for n in schemas.payload_schema().fieldNames()])
+        json_object(payload_text(), fields).alias("p"),
+    ).withColumn("p", F.when(texts.rlike(_DECIMAL_LINE), quoted).otherwise(F.col("p")))
+    parsed = parsed.select("sequence_number", "arrival_ts", *[F.col(f"p.{n}") for n in schemas.payload_schema().fieldNames()])
     return parsed.select(
         *[finite(c).alias(c) if c in _DOUBLE_FIELDS else F.col(c) for c in parsed.columns]
     )

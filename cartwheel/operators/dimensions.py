@@ -41,7 +41,7 @@ def dim_products(products: DataFrame, bridge: DataFrame) -> DataFrame:
 def dim_suppliers(suppliers: DataFrame, bridge: DataFrame) -> DataFrame:
     """Suppliers that the bridge names at least once (a left-semi join)."""
     s = require_columns(suppliers, schemas.EXTRACT_COLUMNS["shop_suppliers"], "dim_suppliers")
-    b = bridge.select("SupplierID").filter(F.col("SupplierID").isNotNull())
+    b = require_columns(bridge, schemas.EXTRACT_COLUMNS["product_supply"], "dim_suppliers").select("SupplierID").filter(F.col("SupplierID").isNotNull())
     return s.join(b, "SupplierID", "left_semi").select("SupplierID", "Name", "ContactInfo")
 
 

@@ -47,15 +47,15 @@ def encode_events(accepted_rows: DataFrame, feed: str, keys: int = 10) -> DataFr
     )
 
 
-def to_stream_rows(events: DataFrame, load_date: dt.date) -> DataFrame:
+def to_stream_rows(events: DataFrame, load_date: dt.date, run: str = "") -> DataFrame:
     """The stream's own shape, payloads as UTF-8 bytes.
 
-    Records arrive at the start of their load date, numbered by file name and
+    Records arrive at the start of their load date, numbered by ``run``, file name and
     line, so that of two lines with one ID the later one is the newer version.
     """
     line = F.lpad(F.col("line_no").cast("string"), 19, "0")
     return events.select(
-        F.concat("file_name", F.lit("\0"), line).alias("sequence_number"),
+        F.concat(F.lit(run), "file_name", F.lit("\0"), line).alias("sequence_number"),
         "partition_key",
         F.lit(load_date).cast("timestamp_ntz").alias("arrival_ts"),
         F.col("data").cast("binary").alias("data"),

@@ -84,7 +84,7 @@ def archive_replay(
 
 
 def publish(
-    events: DataFrame, load_date: dt.date, stream_format: str, stream_path: str | None = None, **options: str
+    events: DataFrame, load_date: dt.date, stream_format: str, stream_path: str | None = None, run: str = "", **options: str
 ) -> None:
     """Put events on the stream, in the shape of ``schemas.STREAM_RECORDS``.
 
@@ -92,7 +92,7 @@ def publish(
     file formats append to ``stream_path``.  Re-publishing appends again: the
     stream keeps duplicates, and consumers see every copy.
     """
-    rows = envelope.to_stream_rows(events, load_date)
+    rows = envelope.to_stream_rows(events, load_date, run)
     if stream_format == "kafka":
         rows = rows.select(F.col("partition_key").alias("key"), F.col("data").alias("value"))
     writer = rows.write.format(stream_format).options(**options).mode("append")
@@ -121,13 +121,15 @@ def ingest_feeds(
     stream_format: str = "parquet",
     stream_path: str | None = None,
     stream_options: dict[str, str] | None = None,
+    run: str = "",
 ) -> DataFrame:
     """Validate every feed line, publish and archive the accepted ones, keep the rejects.
 
     Folders under ``run_root``: ``checked/`` (staging, a new folder per
     run), ``archive/`` and ``rejects/`` (partitioned by load date; a rerun
     replaces that date's partitions only) and, unless another stream is
-    configured, ``stream/`` (appended).  Returns accepted and rejected counts per feed
+    configured, ``stream/`` (appended).  ``run`` begins the sequence numbers of the published
+    records, to tell a date's runs apart.  Returns accepted and rejected counts per feed
     present in ``lines``.
     """
     root = run_root.rstrip("/")
@@ -142,7 +144,7 @@ def ingest_feeds(
             continue
         checked = stage_checked(spark, lines, feed, f"{root}/checked")
         good = validation.accepted(checked, feed)
-        publish(envelope.encode_events(good, feed), load_date, stream_format, stream_path, **(stream_options or {}))
+        publish(envelope.encode_events(good, feed), load_date, stream_format, stream_path, run, **(stream_options or {}))
         archive_write(good, feed, f"{root}/archive", load_date)
         write_dated(validation.rejected(checked).drop("feed"), f"{root}/rejects/feed={feed}", load_date)
         counts.append(

@@ -117,4 +117,6 @@ def column_report(
             *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("rows", "filled", "distinct_values", "unreadable")],
         )
 
-    return reduce(DataFrame.unionByName, map(report, tables))
+    empty = spark.createDataFrame(
+        [], "table_name string, column_name string, rows bigint, filled bigint, distinct_values bigint, unreadable bigint")
+    return reduce(DataFrame.unionByName, map(report, tables), empty)

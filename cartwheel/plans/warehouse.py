@@ -7,8 +7,6 @@ any JDBC database.  Appends align columns to the declared star schema first.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,10 +37,6 @@ class ParquetWarehouse:
         """Replace a table's rows with a full rebuild."""
         conform(df, table).write.mode("overwrite").parquet(self.path(table))
 
-    def load(self, df: DataFrame, table: str, load_date: dt.date) -> None:
-        """Add one load date's rows to a table that is kept by load; a rerun replaces only its own rows."""
-        conform(df, table).write.mode("overwrite").parquet(f"{self.path(table)}/load_date={load_date.isoformat()}")
-
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A table with its declared schema."""
         schema = schemas.STAR.get(table) or schemas.STAGED[table]

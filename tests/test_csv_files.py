@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 from cartwheel import jobs
@@ -41,3 +42,41 @@ def test_a_day_loaded_twice_from_csv_files_adds_nothing(spark, scratch):
         loaded = jobs.daily_load(spark, folder, root=f"{scratch}/run").collect()
         assert [(r.OrderID, r.ProductID, r.PromoID, float(r.TotalAmount), r.OrderStatus) for r in loaded] == [("O1", None, "2", 6.0, "Shipped")]
         assert spark.read.parquet(f"{scratch}/run/warehouse/fact_inventory").count() == 4  # two catalogue rows by two suppliers
+
+
+def test_later_days_and_corrected_files_change_the_warehouse(spark, scratch):
+    folder = write_shop(spark, f"{scratch}/shop")
+
+    def load(day: int, **feeds: str) -> set[tuple]:
+        """Load one day's made-up feeds; the orders then in the warehouse."""
+        where = f"{scratch}/day{len(list(Path(scratch).iterdir()))}"
+        Path(where).mkdir()
+        for table in Path(folder).glob("*.parquet"):
+            Path(where, table.name).symlink_to(table)
+        for feed, text in feeds.items():
+            Path(where, "feeds", feed).mkdir(parents=True)
+            Path(where, "feeds", feed, "a.csv").write_text(text)
+        rows = jobs.daily_load(spark, where, root=f"{scratch}/run", load_date=dt.date(2026, 1, day)).collect()
+        assert len({(r.OrderID, r.ProductID) for r in rows}) == len(rows)
+        return {(r.OrderID, r.OrderStatus, r.PaymentMethod) for r in rows}
+
+    head, paid = "OrderID,CustomerID,OrderDate,TotalAmount,Status\n", "PaymentID,OrderID,PaymentMethod,PaymentStatus,Amount\n"
+    assert load(5, orders=f"{head}O1,C1,2026-01-05,5,Pending\nO2,C1,2026-01-05,6,Pending\n") == {("O1", "Pending", None), ("O2", "Pending", None)}
+    second = {"orders": f"{head}O1,C1,2026-01-05,5,Shipped\nO3,C1,2026-01-06,7,Pending\n", "payments": f"{paid}P1,O2,PayPal,Paid,6\n"}
+    after = {("O1", "Shipped", None), ("O2", "Pending", "PayPal"), ("O3", "Pending", None)}
+    assert load(6, **second) == after and load(6, **second) == after
+    assert load(5, orders=f"{head}O1,C1,2026-01-05,5,Pending\n") == after - {("O2", "Pending", "PayPal")}  # O2 is withdrawn
+    assert load(6, payments=f"{paid}P2,O1,PayPal,Paid,5\n") == {("O1", "Pending", "PayPal")}
+
+
+def test_a_missing_column_stops_only_the_tables_that_need_it(spark, scratch):
+    from cartwheel.plans.master_data import TABLES
+    from cartwheel.schemas import EXTRACT_COLUMNS
+
+    for name, columns in EXTRACT_COLUMNS.items():
+        folder = f"{scratch}/{name}"
+        for other, own in EXTRACT_COLUMNS.items():
+            kept = own[:-1] if other == name else own
+            spark.createDataFrame([("1",) * len(kept)], ", ".join(f"{c} string" for c in kept)).write.parquet(f"{folder}/{other}.parquet")
+        built = {r.table_name for r in jobs.load_master_data(spark, folder).collect()}
+        assert built == {table for table, (needs, *_) in TABLES.items() if name not in needs}, name
