@@ -9,12 +9,15 @@ the raw record stream, so every job's work grows with its inputs.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel import schemas
-from cartwheel.operators import decode, dimensions, envelope, facts, key_audit, orders, recommend, reports, validation
+from cartwheel.operators import (
+    affinity, baskets, decode, dimensions, envelope, facts, forecast, key_audit, orders, promotions, recommend, reports, stock, validation,
+)
 from cartwheel.operators.decode import entity_rows
 from cartwheel.plans import daily, ingest, master_data
 from cartwheel.plans.warehouse import ParquetWarehouse
@@ -23,9 +26,12 @@ from cartwheel.sources.tables import (
     is_folder, read_csv_extract, read_extract, read_feed_folder, read_stream_records, read_table, table_exists, table_path,
 )
 from cartwheel.streaming import jobs as streaming
+from cartwheel.streaming import watch
 from cartwheel.streaming.source import record_stream
 
 
+log = logging.getLogger(__name__)
+
 # The load date that files are ingested under, unless a caller names one.
 FEED_LOAD_DATE = dt.date(2026, 12, 31)
 
@@ -541,3 +547,69 @@ def warehouse_key_audit(spark: SparkSession, folder: str) -> DataFrame:
         "dim_suppliers": dim_suppliers(spark, folder), "dim_promotions": dim_promotions(spark, folder),
         "dim_time": dim_time(spark, folder),
     })
+
+
+def _written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh work folder and read back, for jobs that read it several times."""
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def recommendation_model(spark: SparkSession, folder: str, root: str | None = None, k: int = 10) -> DataFrame:
+    """Train a model on all purchases; its top-k products per customer, with the held-out purchase marked.
+
+    The model goes to ``model`` under ``root``, and its hits beside those of the most-bought products to ``report``.
+    """
+    root = root or new_work_dir(spark, "recommendation_model")
+    bought = affinity.purchases(facts.order_state(Inputs(spark, folder).order_parts()))
+    result, report = affinity.recommend_and_test(bought, f"{root}/model", k)
+    report.write.mode("overwrite").parquet(f"{root}/report")
+    log.info("%s", spark.read.parquet(f"{root}/report").first())
+    return result
+
+
+def bought_together(spark: SparkSession, folder: str, min_orders: int = 5) -> DataFrame:
+    """Pairs of products bought in the same orders, and how much more often than by chance."""
+    state = facts.order_state(Inputs(spark, folder).order_parts())
+    return baskets.bought_together(_written(baskets.baskets(state), "bought_together"), min_orders)
+
+
+def stock_at_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line with the stock its product had when the order's day began."""
+    i = Inputs(spark, folder)
+    return stock.stock_at_order(i.headers(), i.entity("order_details"), i.entity("inventory"))
+
+
+def _daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(forecast.daily_sales(Inputs(spark, folder).headers()), "sales_forecast")
+
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily orders and revenue forecast for four weeks, and for the last twelve weeks as a test."""
+    return forecast.sales_forecast(_daily_sales(spark, folder))
+
+
+def sales_forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean absolute errors of the forecast over its test weeks, beside those of repeating the week before."""
+    sales = _daily_sales(spark, folder)
+    return forecast.forecast_errors(forecast.sales_forecast(sales), sales)
+
+
+def promotion_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Per campaign type, how much more customers order with a promotion than without."""
+    i = Inputs(spark, folder)
+    gains = promotions.promotion_gains(i.ledger(), i.extract("promo_campaigns"))
+    return promotions.promotion_effect(_written(gains, "promotion_effect"))
+
+
+def unpaid_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Drain the stream into the orders for which no payment has come a day after the order."""
+    root = root or new_work_dir(spark, "unpaid_orders")
+    return watch.unpaid_orders(spark, _stream(spark, folder), root, f"{root}/checkpoint", trigger=None)
+
+
+def stream_outages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Drain the stream into the times at which a record type stayed away for half a day or longer."""
+    root = root or new_work_dir(spark, "stream_outages")
+    return watch.stream_outages(spark, _stream(spark, folder), root, f"{root}/checkpoint", trigger=None)
