@@ -21,7 +21,7 @@ from cartwheel.operators import (
 from cartwheel.operators.decode import entity_rows
 from cartwheel.plans import daily, ingest, master_data
 from cartwheel.plans.warehouse import ParquetWarehouse
-from cartwheel.session import new_work_dir
+from cartwheel.session import new_work_dir, written
 from cartwheel.sources.tables import (
     is_folder, read_csv_extract, read_extract, read_feed_folder, read_stream_records, read_table, table_exists, table_path,
 )
@@ -549,13 +549,6 @@ def warehouse_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     })
 
 
-def _written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written to a fresh work folder and read back, for jobs that read it several times."""
-    path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def recommendation_model(spark: SparkSession, folder: str, root: str | None = None, k: int = 10) -> DataFrame:
     """Train a model on all purchases; its top-k products per customer, with the held-out purchase marked.
 
@@ -572,7 +565,7 @@ def recommendation_model(spark: SparkSession, folder: str, root: str | None = No
 def bought_together(spark: SparkSession, folder: str, min_orders: int = 5) -> DataFrame:
     """Pairs of products bought in the same orders, and how much more often than by chance."""
     state = facts.order_state(Inputs(spark, folder).order_parts())
-    return baskets.bought_together(_written(baskets.baskets(state), "bought_together"), min_orders)
+    return baskets.bought_together(written(baskets.baskets(state), "bought_together"), min_orders)
 
 
 def stock_at_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -582,7 +575,7 @@ def stock_at_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(forecast.daily_sales(Inputs(spark, folder).headers()), "sales_forecast")
+    return written(forecast.daily_sales(Inputs(spark, folder).headers()), "sales_forecast")
 
 
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -600,7 +593,7 @@ def promotion_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Per campaign type, how much more customers order with a promotion than without."""
     i = Inputs(spark, folder)
     gains = promotions.promotion_gains(i.ledger(), i.extract("promo_campaigns"))
-    return promotions.promotion_effect(_written(gains, "promotion_effect"))
+    return promotions.promotion_effect(written(gains, "promotion_effect"))
 
 
 def unpaid_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

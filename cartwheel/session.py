@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session gets: adaptive execution (runtime broadcast choice
 # from measured sizes, partition coalescing, skew-join splitting), dynamic
@@ -53,6 +53,16 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cartwheel/{job}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh work folder and read back, for jobs that read it several times.
+
+    Cuts the lineage: later steps, and retries after a lost executor, read the files.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def sizing(input_bytes: int, cores: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
     """Settings that keep partitions near ``target_partition_bytes`` for an input of ``input_bytes``.
 

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import packing, pseudonyms, quality, simhash, toxicity
 from cartwheel.llm.queries import GOOD, TOXIC, pseudonym_key, tokenizer_file, training_labels
-from cartwheel.llm.tables import read_corpus, small_batches, written
-from cartwheel.session import new_work_dir
+from cartwheel.llm.tables import read_corpus, small_batches
+from cartwheel.session import new_work_dir, written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
