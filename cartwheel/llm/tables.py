@@ -1,12 +1,9 @@
-"""Helpers shared by the corpus operators: reading, and results written once for reuse."""
+"""Reading the tables of a corpus."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.session import new_work_dir
-
-
 #: Rows and bytes that a Python worker gets at a time; documents are far longer than usual rows.
 BATCH_ROWS, BATCH_BYTES = 500, 8 << 20
 
@@ -21,15 +18,3 @@ def read_corpus(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of the corpus folder, handed to Python workers in small batches."""
     small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written under the shared checkpoint folder and read back.
-
-    Cuts the lineage: later steps, and retries after a lost executor, read the
-    files instead of computing the rows again.  Meant for narrow tables (keys,
-    counts, fingerprints), token ids and bounded samples, not for whole corpora.
-    """
-    path = new_work_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

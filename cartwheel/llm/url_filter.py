@@ -90,13 +90,15 @@ def judge_urls(urls: DataFrame, listed: DataFrame, id_col: str = "page_id", url_
 
     parts = urls.select(F.col(id_col).alias("page_id"), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
     possible = parts.withColumn("possible", F.pandas_udf(candidates, "array<string>")("host", "path"))
-    # Many URLs share their candidates: each set of them is looked up once.
-    sets = possible.where(F.size("possible") > 0).select("possible").distinct()
+    # Many URLs share their candidates: each set of them is looked up once.  Most have none and need no join.
+    listed_sets = possible.where(F.size("possible") > 0)
     best = (
-        sets.select("possible", F.explode("possible").alias("key")).join(rules, "key").groupBy("possible")
+        listed_sets.select("possible").distinct().select("possible", F.explode("possible").alias("key"))
+        .join(rules, "key").groupBy("possible")
         .agg(F.max(F.struct(F.length("key").alias("length"), "host_length", "key", "listed_verdict")).alias("best"))
         .select("possible", F.col("best.key").alias("rule"), "best.listed_verdict")
     )
-    return possible.join(best, "possible", "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("listed_verdict", F.lit(otherwise)).alias("verdict")
+    judged = listed_sets.join(best, "possible", "left").unionByName(
+        possible.where(F.size("possible") == 0), allowMissingColumns=True
     )
+    return judged.select("page_id", "host", "path", "rule", F.coalesce("listed_verdict", F.lit(otherwise)).alias("verdict"))
