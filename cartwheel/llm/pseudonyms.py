@@ -125,10 +125,13 @@ def _order(place: tuple[int, int, int]) -> tuple[int, int, int]:
 
 
 def _phone(value: str, key: bytes, undo: bool) -> str:
-    digits, country = _digits(value), 0
+    """A country code stays, and so does whether the number begins with a zero."""
+    digits, country, first = _digits(value), 0, string.digits
     if value[0] == "+":
         country = len(re.match(r"\+(\d{1,3})", value)[1])
-    national = _symbols(digits[country:], [string.digits] * (len(digits) - country), key, "phone", undo)
+    else:
+        first = "0" if digits[0] == "0" else "123456789"
+    national = _symbols(digits[country:], [first] + [string.digits] * (len(digits) - country - 1), key, "phone", undo)
     return _refill(value, string.digits, digits[:country] + national)
 
 
@@ -207,12 +210,14 @@ RUN = re.compile(r"\d(?:[ -]?\d){12,}")
 #: Usual groups of card numbers.
 CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 5), (4, 4, 4, 4, 3)}
 #: Phone numbers that are marked as such, or in the layout 3-3-4, may have another number a space away.
-#: Other groups count if no number follows; runs as long as card numbers are none.
+#: Other groups count if no number follows; runs as long as card numbers are none.  French numbers come
+#: in pairs and German ones with a long last part, after a country code or a zero.
 PHONE = re.compile(
     r"(?<!\w)(?:(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{2,4}\))[ .-]\d{3,4}[ .-]\d{3,4}|\d{3}[ .-]\d{3}[ .-]\d{4})(?![.-]?\d)"
     r"|(?<!\w)\+\d{9,15}(?!\d)"
+    r"|(?<!\w)\+\d{1,3}[ .-]?(?:\d(?:[ .-]\d{2}){4}|\d{2,4}[ ./-]\d{5,9})(?![.-]?\d)"
     r"|(?P<other>(?<!\d)(?<!\d[ -])\d(?:[ -]?\d){12,18}(?![ -]?\d))"
-    r"|(?<!\w)\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}(?![ .-]?\d)"
+    r"|(?<!\w)(?:\d{2,4}[ .-]\d{3,4}[ .-]\d{3,4}|0\d(?:[ .-]\d{2}){4}|0\d{2,4}[ /-]\d{5,9})(?![ .-]?\d)"
 )
 #: Phone numbers rank after all card numbers.
 PHONE_RANK = 9

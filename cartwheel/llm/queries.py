@@ -5,6 +5,7 @@ Each function takes ``(spark, folder)`` and returns a DataFrame over whole table
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ from cartwheel.llm import host_rules, main_text, packing, pseudonyms, quality, s
 from cartwheel.llm.tables import read_corpus
 from cartwheel.session import new_work_dir, written
 
+log = logging.getLogger(__name__)
+
 #: Scores from which a document counts as good, or as toxic.
 GOOD, TOXIC = 0.7, 0.3
 
@@ -42,6 +45,8 @@ def tokenizer_file(name: str) -> str:
 
 def pseudonym_key() -> str:
     """The secret that pseudonyms depend on; set PSEUDONYM_KEY to keep them from being undone."""
+    if "PSEUDONYM_KEY" not in os.environ:
+        log.warning("PSEUDONYM_KEY is not set: anyone who has this library can undo the pseudonyms")
     return os.environ.get("PSEUDONYM_KEY", "a key for trial runs")
 
 
@@ -88,10 +93,13 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with personal data replaced by pseudonyms of the same format."""
-    docs = read_corpus(spark, folder, "documents")
-    found = docs.withColumn("found", pseudonyms.pseudonymised("text", pseudonym_key()))
-    return found.select(*[F.col("found.text").alias(c) if c == "text" else F.col(c) for c in docs.columns], "found.replaced")
+    """Every document with personal data replaced by pseudonyms of the same format.
+
+    ``replaced`` counts the values replaced; it takes the place of a column of that name.
+    """
+    docs = read_corpus(spark, folder, "documents").drop("replaced")
+    found = docs.select(F.struct("*").alias("doc"), pseudonyms.pseudonymised("text", pseudonym_key()).alias("new"))
+    return found.select(*[F.col("new.text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns], "new.replaced")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

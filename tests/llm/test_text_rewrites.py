@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cartwheel.llm import main_text, packing, pseudonyms, subwords
+from cartwheel.llm import main_text, packing, pseudonyms, queries, subwords
 
 ODD = [None, "", " ", "  two  spaces \n\n and\tmore ", "▁ literal ▁", "日本語 é ﬁ   x", "a" * 5000, "🙂" * 60, "word " * 9000, "<|endoftext|> kept", "it's 12 o'clock,\nsaid X."]
 
@@ -123,6 +123,18 @@ def test_numbers_beside_others_are_replaced():
     assert pseudonyms.replace_personal(f"{card} 123", KEY)[0] == pseudonyms.replace_personal(card, KEY)[0] + " 123"
 
 
+def test_french_and_german_phone_numbers_are_replaced():
+    for phone in (  # made up
+        "01 23 45 67 89", "01.23.45.67.89", "+33 1 23 45 67 89", "+33123456789", "030 12345678", "0171/1234567", "+49 30 12345678", "+49 171 1234567",
+    ):
+        for text in (phone, f"Tel. {phone}, mobil", f"({phone})"):
+            new, count = pseudonyms.replace_personal(text, KEY)
+            assert count == 1 and phone not in new and len(new) == len(text) and new.startswith(text[:text.index(phone) + 1])
+            assert pseudonyms.replace_personal(new, KEY, undo=True) == (text, 1)
+    clean = "Lots 11 22 33 44 55, 30 12345678 copies, 01 02 03 and 2027 123456"
+    assert pseudonyms.replace_personal(clean, KEY) == (clean, 0)
+
+
 def test_number_tables_can_be_undone():
     rng = np.random.default_rng(5)
     for low, high in ((0, 10), (100, 1000), (1000, 10_000), (0, 10_000)):
@@ -162,3 +174,11 @@ def test_main_text_of_pages_without_all_tags():
 def test_main_text_of_deep_pages():
     assert main_text.main_text("<div>" * 50_000 + "Text, here." + "</section>" * 50_000) == "Text, here."
     assert main_text.main_text("<div>x, " * 50_000).count("\n") == 49_999
+
+
+def test_pseudonymised_documents_keep_their_other_columns(spark, scratch):
+    docs = spark.createDataFrame([(1, "+33 1 23 45 67 89", "a", 7), (2, None, None, None)], "doc_id long, text string, new string, replaced int")  # made up
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    got = queries.pseudonymised_documents(spark, scratch)
+    assert got.columns == ["doc_id", "text", "new", "replaced"]
+    assert {(r.doc_id, r.new, r.replaced) for r in got.collect()} == {(1, "a", 1), (2, None, 0)}
