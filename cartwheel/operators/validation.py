@@ -97,10 +97,19 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return joined.withColumn("header", F.coalesce("header", F.try_element_at(declared, F.col("feed"))))
 
 
-def split_fields(line: Column, header: Column, names: list[str]) -> dict[str, Column]:
-    """Stripped fields by header name; NULL for a name that the header or the line lacks."""
-    parts = F.split(strip_ws(line), ",", -1)
-    return {n: strip_ws(F.get(parts, (F.array_position(header, n) - 1).cast("int"))) for n in names}
+def with_fields(data: DataFrame) -> DataFrame:
+    """Data lines with ``fields``: the stripped fields of each line.
+
+    They are exploded from an array of one element, since a later filter on a field would
+    otherwise be moved before the split, and split the line again for every check.
+    """
+    parts = F.transform(F.split(strip_ws(F.col("line")), ",", -1), strip_ws)
+    return data.select("*", F.explode(F.array(parts)).alias("fields"))
+
+
+def named_fields(fields: Column, header: Column, names: list[str]) -> dict[str, Column]:
+    """Fields by header name; NULL for a name that the header or the line lacks."""
+    return {n: F.get(fields, (F.array_position(header, n) - 1).cast("int")) for n in names}
 
 
 def _field_type(feed: str, name: str):
@@ -140,11 +149,11 @@ def _fails(check: Check, raw: Column, typed: Column, absent_allowed: bool) -> Co
     raise ValueError(check.kind)
 
 
-def _line_checks(feed: str, line: Column) -> tuple[dict[str, Column], Column, Column]:
-    """Typed fields, first failed check and message of a line read by ``feed``'s rules."""
+def _line_checks(feed: str) -> tuple[dict[str, Column], Column, Column]:
+    """Typed fields, first failed check and message of a line of ``with_fields`` by ``feed``'s rules."""
     rules = RULES[feed]
     names = schemas.FEED_HEADERS[feed]
-    raw = split_fields(line, F.col("header"), names)
+    raw = named_fields(F.col("fields"), F.col("header"), names)
     typed = {n: _typed(feed, n, raw[n], rules) for n in names}
     failed = None
     message = None
@@ -165,8 +174,8 @@ def check_feed(lines: DataFrame, feed: str) -> DataFrame:
     for an accepted line).
     """
     names = schemas.FEED_HEADERS[feed]
-    data = data_lines(lines.filter(F.col("feed") == feed))
-    typed, failed, message = _line_checks(feed, F.col("line"))
+    data = with_fields(data_lines(lines.filter(F.col("feed") == feed)))
+    typed, failed, message = _line_checks(feed)
     return data.select(
         "feed", "file_name", "line_no", "line",
         *[typed[n].alias(n) for n in names],
@@ -182,11 +191,11 @@ def check_all(lines: DataFrame) -> DataFrame:
     name), so the six feeds cost a single scan.  Columns: ``feed, file_name,
     line_no, line, failed_check, message``.
     """
-    data = data_lines(lines.filter(F.col("feed").isin(*schemas.FEEDS)))
+    data = with_fields(data_lines(lines.filter(F.col("feed").isin(*schemas.FEEDS))))
     failed = None
     message = None
     for feed in schemas.FEEDS:
-        _, f, m = _line_checks(feed, F.col("line"))
+        _, f, m = _line_checks(feed)
         is_feed = F.col("feed") == feed
         failed = F.when(is_feed, f) if failed is None else failed.when(is_feed, f)
         message = F.when(is_feed, m) if message is None else message.when(is_feed, m)

@@ -106,10 +106,11 @@ def stage_checked(spark: SparkSession, lines: DataFrame, feed: str, staging_root
     """Check one feed and write the result once; later steps read the written table.
 
     Each call writes a new folder under ``staging_root``, so staging never
-    replaces anything.
+    replaces anything.  The lines are spread over all cores, and later steps
+    read as many files.
     """
     path = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}/{feed}"
-    validation.check_feed(lines, feed).write.mode("errorifexists").parquet(path)
+    validation.check_feed(lines.hint("rebalance"), feed).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

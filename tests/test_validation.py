@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cartwheel import schemas
 from cartwheel.operators import validation
 from tests.helpers import feed_lines
 
@@ -86,3 +87,10 @@ def test_accepted_plus_rejected_covers_every_data_line(spark, sf001):
 def test_header_only_feed_gets_a_row(spark):
     lines = feed_lines(spark, "payments", [])
     assert [tuple(r) for r in validation.feed_counts(lines).collect()] == [("payments", 0, 0)]
+
+
+def test_a_line_is_split_once_however_many_checks_read_it(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")
+    for feed in schemas.FEEDS:
+        plan = validation.validated(lines, feed)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("split(") == 2, feed  # the header line and the data line
