@@ -38,9 +38,11 @@ def archive_write(accepted_rows: DataFrame, feed: str, archive_root: str, load_d
 
     ``record_type`` stays a column of the files; the load date's partition
     is replaced on a rerun; files hold at most 100 records, Snappy-compressed.
+    Opening a file takes far longer than writing its few rows, so the rows are
+    first spread over all cores, however few files the feed came in.
     """
     write_dated(
-        archive_rows(accepted_rows, feed), f"{archive_root.rstrip('/')}/{feed}", load_date,
+        archive_rows(accepted_rows, feed).hint("rebalance"), f"{archive_root.rstrip('/')}/{feed}", load_date,
         maxRecordsPerFile=str(ARCHIVE_FILE_RECORDS),
     )
 

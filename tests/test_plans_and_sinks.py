@@ -40,6 +40,18 @@ def test_archive_round_trip_and_replay_prunes(spark, sf001, scratch):
     assert outside.rdd.getNumPartitions() == 0  # no folder lies in the range, so no file is read
 
 
+def test_archive_files_are_written_by_several_tasks(spark, sf001, scratch):
+    """However few files a feed came in: each archive file holds few rows and takes long to open."""
+    one = validation.validated(spark.read.parquet(f"{sf001}/feed_lines.parquet"), "orders").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")  # the test's rows are few
+    try:
+        ingest.archive_write(one, "orders", f"{scratch}/archive", LOAD)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    files = spark.read.parquet(f"{scratch}/archive/orders").inputFiles()
+    assert len({f.rsplit("/", 1)[1][:10] for f in files}) > 1  # part-00000, part-00001 ...
+
+
 def test_published_events_decode_back_to_validated_rows(spark, sf001, scratch):
     lines = spark.read.parquet(f"{sf001}/feed_lines.parquet")
     for feed in ("orders", "order_details", "inventory"):
