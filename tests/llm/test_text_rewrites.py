@@ -43,6 +43,13 @@ def test_packed_pieces_hold_every_id_once(spark):
     assert packing.pack_documents(odd_docs(spark).limit(0), tokenizer_file("byte_bpe_50k.json")).count() == 0
 
 
+def test_packing_groups_hold_lengths_not_ids(spark):
+    packed = packing.pack_documents(odd_docs(spark), tokenizer_file("byte_bpe_50k.json"))
+    plan = packed._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [step for step in plan.splitlines() if "FlatMapGroupsInPandas" in step]
+    assert grouped and not any("ids" in step for step in grouped)
+
+
 def test_first_fit_decreasing_takes_the_first_bin_with_room():
     lengths = np.random.default_rng(1).integers(1, 100, 300)
     bins, offsets = packing.first_fit_decreasing(lengths, 100)
