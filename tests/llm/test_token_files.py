@@ -31,6 +31,16 @@ def test_words_give_the_ids_of_whole_texts(monkeypatch, name, remembered):
     assert encoder.encode(texts[:9_000]) + encoder.encode(texts[9_000:]) == ids_of(file, texts)
 
 
+def test_rare_words_are_forgotten_and_frequent_ones_kept(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED", 1_000)
+    encoder = encoding.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    for i in range(100):  # 10,000 rare words, and a frequent one that comes late
+        encoder.encode([" ".join(f"rare{j}".translate(letters) for j in range(100 * i, 100 * i + 100)) + " often" * (i > 50)])
+    held = {**encoder.known, **encoder.known.before}
+    assert " often" in held and " rareb" not in held and len(held) < 2_500
+
+
 @pytest.mark.parametrize("name, end_id, kind", [(FILES[0], 1, "<u2"), (FILES[1], 70_000, "<u4")])
 def test_files_keep_every_document(spark, scratch, name, end_id, kind):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
