@@ -31,6 +31,15 @@ def test_words_give_the_ids_of_whole_texts(monkeypatch, name, remembered):
     assert encoder.encode(texts[:9_000]) + encoder.encode(texts[9_000:]) == ids_of(file, texts)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_new_words_are_not_cut_again(monkeypatch, name):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    encoder, texts = encoding.Encoder(file), ["Élan, it's 1234 unheardofwords \n\t at once!!", "x\x00\x7f\xa0\u017e"]
+    whole = []
+    monkeypatch.setattr(encoder, "_whole", lambda texts: whole.extend(texts) or [])
+    assert encoder.encode(texts) == ids_of(file, texts) and not whole
+
+
 def test_rare_words_are_forgotten_and_frequent_ones_kept(monkeypatch):
     monkeypatch.setattr(encoding, "REMEMBERED", 1_000)
     encoder = encoding.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]))
